@@ -1,0 +1,340 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+Each constant is a plain relational statement of a job over the service's tables, registered
+as views under their table names. Tests run the statement and the Spark job on the same
+folder and compare the rows.
+"""
+
+from __future__ import annotations
+
+CLASS_COVERAGE_SQL = """
+SELECT client, usecase, e."class" AS "class",
+       CAST(count(*) FILTER (WHERE is_feedback = 1) AS BIGINT) AS feedback_images,
+       CAST(count(*) AS BIGINT) AS images,
+       CAST(coalesce(sum(e."count"), 0) AS BIGINT) AS instances
+FROM (SELECT client, usecase, is_feedback, unnest(class_count) AS e FROM image_catalog)
+GROUP BY ALL
+"""
+
+FEEDBACK_COUNTS_SQL = """
+SELECT u.client, u.usecase,
+       CAST((SELECT count(*) FROM image_catalog c
+             WHERE c.client = u.client AND c.usecase = u.usecase AND c.is_feedback = 1) AS BIGINT) AS feedback
+FROM usecases u
+"""
+
+MODEL_INFO_SQL = """
+SELECT c.client, c.usecase, u.model_version, u.model_date,
+       CAST(count(*) AS BIGINT) AS total, CAST(coalesce(sum(c.is_feedback), 0) AS BIGINT) AS feedback
+FROM image_catalog c JOIN usecases u ON c.client = u.client AND c.usecase = u.usecase
+GROUP BY c.client, c.usecase, u.model_version, u.model_date, u.idusecases
+"""
+
+READINESS_GATES_SQL = """
+WITH cov AS (
+  SELECT client, usecase, e."class" AS cls,
+         count(*) FILTER (WHERE is_feedback = 1) AS fb, count(*) AS imgs, coalesce(sum(e."count"), 0) AS inst
+  FROM (SELECT client, usecase, is_feedback, unnest(class_count) AS e FROM image_catalog) GROUP BY ALL
+), base AS (
+  SELECT u.client, u.usecase,
+         (SELECT count(*) FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase) AS total_images,
+         (SELECT count(*) FROM usecase_classes k WHERE k.client = u.client AND k.usecase = u.usecase) AS registered
+  FROM usecases u
+), checks AS (
+  SELECT b.client, b.usecase,
+         bool_and(cov.fb <= 0 OR cov.fb >= b.total_images * 0.1) AS g_new,
+         bool_and(cov.imgs >= b.total_images / nullif(b.registered, 0) * 0.5) AS g_img,
+         bool_and(cov.inst >= (SELECT sum(c2.inst) FROM cov c2 WHERE c2.client = b.client AND c2.usecase = b.usecase)
+                               / nullif(b.registered, 0) * 0.2) AS g_ins
+  FROM base b JOIN cov ON cov.client = b.client AND cov.usecase = b.usecase
+  GROUP BY b.client, b.usecase
+)
+SELECT b.client, b.usecase, CAST(b.total_images AS BIGINT) AS total_images, CAST(b.registered AS BIGINT) AS registered,
+       b.registered > 0 AND coalesce(c.g_new, true) AS new_images,
+       b.registered > 0 AND coalesce(c.g_img, true) AS image_balance,
+       b.registered > 0 AND coalesce(c.g_ins, true) AS instance_balance,
+       b.registered > 0 AND coalesce(c.g_new, true) AND coalesce(c.g_img, true) AS ready
+FROM base b LEFT JOIN checks c ON c.client = b.client AND c.usecase = b.usecase
+"""
+
+RETRAIN_QUEUE_SQL = """
+WITH q AS (
+  SELECT u.idusecases, u.client, u.usecase, u.order_usecase,
+         CASE WHEN (SELECT max(execution_date) FROM al_batches a WHERE a.client = u.client AND a.usecase = u.usecase) IS NULL THEN 0
+              ELSE CAST(date_diff('second', (SELECT max(execution_date) FROM al_batches a
+                                             WHERE a.client = u.client AND a.usecase = u.usecase),
+                                  TIMESTAMP '2026-07-01 00:00:00') AS BIGINT) END AS wait_seconds
+  FROM usecases u
+  WHERE (SELECT count(*) FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase AND c.is_feedback = 1) > 1
+    AND (NOT EXISTS (SELECT 1 FROM al_batches a WHERE a.client = u.client AND a.usecase = u.usecase)
+         OR EXISTS (SELECT 1 FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase
+                    AND c.date_time > (SELECT max(execution_date) FROM al_batches a
+                                       WHERE a.client = u.client AND a.usecase = u.usecase)))
+)
+SELECT *, CAST(row_number() OVER (ORDER BY wait_seconds DESC, order_usecase, idusecases) AS INTEGER) AS rank FROM q
+"""
+
+FEEDBACK_CLASSES_SQL = """
+SELECT k.client, k.usecase, k.id_class, k.class_name,
+       CAST(count(*) AS BIGINT) AS images
+FROM usecase_classes k JOIN image_catalog c ON c.client = k.client AND c.usecase = k.usecase AND c.is_feedback = 1
+WHERE list_contains(list_transform(c.class_count, lambda e: e."class"), k.id_class)
+GROUP BY k.client, k.usecase, k.id_class, k.class_name
+"""
+
+SELECT_IMAGES_SQL = """
+SELECT image_id, client, usecase, image_name, path, labelfile, is_feedback
+FROM image_catalog WHERE is_feedback IN (1, 0)
+"""
+
+LOOKUP_MODELS_SQL = """
+WITH t AS (SELECT DISTINCT client, usecase FROM candidates),
+m AS (SELECT t.client, t.usecase, count(u.idusecases) AS matches, max(u.model_name) AS model_name
+      FROM t LEFT JOIN usecases u ON u.client = t.client AND u.usecase = t.usecase GROUP BY t.client, t.usecase)
+SELECT client, usecase, CAST(matches AS BIGINT) AS matches,
+       CASE WHEN matches = 0 THEN 'unknown' WHEN matches > 1 THEN 'ambiguous'
+            WHEN model_name IS NULL THEN 'no_model' ELSE 'ok' END AS status,
+       CASE WHEN matches = 1 THEN model_name END AS model_name
+FROM m
+"""
+
+MODEL_HISTORY_SQL = """
+WITH v AS (
+  SELECT client, usecase, version,
+         CAST(coalesce(TRY_CAST(regexp_extract(version, '^([0-9]+)', 1) AS BIGINT), 0) AS BIGINT) AS number,
+         CAST(count(*) AS BIGINT) AS images
+  FROM image_catalog WHERE version IS NOT NULL GROUP BY client, usecase, version
+)
+SELECT client, usecase, version, number,
+       CAST(row_number() OVER (PARTITION BY client, usecase ORDER BY number DESC, version DESC) AS INTEGER) AS rank, images
+FROM v
+"""
+
+PLAN_CLONE_NAMES_SQL = """
+WITH n AS (
+  SELECT client, usecase,
+         CASE WHEN contains(usecase, 'SPORE_')
+              THEN 'model_' || left(client, 3) || '_' || split_part(usecase, '_', 1) || '_'
+                   || left(split_part(usecase, '_', 2), 3) || right(split_part(usecase, '_', 2), 2)
+              ELSE 'model_' || left(client, 3) || '_' || left(usecase, 3) || right(usecase, 2) END AS new_name
+  FROM usecases
+)
+SELECT client, usecase, new_name, count(*) OVER (PARTITION BY new_name) > 1 AS collides FROM n
+"""
+
+EMISSION_DAILY_REPORT_SQL = """
+SELECT source, CAST("timestamp" AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       sum(duration) AS duration, sum(emissions) AS emissions, sum(energy_consumed) AS energy
+FROM emission_log GROUP BY ALL
+"""
+
+DEDUPE_LABELS_SQL = """
+SELECT image_id, CAST(count(DISTINCT (cls, xc, yc, w, h)) AS BIGINT) AS kept,
+       CAST(count(*) - count(DISTINCT (cls, xc, yc, w, h)) AS BIGINT) AS removed
+FROM gt_boxes GROUP BY image_id
+"""
+
+CONVERT_BOXES_SQL = """
+SELECT b.image_id, b.label_idx,
+       (b.xc - b.w / 2) * c.width AS x1, (b.yc - b.h / 2) * c.height AS y1,
+       (b.xc + b.w / 2) * c.width AS x2, (b.yc + b.h / 2) * c.height AS y2
+FROM gt_boxes b JOIN image_catalog c USING (image_id)
+WHERE c.width IS NOT NULL AND c.height IS NOT NULL
+"""
+
+CLIP_BOXES_SQL = """
+SELECT d.image_id, d.cand_idx,
+       least(greatest(d.xc - d.w / 2, 0), c.width) AS x1, least(greatest(d.yc - d.h / 2, 0), c.height) AS y1,
+       least(greatest(d.xc + d.w / 2, 0), c.width) AS x2, least(greatest(d.yc + d.h / 2, 0), c.height) AS y2
+FROM (SELECT DISTINCT * FROM candidates) d JOIN image_catalog c USING (image_id)
+WHERE c.width IS NOT NULL AND c.height IS NOT NULL
+"""
+
+LETTERBOX_PLAN_SQL = """
+WITH s AS (SELECT client, usecase, max(model_img) AS size FROM usecases GROUP BY ALL),
+r AS (
+  SELECT c.image_id, c.width, c.height, CAST(coalesce(s.size, 640) AS DOUBLE) AS size,
+         least(coalesce(s.size, 640) / c.height, coalesce(s.size, 640) / c.width) AS ratio
+  FROM image_catalog c LEFT JOIN s USING (client, usecase) WHERE c.width > 0 AND c.height > 0
+), n AS (
+  SELECT *, CAST(round_even(width * ratio, 0) AS INTEGER) AS new_w, CAST(round_even(height * ratio, 0) AS INTEGER) AS new_h FROM r
+)
+SELECT image_id, ratio, new_w, new_h,
+       CAST(round_even(((size - new_w) % 32) / 2 - 0.1, 0) AS INTEGER) AS "left",
+       CAST(round_even(((size - new_w) % 32) / 2 + 0.1, 0) AS INTEGER) AS "right",
+       CAST(round_even(((size - new_h) % 32) / 2 - 0.1, 0) AS INTEGER) AS top,
+       CAST(round_even(((size - new_h) % 32) / 2 + 0.1, 0) AS INTEGER) AS bottom
+FROM n
+"""
+
+IMAGE_LISTING_SQL = """
+WITH n AS (SELECT image_id, regexp_extract(path, '([^/]*)$', 1) AS name FROM image_catalog)
+SELECT image_id, lower(regexp_extract(name, '\\.([^.]*)$', 1)) AS suffix,
+       lower(regexp_extract(name, '\\.([^.]*)$', 1)) IN ('bmp','dng','jpeg','jpg','mpo','png','tif','tiff','webp','pfm') AS supported
+FROM n
+"""
+
+FLATTEN_NAMES_SQL = """
+WITH n AS (
+  SELECT image_id, regexp_extract(path, '([^/]*)$', 1) AS base,
+         row_number() OVER (PARTITION BY client, usecase, regexp_extract(path, '([^/]*)$', 1) ORDER BY image_id) AS k
+  FROM image_catalog
+)
+SELECT image_id,
+       CASE WHEN k = 1 THEN base
+            WHEN contains(base, '.') THEN regexp_extract(base, '^(.*)\\.[^.]*$', 1) || CAST(k AS VARCHAR) || '.' || regexp_extract(base, '\\.([^.]*)$', 1)
+            ELSE base || CAST(k AS VARCHAR) END AS target
+FROM n
+"""
+
+LABEL_HISTOGRAMS_SQL = """
+WITH v AS (
+  SELECT c.client, c.usecase, t.variable, t.v
+  FROM gt_boxes b JOIN image_catalog c USING (image_id),
+       LATERAL (VALUES ('xc', b.xc), ('yc', b.yc), ('w', b.w), ('h', b.h)) AS t(variable, v)
+)
+SELECT client, usecase, variable, CAST(least(floor(v * 50), 49) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS count
+FROM v WHERE v >= 0 AND v <= 1 GROUP BY ALL
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT c.client, c.usecase,
+         greatest((SELECT count(*) FROM usecase_classes k WHERE k.client = c.client AND k.usecase = c.usecase), 1) AS nc
+  FROM image_catalog c WHERE c.split = 'train'
+), g AS (SELECT client, usecase, nc, unnest(range(CAST(nc AS BIGINT))) AS cls FROM t),
+n AS (
+  SELECT g.client, g.usecase, g.cls,
+         (SELECT count(*) FROM gt_boxes b JOIN image_catalog c USING (image_id)
+          WHERE c.split = 'train' AND c.client = g.client AND c.usecase = g.usecase AND b.cls = g.cls) AS labels
+  FROM g
+)
+SELECT client, usecase, CAST(cls AS INTEGER) AS cls, CAST(labels AS BIGINT) AS labels,
+       (1.0 / greatest(labels, 1)) / sum(1.0 / greatest(labels, 1)) OVER (PARTITION BY client, usecase) AS weight
+FROM n
+"""
+
+PRODUCTION_RUNS_SQL = """
+SELECT experiment, arg_max(run_id, (model_version, start_time, run_id)) AS run_id,
+       arg_max(model_name, (model_version, start_time, run_id)) AS model_name,
+       arg_max(model_version, (model_version, start_time, run_id)) AS model_version,
+       arg_max(end_time, (model_version, start_time, run_id)) AS end_time
+FROM training_runs WHERE stage = 'Production' GROUP BY experiment
+"""
+
+BEST_EPOCHS_SQL = """
+WITH v AS (
+  SELECT run_id, key, step, arg_max(value, (logged_at, value)) AS value
+  FROM run_metrics WHERE key IN ('metrics/mAP_0.5', 'metrics/mAP_0.5:0.95') GROUP BY ALL
+), f AS (
+  SELECT run_id, step, 0.1 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5')
+                       + 0.9 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5:0.95') AS fitness
+  FROM v GROUP BY run_id, step
+)
+SELECT run_id, CAST(arg_max(step, (fitness, step)) AS INTEGER) AS best_epoch, max(fitness) AS fitness, CAST(count(*) AS BIGINT) AS epochs
+FROM f WHERE fitness IS NOT NULL AND NOT isnan(fitness) GROUP BY run_id
+"""
+
+DATASET_AUDIT_SQL = """
+WITH i AS (
+  SELECT c.*, greatest((SELECT count(*) FROM usecase_classes k WHERE k.client = c.client AND k.usecase = c.usecase), 1) AS nc
+  FROM image_catalog c WHERE split IS NOT NULL
+), s AS (
+  SELECT i.client, i.usecase, i.split, i.image_id,
+    CASE WHEN i.width IS NULL OR i.height IS NULL OR i.width < 10 OR i.height < 10
+           OR EXISTS (SELECT 1 FROM gt_boxes b WHERE b.image_id = i.image_id AND (
+                b.xc IS NULL OR b.yc IS NULL OR b.w IS NULL OR b.h IS NULL
+                OR b.xc < 0 OR b.yc < 0 OR b.w < 0 OR b.h < 0 OR b.xc > 1 OR b.yc > 1 OR b.w > 1 OR b.h > 1
+                OR b.cls < 0 OR b.cls >= i.nc)) THEN 'corrupt'
+         WHEN EXISTS (SELECT 1 FROM gt_boxes b WHERE b.image_id = i.image_id) THEN 'found'
+         WHEN i.labelfile IS NULL THEN 'missing' ELSE 'empty' END AS status,
+    (SELECT count(*) - count(DISTINCT (b.cls, b.xc, b.yc, b.w, b.h)) FROM gt_boxes b WHERE b.image_id = i.image_id) AS dup
+  FROM i
+)
+SELECT client, usecase, split,
+       CAST(count(*) FILTER (WHERE status = 'found') AS BIGINT) AS found,
+       CAST(count(*) FILTER (WHERE status = 'missing') AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE status = 'empty') AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE status = 'corrupt') AS BIGINT) AS corrupt,
+       CAST(count(*) FILTER (WHERE status IN ('missing', 'empty')) AS BIGINT) AS backgrounds,
+       CAST(count(*) AS BIGINT) AS total,
+       CAST(sum(dup) AS BIGINT) AS duplicates
+FROM s GROUP BY ALL
+"""
+
+ROUTE_REQUESTS_SQL = """
+WITH t AS (SELECT DISTINCT image_id, client, usecase FROM candidates),
+m AS (SELECT client, usecase, count(*) AS n, max(model_name) AS model_name FROM usecases GROUP BY ALL)
+SELECT t.image_id, t.client, t.usecase, CASE WHEN m.n = 1 THEN m.model_name END AS model_name,
+       CASE WHEN m.n = 1 AND m.model_name IS NOT NULL THEN 'routed' ELSE 'rejected' END AS status
+FROM t LEFT JOIN m USING (client, usecase)
+"""
+
+ANCHOR_FIT_SQL = """
+WITH l AS (
+  SELECT c.client, c.usecase, b.image_id, b.label_idx,
+         b.w * 640 * c.width / greatest(c.width, c.height) AS lw, b.h * 640 * c.height / greatest(c.width, c.height) AS lh
+  FROM gt_boxes b JOIN image_catalog c USING (image_id)
+  WHERE b.w > 0 AND b.h > 0 AND c.width > 0 AND c.height > 0
+), a AS (SELECT * FROM (VALUES (10, 13), (16, 30), (33, 23), (30, 61), (62, 45), (59, 119), (116, 90), (156, 198), (373, 326)) t(aw, ah)),
+f AS (
+  SELECT l.client, l.usecase, l.lw, l.lh,
+         max(least(l.lw / a.aw, a.aw / l.lw, l.lh / a.ah, a.ah / l.lh)) AS best,
+         count(*) FILTER (WHERE least(l.lw / a.aw, a.aw / l.lw, l.lh / a.ah, a.ah / l.lh) > 0.25) AS above
+  FROM l, a GROUP BY l.client, l.usecase, l.lw, l.lh, l.image_id, l.label_idx
+)
+SELECT client, usecase, CAST(count(*) AS BIGINT) AS labels, avg(CAST(best > 0.25 AS DOUBLE)) AS bpr,
+       avg(CAST(above AS DOUBLE)) AS aat, CAST(count(*) FILTER (WHERE lw < 3 OR lh < 3) AS BIGINT) AS tiny
+FROM f GROUP BY ALL
+"""
+
+EARLY_STOP_SQL = """
+WITH v AS (
+  SELECT run_id, key, step, arg_max(value, (logged_at, value)) AS value
+  FROM run_metrics WHERE key IN ('metrics/mAP_0.5', 'metrics/mAP_0.5:0.95') GROUP BY ALL
+), f AS (
+  SELECT run_id, step, 0.1 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5')
+                       + 0.9 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5:0.95') AS fitness
+  FROM v GROUP BY run_id, step
+), g AS (SELECT * FROM f WHERE fitness IS NOT NULL AND NOT isnan(fitness)),
+p AS (
+  SELECT run_id, step, fitness,
+         max(fitness) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM g
+), r AS (
+  SELECT run_id, step,
+         max(CASE WHEN before_max IS NULL OR fitness >= before_max THEN step END)
+           OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM p
+)
+SELECT run_id, CAST(count(*) AS BIGINT) AS epochs, CAST(min(step) FILTER (WHERE step - best >= 100) AS INTEGER) AS stop_epoch
+FROM r GROUP BY run_id
+"""
+
+ORACLES: dict[str, str] = {
+    "class_coverage": CLASS_COVERAGE_SQL,
+    "feedback_counts": FEEDBACK_COUNTS_SQL,
+    "model_info": MODEL_INFO_SQL,
+    "readiness_gates": READINESS_GATES_SQL,
+    "retrain_queue": RETRAIN_QUEUE_SQL,
+    "feedback_classes": FEEDBACK_CLASSES_SQL,
+    "select_images": SELECT_IMAGES_SQL,
+    "lookup_models": LOOKUP_MODELS_SQL,
+    "model_history": MODEL_HISTORY_SQL,
+    "plan_clone_names": PLAN_CLONE_NAMES_SQL,
+    "emission_daily_report": EMISSION_DAILY_REPORT_SQL,
+    "dedupe_labels": DEDUPE_LABELS_SQL,
+    "convert_boxes": CONVERT_BOXES_SQL,
+    "clip_boxes": CLIP_BOXES_SQL,
+    "letterbox_plan": LETTERBOX_PLAN_SQL,
+    "image_listing": IMAGE_LISTING_SQL,
+    "flatten_names": FLATTEN_NAMES_SQL,
+    "label_histograms": LABEL_HISTOGRAMS_SQL,
+    "class_weights": CLASS_WEIGHTS_SQL,
+    "production_runs": PRODUCTION_RUNS_SQL,
+    "best_epochs": BEST_EPOCHS_SQL,
+    "early_stop": EARLY_STOP_SQL,
+    "dataset_audit": DATASET_AUDIT_SQL,
+    "route_requests": ROUTE_REQUESTS_SQL,
+    "anchor_fit": ANCHOR_FIT_SQL,
+}
