@@ -87,36 +87,87 @@ def greedy_keep(boxes: np.ndarray, groups: np.ndarray, iou: float, max_det: int)
     return np.asarray(keep, dtype=np.int64)
 
 
-def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pdf.sort_values(["conf", "cand_idx", "cls"], ascending=[False, True, True], kind="mergesort").reset_index(drop=True)
-
-
-def _suppress_group(preset: Preset, merge: bool):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _sorted(pdf.drop_duplicates())
-        if preset.max_candidates is not None:
-            pdf = pdf.head(preset.max_candidates)
-        boxes = pdf[BOX_COLS].to_numpy(dtype=np.float64)
-        groups = np.zeros(len(pdf), dtype=np.int64) if preset.agnostic else pdf["cls"].to_numpy(dtype=np.int64)
-        keep = greedy_keep(boxes, groups, preset.iou, preset.max_det)
-        out = pdf.iloc[keep][KERNEL_IN].reset_index(drop=True)
-        out.insert(1, "det_idx", np.arange(len(out), dtype=np.int32))
-        if not merge:
-            return out
-        conf = pdf["conf"].to_numpy(dtype=np.float64)
-        voters = np.zeros(len(out), dtype=np.int64)
-        merged = out[BOX_COLS].to_numpy(dtype=np.float64).copy()
+ORDER_COLS = ["image_id", "conf", "cand_idx", "cls", *BOX_COLS]
+
+
+def _image_result(cols: dict, lo: int, hi: int, preset: Preset, merge: bool) -> dict | None:
+    """Suppress one image's rows ``lo:hi`` (already sorted by priority; repeats adjacent)."""
+    idx = np.arange(lo, hi)
+    if hi - lo > 1:
+        same_as_prev = np.ones(hi - lo - 1, dtype=bool)
+        for c in ORDER_COLS[1:]:
+            v = cols[c][lo:hi]
+            same_as_prev &= v[1:] == v[:-1]
+        idx = idx[np.concatenate(([True], ~same_as_prev))]
+    if preset.max_candidates is not None:
+        idx = idx[: preset.max_candidates]
+    boxes = np.stack([cols[c][idx] for c in BOX_COLS], axis=1).astype(np.float64)
+    cls = cols["cls"][idx]
+    groups = np.zeros(len(idx), dtype=np.int64) if preset.agnostic else cls.astype(np.int64)
+    keep = greedy_keep(boxes, groups, preset.iou, preset.max_det)
+    out = {
+        "image_id": cols["image_id"][idx][keep],
+        "det_idx": np.arange(len(keep), dtype=np.int32),
+        "cand_idx": cols["cand_idx"][idx][keep],
+        "cls": cls[keep],
+        "conf": cols["conf"][idx][keep],
+    }
+    kept_boxes = boxes[keep].copy()
+    if merge:
+        conf = cols["conf"][idx].astype(np.float64)
+        voters = np.zeros(len(keep), dtype=np.int64)
         for r, i in enumerate(keep):
-            same = groups == groups[i]
-            ious = _iou_one_to_many(boxes[i], boxes[same])
-            vote = ious > preset.iou
-            vote[int(same[: i + 1].sum()) - 1] = True
+            same = np.flatnonzero(groups == groups[i])
+            vote = _iou_one_to_many(boxes[i], boxes[same]) > preset.iou
+            vote[same == i] = True
             w = conf[same][vote]
             voters[r] = int(vote.sum())
-            merged[r] = (w[:, None] * boxes[same][vote]).sum(axis=0) / w.sum()
-        out[BOX_COLS] = merged
+            kept_boxes[r] = (w[:, None] * boxes[same][vote]).sum(axis=0) / w.sum()
         out["voters"] = voters
-        return out[voters > 1].reset_index(drop=True)
+    for j, c in enumerate(BOX_COLS):
+        out[c] = kept_boxes[:, j]
+    if merge:
+        mask = out["voters"] > 1
+        out = {k: v[mask] for k, v in out.items()}
+    return out
+
+
+def _suppress_partitions(preset: Preset, merge: bool, names: list[str]):
+    """mapInPandas kernel over a partition sorted by image then priority.
+
+    An image's rows may span two Arrow batches, so the last image of each batch is carried
+    over to the next one; every other image is complete and is suppressed at once.
+    """
+
+    def flush(frame: pd.DataFrame, upto: int | None):
+        cols = {c: frame[c].to_numpy() for c in ORDER_COLS}
+        ids = cols["image_id"]
+        n = len(ids) if upto is None else upto
+        if n == 0:
+            return None
+        starts = np.concatenate(([0], np.flatnonzero(ids[1:n] != ids[: n - 1]) + 1))
+        ends = np.concatenate((starts[1:], [n]))
+        parts = [_image_result(cols, lo, hi, preset, merge) for lo, hi in zip(starts, ends)]
+        if not parts:
+            return None
+        return pd.DataFrame({c: np.concatenate([p[c] for p in parts]) for c in names})
+
+    def run(batches):
+        carry = None
+        for batch in batches:
+            frame = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if len(frame) == 0:
+                continue
+            ids = frame["image_id"].to_numpy()
+            last_start = int(np.flatnonzero(ids == ids[-1])[0])
+            out = flush(frame, last_start)
+            carry = frame.iloc[last_start:].reset_index(drop=True)
+            if out is not None and len(out):
+                yield out
+        if carry is not None and len(carry):
+            out = flush(carry, None)
+            if out is not None and len(out):
+                yield out
 
     return run
 
@@ -129,6 +180,9 @@ def suppress(candidates: DataFrame, preset: Preset, merge: bool = False) -> Data
     descending, then cand_idx, then cls; det_idx numbers kept rows per image in that order.
     With ``merge`` each kept box becomes the confidence-weighted mean of the candidates of its
     group with IoU > the threshold (itself included), and boxes with a single voter are dropped.
+
+    The rows are shuffled once by image_id and sorted within partitions, so one Python call
+    handles many images and no image is split across tasks.
     """
     schema = MERGED_OUT if merge else KERNEL_OUT
     slim = candidates.select(
@@ -138,4 +192,7 @@ def suppress(candidates: DataFrame, preset: Preset, merge: bool = False) -> Data
         F.col("conf").cast("double"),
         *[F.col(c).cast("double") for c in BOX_COLS],
     )
-    return slim.groupBy("image_id").applyInPandas(_suppress_group(preset, merge), schema)
+    ordered = slim.repartition("image_id").sortWithinPartitions(
+        "image_id", F.col("conf").desc(), "cand_idx", "cls", *BOX_COLS
+    )
+    return ordered.mapInPandas(_suppress_partitions(preset, merge, schema.fieldNames()), schema)
