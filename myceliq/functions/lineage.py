@@ -1,14 +1,17 @@
 """Lineage cuts for results that several branches of a job reuse.
 
 A reused intermediate (for example suppressed detections feeding matching, curves and the
-confusion matrix) is written once to the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``) instead of being recomputed per branch; this also shortens
+confusion matrix) is written once as Parquet into the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``) and read back, instead of being recomputed per branch. Writing a
+table computes the input once (``Dataset.checkpoint`` without a cache computes it twice: once
+to count, once to save), lets later scans prune columns and push filters, and shortens
 recovery when an executor is lost.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder now and continue from the written copy."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to a new folder of the checkpoint folder now and continue from the written copy."""
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
