@@ -59,23 +59,66 @@ def assign_classes(spark: SparkSession, root: str) -> DataFrame:
     return cat.assign_classes(t.usecase_classes, t.class_names, cat.accepted_feedback(t.feedback_events), t.usecases)
 
 
+# Reference SQL (DuckDB) stating what select_images returns, over the tables as views.
+SELECT_IMAGES_SQL = """
+SELECT image_id, client, usecase, image_name, path, labelfile, is_feedback
+FROM image_catalog WHERE is_feedback IN (1, 0)
+"""
+
+
 def select_images(spark: SparkSession, root: str, flags=(1, 0), client: str | None = None, usecase: str | None = None) -> DataFrame:
     """Catalog rows filtered by feedback flag and optionally by tenant."""
     return cat.select_images(Tables(spark, root).image_catalog, flags, client, usecase)
 
 
+# Reference SQL (DuckDB) stating what model_info returns, over the tables as views.
+MODEL_INFO_SQL = """
+SELECT c.client, c.usecase, u.model_version, u.model_date,
+       CAST(count(*) AS BIGINT) AS total, CAST(coalesce(sum(c.is_feedback), 0) AS BIGINT) AS feedback
+FROM image_catalog c JOIN usecases u ON c.client = u.client AND c.usecase = u.usecase
+GROUP BY c.client, c.usecase, u.model_version, u.model_date, u.idusecases
+"""
+
+
 def model_info(spark: SparkSession, root: str) -> DataFrame:
     """Total and feedback images per tenant with images, with its model version and date."""
     t = Tables(spark, root)
     return cat.model_info(t.image_catalog, t.usecases)
 
 
+# Reference SQL (DuckDB) stating what lookup_models returns, over the tables as views.
+LOOKUP_MODELS_SQL = """
+WITH t AS (SELECT DISTINCT client, usecase FROM candidates),
+m AS (SELECT t.client, t.usecase, count(u.idusecases) AS matches, max(u.model_name) AS model_name
+      FROM t LEFT JOIN usecases u ON u.client = t.client AND u.usecase = t.usecase GROUP BY t.client, t.usecase)
+SELECT client, usecase, CAST(matches AS BIGINT) AS matches,
+       CASE WHEN matches = 0 THEN 'unknown' WHEN matches > 1 THEN 'ambiguous'
+            WHEN model_name IS NULL THEN 'no_model' ELSE 'ok' END AS status,
+       CASE WHEN matches = 1 THEN model_name END AS model_name
+FROM m
+"""
+
+
 def lookup_models(spark: SparkSession, root: str) -> DataFrame:
     """The model of every tenant that sent scoring requests."""
     t = Tables(spark, root)
     return cat.lookup_models(t.candidates, t.usecases)
 
 
+# Reference SQL (DuckDB) stating what model_history returns, over the tables as views.
+MODEL_HISTORY_SQL = """
+WITH v AS (
+  SELECT client, usecase, version,
+         CAST(coalesce(TRY_CAST(regexp_extract(version, '^([0-9]+)', 1) AS BIGINT), 0) AS BIGINT) AS number,
+         CAST(count(*) AS BIGINT) AS images
+  FROM image_catalog WHERE version IS NOT NULL GROUP BY client, usecase, version
+)
+SELECT client, usecase, version, number,
+       CAST(row_number() OVER (PARTITION BY client, usecase ORDER BY number DESC, version DESC) AS INTEGER) AS rank, images
+FROM v
+"""
+
+
 def model_history(spark: SparkSession, root: str) -> DataFrame:
     """Model versions seen per tenant, newest first by integer value."""
     return cat.model_history(Tables(spark, root).image_catalog)
@@ -87,6 +130,20 @@ def clone_images(spark: SparkSession, root: str, pairs: DataFrame | None = None)
     return cat.clone_images(images, cat.default_clone_pairs(images) if pairs is None else pairs)
 
 
+# Reference SQL (DuckDB) stating what plan_clone_names returns, over the tables as views.
+PLAN_CLONE_NAMES_SQL = """
+WITH n AS (
+  SELECT client, usecase,
+         CASE WHEN contains(usecase, 'SPORE_')
+              THEN 'model_' || left(client, 3) || '_' || split_part(usecase, '_', 1) || '_'
+                   || left(split_part(usecase, '_', 2), 3) || right(split_part(usecase, '_', 2), 2)
+              ELSE 'model_' || left(client, 3) || '_' || left(usecase, 3) || right(usecase, 2) END AS new_name
+  FROM usecases
+)
+SELECT client, usecase, new_name, count(*) OVER (PARTITION BY new_name) > 1 AS collides FROM n
+"""
+
+
 def plan_clone_names(spark: SparkSession, root: str) -> DataFrame:
     """Model name each tenant would get when cloned, with collisions flagged."""
     return cat.plan_clone_names(Tables(spark, root).usecases)

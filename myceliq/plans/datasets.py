@@ -11,6 +11,35 @@ from myceliq.operators.catalog import TENANT
 from myceliq.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) stating what dataset_audit returns, over the tables as views.
+DATASET_AUDIT_SQL = """
+WITH i AS (
+  SELECT c.*, greatest((SELECT count(*) FROM usecase_classes k WHERE k.client = c.client AND k.usecase = c.usecase), 1) AS nc
+  FROM image_catalog c WHERE split IS NOT NULL
+), s AS (
+  SELECT i.client, i.usecase, i.split, i.image_id,
+    CASE WHEN i.width IS NULL OR i.height IS NULL OR i.width < 10 OR i.height < 10
+           OR EXISTS (SELECT 1 FROM gt_boxes b WHERE b.image_id = i.image_id AND (
+                b.xc IS NULL OR b.yc IS NULL OR b.w IS NULL OR b.h IS NULL
+                OR b.xc < 0 OR b.yc < 0 OR b.w < 0 OR b.h < 0 OR b.xc > 1 OR b.yc > 1 OR b.w > 1 OR b.h > 1
+                OR b.cls < 0 OR b.cls >= i.nc)) THEN 'corrupt'
+         WHEN EXISTS (SELECT 1 FROM gt_boxes b WHERE b.image_id = i.image_id) THEN 'found'
+         WHEN i.labelfile IS NULL THEN 'missing' ELSE 'empty' END AS status,
+    (SELECT count(*) - count(DISTINCT (b.cls, b.xc, b.yc, b.w, b.h)) FROM gt_boxes b WHERE b.image_id = i.image_id) AS dup
+  FROM i
+)
+SELECT client, usecase, split,
+       CAST(count(*) FILTER (WHERE status = 'found') AS BIGINT) AS found,
+       CAST(count(*) FILTER (WHERE status = 'missing') AS BIGINT) AS missing,
+       CAST(count(*) FILTER (WHERE status = 'empty') AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE status = 'corrupt') AS BIGINT) AS corrupt,
+       CAST(count(*) FILTER (WHERE status IN ('missing', 'empty')) AS BIGINT) AS backgrounds,
+       CAST(count(*) AS BIGINT) AS total,
+       CAST(sum(dup) AS BIGINT) AS duplicates
+FROM s GROUP BY ALL
+"""
+
+
 def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
     """Found, missing, empty and corrupt images per tenant and split."""
     t = Tables(spark, root)
@@ -23,6 +52,14 @@ def image_audit(spark: SparkSession, root: str) -> DataFrame:
     return dataset.image_status(t.image_catalog, t.gt_boxes, t.usecase_classes)
 
 
+# Reference SQL (DuckDB) stating what dedupe_labels returns, over the tables as views.
+DEDUPE_LABELS_SQL = """
+SELECT image_id, CAST(count(DISTINCT (cls, xc, yc, w, h)) AS BIGINT) AS kept,
+       CAST(count(*) - count(DISTINCT (cls, xc, yc, w, h)) AS BIGINT) AS removed
+FROM gt_boxes GROUP BY image_id
+"""
+
+
 def dedupe_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label rows kept and removed per image after removing exact repeats."""
     return dataset.dedupe_labels(Tables(spark, root).gt_boxes)
@@ -50,12 +87,43 @@ def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
     return dataset.dataset_stats(t.image_catalog, t.gt_boxes, t.usecase_classes)
 
 
+# Reference SQL (DuckDB) stating what label_histograms returns, over the tables as views.
+LABEL_HISTOGRAMS_SQL = """
+WITH v AS (
+  SELECT c.client, c.usecase, t.variable, t.v
+  FROM gt_boxes b JOIN image_catalog c USING (image_id),
+       LATERAL (VALUES ('xc', b.xc), ('yc', b.yc), ('w', b.w), ('h', b.h)) AS t(variable, v)
+)
+SELECT client, usecase, variable, CAST(least(floor(v * 50), 49) AS INTEGER) AS bin, CAST(count(*) AS BIGINT) AS count
+FROM v WHERE v >= 0 AND v <= 1 GROUP BY ALL
+"""
+
+
 def label_histograms(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
     """Histograms of label centre and size per tenant."""
     t = Tables(spark, root)
     return dataset.label_histograms(t.gt_boxes, t.image_catalog, bins)
 
 
+# Reference SQL (DuckDB) stating what class_weights returns, over the tables as views.
+CLASS_WEIGHTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT c.client, c.usecase,
+         greatest((SELECT count(*) FROM usecase_classes k WHERE k.client = c.client AND k.usecase = c.usecase), 1) AS nc
+  FROM image_catalog c WHERE c.split = 'train'
+), g AS (SELECT client, usecase, nc, unnest(range(CAST(nc AS BIGINT))) AS cls FROM t),
+n AS (
+  SELECT g.client, g.usecase, g.cls,
+         (SELECT count(*) FROM gt_boxes b JOIN image_catalog c USING (image_id)
+          WHERE c.split = 'train' AND c.client = g.client AND c.usecase = g.usecase AND b.cls = g.cls) AS labels
+  FROM g
+)
+SELECT client, usecase, CAST(cls AS INTEGER) AS cls, CAST(labels AS BIGINT) AS labels,
+       (1.0 / greatest(labels, 1)) / sum(1.0 / greatest(labels, 1)) OVER (PARTITION BY client, usecase) AS weight
+FROM n
+"""
+
+
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """Inverse-frequency class weights per tenant."""
     t = Tables(spark, root)
@@ -90,11 +158,35 @@ def dataset_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return dataset.dataset_fingerprint(Tables(spark, root).image_catalog)
 
 
+# Reference SQL (DuckDB) stating what flatten_names returns, over the tables as views.
+FLATTEN_NAMES_SQL = """
+WITH n AS (
+  SELECT image_id, regexp_extract(path, '([^/]*)$', 1) AS base,
+         row_number() OVER (PARTITION BY client, usecase, regexp_extract(path, '([^/]*)$', 1) ORDER BY image_id) AS k
+  FROM image_catalog
+)
+SELECT image_id,
+       CASE WHEN k = 1 THEN base
+            WHEN contains(base, '.') THEN regexp_extract(base, '^(.*)\\.[^.]*$', 1) || CAST(k AS VARCHAR) || '.' || regexp_extract(base, '\\.([^.]*)$', 1)
+            ELSE base || CAST(k AS VARCHAR) END AS target
+FROM n
+"""
+
+
 def flatten_names(spark: SparkSession, root: str) -> DataFrame:
     """Flat, collision-free file names per tenant."""
     return dataset.flatten_names(Tables(spark, root).image_catalog)
 
 
+# Reference SQL (DuckDB) stating what image_listing returns, over the tables as views.
+IMAGE_LISTING_SQL = """
+WITH n AS (SELECT image_id, regexp_extract(path, '([^/]*)$', 1) AS name FROM image_catalog)
+SELECT image_id, lower(regexp_extract(name, '\\.([^.]*)$', 1)) AS suffix,
+       lower(regexp_extract(name, '\\.([^.]*)$', 1)) IN ('bmp','dng','jpeg','jpg','mpo','png','tif','tiff','webp','pfm') AS supported
+FROM n
+"""
+
+
 def image_listing(spark: SparkSession, root: str) -> DataFrame:
     """Catalog files with a supported image suffix."""
     return dataset.image_listing(Tables(spark, root).image_catalog)
@@ -106,6 +198,26 @@ def read_labels(spark: SparkSession, root: str) -> DataFrame:
     return dataset.parse_label_text(files).select("path", "line_no", "cls", "xc", "yc", "w", "h", "tokens")
 
 
+# Reference SQL (DuckDB) stating what anchor_fit returns, over the tables as views.
+ANCHOR_FIT_SQL = """
+WITH l AS (
+  SELECT c.client, c.usecase, b.image_id, b.label_idx,
+         b.w * 640 * c.width / greatest(c.width, c.height) AS lw, b.h * 640 * c.height / greatest(c.width, c.height) AS lh
+  FROM gt_boxes b JOIN image_catalog c USING (image_id)
+  WHERE b.w > 0 AND b.h > 0 AND c.width > 0 AND c.height > 0
+), a AS (SELECT * FROM (VALUES (10, 13), (16, 30), (33, 23), (30, 61), (62, 45), (59, 119), (116, 90), (156, 198), (373, 326)) t(aw, ah)),
+f AS (
+  SELECT l.client, l.usecase, l.lw, l.lh,
+         max(least(l.lw / a.aw, a.aw / l.lw, l.lh / a.ah, a.ah / l.lh)) AS best,
+         count(*) FILTER (WHERE least(l.lw / a.aw, a.aw / l.lw, l.lh / a.ah, a.ah / l.lh) > 0.25) AS above
+  FROM l, a GROUP BY l.client, l.usecase, l.lw, l.lh, l.image_id, l.label_idx
+)
+SELECT client, usecase, CAST(count(*) AS BIGINT) AS labels, avg(CAST(best > 0.25 AS DOUBLE)) AS bpr,
+       avg(CAST(above AS DOUBLE)) AS aat, CAST(count(*) FILTER (WHERE lw < 3 OR lh < 3) AS BIGINT) AS tiny
+FROM f GROUP BY ALL
+"""
+
+
 def anchor_fit(spark: SparkSession, root: str) -> DataFrame:
     """How well the default anchors fit each tenant's labels."""
     t = Tables(spark, root)
@@ -129,6 +241,16 @@ def assign_targets(spark: SparkSession, root: str) -> DataFrame:
     return anchors.assign_targets(Tables(spark, root).gt_boxes)
 
 
+# Reference SQL (DuckDB) stating what convert_boxes returns, over the tables as views.
+CONVERT_BOXES_SQL = """
+SELECT b.image_id, b.label_idx,
+       (b.xc - b.w / 2) * c.width AS x1, (b.yc - b.h / 2) * c.height AS y1,
+       (b.xc + b.w / 2) * c.width AS x2, (b.yc + b.h / 2) * c.height AS y2
+FROM gt_boxes b JOIN image_catalog c USING (image_id)
+WHERE c.width IS NOT NULL AND c.height IS NOT NULL
+"""
+
+
 def convert_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Label boxes in pixel corner form."""
     t = Tables(spark, root)
@@ -156,6 +278,25 @@ def box_overlap_join(spark: SparkSession, root: str, min_iou: float = 0.5) -> Da
     return geometry.box_overlap_join(labels, cands, t.image_catalog, min_iou)
 
 
+# Reference SQL (DuckDB) stating what letterbox_plan returns, over the tables as views.
+LETTERBOX_PLAN_SQL = """
+WITH s AS (SELECT client, usecase, max(model_img) AS size FROM usecases GROUP BY ALL),
+r AS (
+  SELECT c.image_id, c.width, c.height, CAST(coalesce(s.size, 640) AS DOUBLE) AS size,
+         least(coalesce(s.size, 640) / c.height, coalesce(s.size, 640) / c.width) AS ratio
+  FROM image_catalog c LEFT JOIN s USING (client, usecase) WHERE c.width > 0 AND c.height > 0
+), n AS (
+  SELECT *, CAST(round_even(width * ratio, 0) AS INTEGER) AS new_w, CAST(round_even(height * ratio, 0) AS INTEGER) AS new_h FROM r
+)
+SELECT image_id, ratio, new_w, new_h,
+       CAST(round_even(((size - new_w) % 32) / 2 - 0.1, 0) AS INTEGER) AS "left",
+       CAST(round_even(((size - new_w) % 32) / 2 + 0.1, 0) AS INTEGER) AS "right",
+       CAST(round_even(((size - new_h) % 32) / 2 - 0.1, 0) AS INTEGER) AS top,
+       CAST(round_even(((size - new_h) % 32) / 2 + 0.1, 0) AS INTEGER) AS bottom
+FROM n
+"""
+
+
 def letterbox_plan(spark: SparkSession, root: str) -> DataFrame:
     """Resize ratio, new size and padding per image."""
     t = Tables(spark, root)

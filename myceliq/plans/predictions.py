@@ -9,6 +9,16 @@ from myceliq.operators import geometry, predict
 from myceliq.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) stating what route_requests returns, over the tables as views.
+ROUTE_REQUESTS_SQL = """
+WITH t AS (SELECT DISTINCT image_id, client, usecase FROM candidates),
+m AS (SELECT client, usecase, count(*) AS n, max(model_name) AS model_name FROM usecases GROUP BY ALL)
+SELECT t.image_id, t.client, t.usecase, CASE WHEN m.n = 1 THEN m.model_name END AS model_name,
+       CASE WHEN m.n = 1 AND m.model_name IS NOT NULL THEN 'routed' ELSE 'rejected' END AS status
+FROM t LEFT JOIN m USING (client, usecase)
+"""
+
+
 def route_requests(spark: SparkSession, root: str) -> DataFrame:
     """Each scored image with its tenant's model, routed or rejected."""
     t = Tables(spark, root)
@@ -81,6 +91,16 @@ def ensemble_models(spark: SparkSession, root: str) -> DataFrame:
     return predict.ensemble(Tables(spark, root).candidates)
 
 
+# Reference SQL (DuckDB) stating what clip_boxes returns, over the tables as views.
+CLIP_BOXES_SQL = """
+SELECT d.image_id, d.cand_idx,
+       least(greatest(d.xc - d.w / 2, 0), c.width) AS x1, least(greatest(d.yc - d.h / 2, 0), c.height) AS y1,
+       least(greatest(d.xc + d.w / 2, 0), c.width) AS x2, least(greatest(d.yc + d.h / 2, 0), c.height) AS y2
+FROM (SELECT DISTINCT * FROM candidates) d JOIN image_catalog c USING (image_id)
+WHERE c.width IS NOT NULL AND c.height IS NOT NULL
+"""
+
+
 def clip_boxes(spark: SparkSession, root: str) -> DataFrame:
     """Candidate corners clamped to their image."""
     t = Tables(spark, root)

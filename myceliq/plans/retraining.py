@@ -14,29 +14,107 @@ from myceliq.operators import active, catalog as cat
 from myceliq.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) stating what class_coverage returns, over the tables as views.
+CLASS_COVERAGE_SQL = """
+SELECT client, usecase, e."class" AS "class",
+       CAST(count(*) FILTER (WHERE is_feedback = 1) AS BIGINT) AS feedback_images,
+       CAST(count(*) AS BIGINT) AS images,
+       CAST(coalesce(sum(e."count"), 0) AS BIGINT) AS instances
+FROM (SELECT client, usecase, is_feedback, unnest(class_count) AS e FROM image_catalog)
+GROUP BY ALL
+"""
+
+
 def class_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant and class id: feedback images, images and instances."""
     return active.class_coverage(Tables(spark, root).image_catalog)
 
 
+# Reference SQL (DuckDB) stating what readiness_gates returns, over the tables as views.
+READINESS_GATES_SQL = """
+WITH cov AS (
+  SELECT client, usecase, e."class" AS cls,
+         count(*) FILTER (WHERE is_feedback = 1) AS fb, count(*) AS imgs, coalesce(sum(e."count"), 0) AS inst
+  FROM (SELECT client, usecase, is_feedback, unnest(class_count) AS e FROM image_catalog) GROUP BY ALL
+), base AS (
+  SELECT u.client, u.usecase,
+         (SELECT count(*) FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase) AS total_images,
+         (SELECT count(*) FROM usecase_classes k WHERE k.client = u.client AND k.usecase = u.usecase) AS registered
+  FROM usecases u
+), checks AS (
+  SELECT b.client, b.usecase,
+         bool_and(cov.fb <= 0 OR cov.fb >= b.total_images * 0.1) AS g_new,
+         bool_and(cov.imgs >= b.total_images / nullif(b.registered, 0) * 0.5) AS g_img,
+         bool_and(cov.inst >= (SELECT sum(c2.inst) FROM cov c2 WHERE c2.client = b.client AND c2.usecase = b.usecase)
+                               / nullif(b.registered, 0) * 0.2) AS g_ins
+  FROM base b JOIN cov ON cov.client = b.client AND cov.usecase = b.usecase
+  GROUP BY b.client, b.usecase
+)
+SELECT b.client, b.usecase, CAST(b.total_images AS BIGINT) AS total_images, CAST(b.registered AS BIGINT) AS registered,
+       b.registered > 0 AND coalesce(c.g_new, true) AS new_images,
+       b.registered > 0 AND coalesce(c.g_img, true) AS image_balance,
+       b.registered > 0 AND coalesce(c.g_ins, true) AS instance_balance,
+       b.registered > 0 AND coalesce(c.g_new, true) AND coalesce(c.g_img, true) AS ready
+FROM base b LEFT JOIN checks c ON c.client = b.client AND c.usecase = b.usecase
+"""
+
+
 def readiness_gates(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: the three data gates and readiness."""
     t = Tables(spark, root)
     return active.readiness_gates(t.image_catalog, t.usecases, t.usecase_classes)
 
 
+# Reference SQL (DuckDB) stating what feedback_classes returns, over the tables as views.
+FEEDBACK_CLASSES_SQL = """
+SELECT k.client, k.usecase, k.id_class, k.class_name,
+       CAST(count(*) AS BIGINT) AS images
+FROM usecase_classes k JOIN image_catalog c ON c.client = k.client AND c.usecase = k.usecase AND c.is_feedback = 1
+WHERE list_contains(list_transform(c.class_count, lambda e: e."class"), k.id_class)
+GROUP BY k.client, k.usecase, k.id_class, k.class_name
+"""
+
+
 def feedback_classes(spark: SparkSession, root: str) -> DataFrame:
     """Registered classes of each tenant that occur in its feedback images."""
     t = Tables(spark, root)
     return active.feedback_classes(t.image_catalog, t.usecase_classes)
 
 
+# Reference SQL (DuckDB) stating what feedback_counts returns, over the tables as views.
+FEEDBACK_COUNTS_SQL = """
+SELECT u.client, u.usecase,
+       CAST((SELECT count(*) FROM image_catalog c
+             WHERE c.client = u.client AND c.usecase = u.usecase AND c.is_feedback = 1) AS BIGINT) AS feedback
+FROM usecases u
+"""
+
+
 def feedback_counts(spark: SparkSession, root: str) -> DataFrame:
     """Feedback images per registered tenant, 0 when none."""
     t = Tables(spark, root)
     return cat.feedback_counts(t.image_catalog, t.usecases)
 
 
+# Reference SQL (DuckDB) stating what retrain_queue returns, over the tables as views.
+RETRAIN_QUEUE_SQL = """
+WITH q AS (
+  SELECT u.idusecases, u.client, u.usecase, u.order_usecase,
+         CASE WHEN (SELECT max(execution_date) FROM al_batches a WHERE a.client = u.client AND a.usecase = u.usecase) IS NULL THEN 0
+              ELSE CAST(date_diff('second', (SELECT max(execution_date) FROM al_batches a
+                                             WHERE a.client = u.client AND a.usecase = u.usecase),
+                                  TIMESTAMP '2026-07-01 00:00:00') AS BIGINT) END AS wait_seconds
+  FROM usecases u
+  WHERE (SELECT count(*) FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase AND c.is_feedback = 1) > 1
+    AND (NOT EXISTS (SELECT 1 FROM al_batches a WHERE a.client = u.client AND a.usecase = u.usecase)
+         OR EXISTS (SELECT 1 FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase
+                    AND c.date_time > (SELECT max(execution_date) FROM al_batches a
+                                       WHERE a.client = u.client AND a.usecase = u.usecase)))
+)
+SELECT *, CAST(row_number() OVER (ORDER BY wait_seconds DESC, order_usecase, idusecases) AS INTEGER) AS rank FROM q
+"""
+
+
 def retrain_queue(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
     """Tenants waiting for retraining, longest wait first."""
     t = Tables(spark, root)

@@ -8,11 +8,51 @@ from myceliq.operators import runs
 from myceliq.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) stating what best_epochs returns, over the tables as views.
+BEST_EPOCHS_SQL = """
+WITH v AS (
+  SELECT run_id, key, step, arg_max(value, (logged_at, value)) AS value
+  FROM run_metrics WHERE key IN ('metrics/mAP_0.5', 'metrics/mAP_0.5:0.95') GROUP BY ALL
+), f AS (
+  SELECT run_id, step, 0.1 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5')
+                       + 0.9 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5:0.95') AS fitness
+  FROM v GROUP BY run_id, step
+)
+SELECT run_id, CAST(arg_max(step, (fitness, step)) AS INTEGER) AS best_epoch, max(fitness) AS fitness, CAST(count(*) AS BIGINT) AS epochs
+FROM f WHERE fitness IS NOT NULL AND NOT isnan(fitness) GROUP BY run_id
+"""
+
+
 def best_epochs(spark: SparkSession, root: str) -> DataFrame:
     """Per run, the epoch with the best fitness."""
     return runs.best_epochs(Tables(spark, root).run_metrics)
 
 
+# Reference SQL (DuckDB) stating what early_stop returns, over the tables as views.
+EARLY_STOP_SQL = """
+WITH v AS (
+  SELECT run_id, key, step, arg_max(value, (logged_at, value)) AS value
+  FROM run_metrics WHERE key IN ('metrics/mAP_0.5', 'metrics/mAP_0.5:0.95') GROUP BY ALL
+), f AS (
+  SELECT run_id, step, 0.1 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5')
+                       + 0.9 * max(value) FILTER (WHERE key = 'metrics/mAP_0.5:0.95') AS fitness
+  FROM v GROUP BY run_id, step
+), g AS (SELECT * FROM f WHERE fitness IS NOT NULL AND NOT isnan(fitness)),
+p AS (
+  SELECT run_id, step, fitness,
+         max(fitness) OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_max
+  FROM g
+), r AS (
+  SELECT run_id, step,
+         max(CASE WHEN before_max IS NULL OR fitness >= before_max THEN step END)
+           OVER (PARTITION BY run_id ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS best
+  FROM p
+)
+SELECT run_id, CAST(count(*) AS BIGINT) AS epochs, CAST(min(step) FILTER (WHERE step - best >= 100) AS INTEGER) AS stop_epoch
+FROM r GROUP BY run_id
+"""
+
+
 def early_stop(spark: SparkSession, root: str, patience: int = 100) -> DataFrame:
     """Per run, the epoch at which training would stop."""
     return runs.early_stop(Tables(spark, root).run_metrics, patience)
@@ -23,6 +63,16 @@ def running_loss(spark: SparkSession, root: str) -> DataFrame:
     return runs.running_loss(Tables(spark, root).run_metrics)
 
 
+# Reference SQL (DuckDB) stating what production_runs returns, over the tables as views.
+PRODUCTION_RUNS_SQL = """
+SELECT experiment, arg_max(run_id, (model_version, start_time, run_id)) AS run_id,
+       arg_max(model_name, (model_version, start_time, run_id)) AS model_name,
+       arg_max(model_version, (model_version, start_time, run_id)) AS model_version,
+       arg_max(end_time, (model_version, start_time, run_id)) AS end_time
+FROM training_runs WHERE stage = 'Production' GROUP BY experiment
+"""
+
+
 def production_runs(spark: SparkSession, root: str) -> DataFrame:
     """The run behind each experiment's Production model."""
     return runs.production_runs(Tables(spark, root).training_runs)
@@ -58,6 +108,14 @@ def compare_variants(spark: SparkSession, root: str, floor: float = 0.0) -> Data
     return runs.compare_variants(t.training_runs, runs.best_fitness_steps(t.run_metrics), t.run_metrics, floor)
 
 
+# Reference SQL (DuckDB) stating what emission_daily_report returns, over the tables as views.
+EMISSION_DAILY_REPORT_SQL = """
+SELECT source, CAST("timestamp" AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       sum(duration) AS duration, sum(emissions) AS emissions, sum(energy_consumed) AS energy
+FROM emission_log GROUP BY ALL
+"""
+
+
 def emission_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Readings, duration, carbon and energy per source and calendar day."""
     return runs.daily_emissions(Tables(spark, root).emission_log)

@@ -3,42 +3,43 @@
 import pytest
 
 from myceliq.plans import catalog, datasets, predictions, retraining, runs
-from myceliq.plans.oracles import ORACLES
 from tests.compare import assert_same_rows, duckdb_result
 
-JOBS = {
-    "class_coverage": retraining.class_coverage,
-    "feedback_counts": retraining.feedback_counts,
-    "model_info": catalog.model_info,
-    "readiness_gates": retraining.readiness_gates,
-    "retrain_queue": retraining.retrain_queue,
-    "feedback_classes": retraining.feedback_classes,
-    "select_images": catalog.select_images,
-    "lookup_models": catalog.lookup_models,
-    "model_history": catalog.model_history,
-    "plan_clone_names": catalog.plan_clone_names,
-    "emission_daily_report": runs.emission_daily_report,
-    "dedupe_labels": datasets.dedupe_labels,
-    "convert_boxes": datasets.convert_boxes,
-    "clip_boxes": predictions.clip_boxes,
-    "letterbox_plan": datasets.letterbox_plan,
-    "image_listing": datasets.image_listing,
-    "flatten_names": datasets.flatten_names,
-    "label_histograms": datasets.label_histograms,
-    "class_weights": datasets.class_weights,
-    "production_runs": runs.production_runs,
-    "best_epochs": runs.best_epochs,
-    "early_stop": runs.early_stop,
-    "dataset_audit": datasets.dataset_audit,
-    "route_requests": predictions.route_requests,
-    "anchor_fit": datasets.anchor_fit,
+# Job and the SQL stating its result, per query name.
+CASES = {
+    "class_coverage": (retraining.class_coverage, retraining.CLASS_COVERAGE_SQL),
+    "feedback_counts": (retraining.feedback_counts, retraining.FEEDBACK_COUNTS_SQL),
+    "readiness_gates": (retraining.readiness_gates, retraining.READINESS_GATES_SQL),
+    "retrain_queue": (retraining.retrain_queue, retraining.RETRAIN_QUEUE_SQL),
+    "feedback_classes": (retraining.feedback_classes, retraining.FEEDBACK_CLASSES_SQL),
+    "model_info": (catalog.model_info, catalog.MODEL_INFO_SQL),
+    "select_images": (catalog.select_images, catalog.SELECT_IMAGES_SQL),
+    "lookup_models": (catalog.lookup_models, catalog.LOOKUP_MODELS_SQL),
+    "model_history": (catalog.model_history, catalog.MODEL_HISTORY_SQL),
+    "plan_clone_names": (catalog.plan_clone_names, catalog.PLAN_CLONE_NAMES_SQL),
+    "emission_daily_report": (runs.emission_daily_report, runs.EMISSION_DAILY_REPORT_SQL),
+    "production_runs": (runs.production_runs, runs.PRODUCTION_RUNS_SQL),
+    "best_epochs": (runs.best_epochs, runs.BEST_EPOCHS_SQL),
+    "early_stop": (runs.early_stop, runs.EARLY_STOP_SQL),
+    "dedupe_labels": (datasets.dedupe_labels, datasets.DEDUPE_LABELS_SQL),
+    "convert_boxes": (datasets.convert_boxes, datasets.CONVERT_BOXES_SQL),
+    "letterbox_plan": (datasets.letterbox_plan, datasets.LETTERBOX_PLAN_SQL),
+    "image_listing": (datasets.image_listing, datasets.IMAGE_LISTING_SQL),
+    "flatten_names": (datasets.flatten_names, datasets.FLATTEN_NAMES_SQL),
+    "label_histograms": (datasets.label_histograms, datasets.LABEL_HISTOGRAMS_SQL),
+    "class_weights": (datasets.class_weights, datasets.CLASS_WEIGHTS_SQL),
+    "dataset_audit": (datasets.dataset_audit, datasets.DATASET_AUDIT_SQL),
+    "anchor_fit": (datasets.anchor_fit, datasets.ANCHOR_FIT_SQL),
+    "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
+    "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_dir, name, folder):
     root = f"{data_dir}/{folder}"
-    actual = JOBS[name](spark, root).toPandas()
-    expected = duckdb_result(root, ORACLES[name])
+    job, sql = CASES[name]
+    actual = job(spark, root).toPandas()
+    expected = duckdb_result(root, sql)
     assert_same_rows(actual, expected)
