@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from myceliq.operators import anchors, dataset, geometry
+from myceliq.operators import anchors, crops, dataset, geometry
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import TENANT
 from myceliq.sources.tables import Tables
@@ -393,3 +393,9 @@ def manifest_diff(spark: SparkSession, root: str) -> DataFrame:
         .otherwise("keep")
     )
     return df.select("target", "source", "current", action.alias("action")).filter(F.col("action") != "keep")
+
+
+def extract_crops(spark: SparkSession, root: str) -> DataFrame:
+    """Crop plan of a classification set: one padded, clipped crop per label, filed by class."""
+    t = Tables(spark, root)
+    return crops.label_crops(t.gt_boxes, t.image_catalog)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from myceliq.operators import geometry, predict
+from myceliq.operators import crops, geometry, predict
 from myceliq.sources.tables import Tables
 
 
@@ -133,3 +133,11 @@ def restore_coordinates(spark: SparkSession, root: str) -> DataFrame:
     return geometry.restore_coordinates(model_space, sized).select(
         "image_id", "cand_idx", "x1", "y1", "x2", "y2", F.col("in_x1"), F.col("in_y1"), F.col("in_x2"), F.col("in_y2")
     )
+
+
+def detection_crops(spark: SparkSession, root: str, square: bool = False) -> DataFrame:
+    """Crop plan of serving detections: one padded, clipped crop per detection, filed by class name."""
+    t = Tables(spark, root)
+    dets = predict.serving_detections(t.candidates, t.usecases, t.usecase_classes)
+    named = dets.withColumn("name", F.coalesce(F.col("name"), F.col("cls").cast("string")))
+    return crops.detection_crops(named, t.image_catalog, square=square)
