@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from myceliq.functions.lineage import materialize
 from myceliq.operators import anchors, crops, dataset, geometry
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import TENANT
@@ -325,7 +326,8 @@ def merge_feedback(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Next training set: feedback labels replace an image's base labels; new images are split."""
     t = Tables(spark, root)
     images = t.image_catalog
-    fb = feedback_labels(spark, root)
+    # Feedback labels feed both the anti-join and the union; parse and remap them once.
+    fb = materialize(feedback_labels(spark, root))
     fb_images = fb.select("image_id").distinct()
     base = t.gt_boxes.join(images.filter(F.col("split").isNotNull()).select("image_id"), "image_id", "left_semi").join(
         fb_images, "image_id", "left_anti"
