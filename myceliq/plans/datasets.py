@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myceliq.functions.lineage import materialize
-from myceliq.operators import anchors, crops, dataset, geometry
+from myceliq.operators import anchors, augment, crops, dataset, geometry
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import TENANT
 from myceliq.sources.tables import Tables
@@ -401,3 +401,15 @@ def extract_crops(spark: SparkSession, root: str) -> DataFrame:
     """Crop plan of a classification set: one padded, clipped crop per label, filed by class."""
     t = Tables(spark, root)
     return crops.label_crops(t.gt_boxes, t.image_catalog)
+
+
+def augment_plan(spark: SparkSession, root: str, seed: int = 0, epoch: int = 0, size: int = 640) -> DataFrame:
+    """Per training image and epoch: mosaic tiles, warp matrix, flips, colour gains and mixup partner."""
+    return augment.sample_plan(Tables(spark, root).image_catalog, seed, epoch, size)
+
+
+def augment_training_set(spark: SparkSession, root: str, seed: int = 0, epoch: int = 0, size: int = 640) -> DataFrame:
+    """Labels of one epoch of augmented training samples (mosaic, warp, mixup, flips)."""
+    t = Tables(spark, root)
+    plan = materialize(augment.sample_plan(t.image_catalog, seed, epoch, size))
+    return augment.augmented_labels(plan, t.image_catalog, t.gt_boxes, size)
