@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myceliq.functions.lineage import materialize
-from myceliq.operators import anchors, augment, crops, dataset, geometry
+from myceliq.operators import anchors, augment, crops, dataset, geometry, standardize
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import TENANT
 from myceliq.sources.tables import Tables
@@ -413,3 +413,13 @@ def augment_training_set(spark: SparkSession, root: str, seed: int = 0, epoch: i
     t = Tables(spark, root)
     plan = materialize(augment.sample_plan(t.image_catalog, seed, epoch, size))
     return augment.augmented_labels(plan, t.image_catalog, t.gt_boxes, size)
+
+
+def standardize_images(spark: SparkSession, root: str) -> DataFrame:
+    """Size plans of every catalogued image for serving, training, preview and classifier crops."""
+    images = Tables(spark, root).image_catalog
+    plans = [standardize.size_plan(images, mode) for mode in standardize.DEFAULT_SIZES]
+    out = plans[0]
+    for p in plans[1:]:
+        out = out.unionByName(p)
+    return out

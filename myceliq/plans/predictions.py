@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from myceliq.operators import crops, geometry, predict
+from myceliq.operators import crops, geometry, overlays, predict
 from myceliq.sources.tables import Tables
 
 
@@ -141,3 +141,10 @@ def detection_crops(spark: SparkSession, root: str, square: bool = False) -> Dat
     dets = predict.serving_detections(t.candidates, t.usecases, t.usecase_classes)
     named = dets.withColumn("name", F.coalesce(F.col("name"), F.col("cls").cast("string")))
     return crops.detection_crops(named, t.image_catalog, square=square)
+
+
+def render_overlays(spark: SparkSession, root: str) -> DataFrame:
+    """Drawing plan of serving review images: a 1-pixel red rectangle per detection, turned 180 degrees."""
+    t = Tables(spark, root)
+    dets = predict.serving_detections(t.candidates, t.usecases, t.usecase_classes)
+    return overlays.overlay_plan(dets, t.image_catalog, rotate=True)
