@@ -408,11 +408,22 @@ def augment_plan(spark: SparkSession, root: str, seed: int = 0, epoch: int = 0,
     return augment.sample_plan(Tables(spark, root).image_catalog, seed, epoch, size)
 
 
-def augment_training_set(spark: SparkSession, root: str, seed: int = 0, epoch: int = 0, size: int = 640) -> DataFrame:
-    """Labels of one epoch of augmented training samples (mosaic, warp, mixup, flips)."""
+def augment_training_set(
+    spark: SparkSession, root: str, seed: int = 0, epoch: int = 0, size: int = 640, cutout_p: float = 0.0, replicate: bool = False
+) -> DataFrame:
+    """Labels of one epoch of augmented training samples (mosaic, warp, mixup, flips).
+
+    Cutout (with probability ``cutout_p``) and replication of small objects are off by default,
+    as in the training recipe.
+    """
     t = Tables(spark, root)
     plan = materialize(augment.sample_plan(t.image_catalog, seed, epoch, size))
-    return augment.augmented_labels(plan, t.image_catalog, t.gt_boxes, size)
+    out = augment.augmented_labels(plan, t.image_catalog, t.gt_boxes, size)
+    if cutout_p > 0:
+        out = augment.cutout(out, augment.cutout_patches(plan, seed, cutout_p), size)
+    if replicate:
+        out = augment.replicate_small(out, seed, size)
+    return out
 
 
 def standardize_images(spark: SparkSession, root: str) -> DataFrame:
