@@ -397,6 +397,32 @@ def manifest_diff(spark: SparkSession, root: str) -> DataFrame:
     return df.select("target", "source", "current", action.alias("action")).filter(F.col("action") != "keep")
 
 
+# Reference SQL (DuckDB) stating what extract_crops returns, over the tables as views.
+EXTRACT_CROPS_SQL = """
+WITH b AS (
+  SELECT g.image_id, c.path, g.label_idx, g.cls, c.client, c.usecase, c.image_name,
+         CAST(c.width AS DOUBLE) AS W, CAST(c.height AS DOUBLE) AS H,
+         g.xc * c.width AS cx, g.yc * c.height AS cy,
+         (g.w * c.width) * 1.2 + 3 AS bw, (g.h * c.height) * 1.2 + 3 AS bh
+  FROM gt_boxes g JOIN image_catalog c USING (image_id)
+  WHERE c.width IS NOT NULL AND c.height IS NOT NULL
+    AND g.xc IS NOT NULL AND g.yc IS NOT NULL AND g.w IS NOT NULL AND g.h IS NOT NULL
+), k AS (
+  SELECT *,
+    CAST(least(greatest(trunc(cx - bw / 2), 0), trunc(W)) AS INTEGER) AS x1,
+    CAST(least(greatest(trunc(cy - bh / 2), 0), trunc(H)) AS INTEGER) AS y1,
+    CAST(least(greatest(trunc(cx + bw / 2), 0), trunc(W)) AS INTEGER) AS x2,
+    CAST(least(greatest(trunc(cy + bh / 2), 0), trunc(H)) AS INTEGER) AS y2
+  FROM b
+)
+SELECT image_id, path, label_idx, cls, x1, y1, x2, y2,
+       'classifier/' || cls || '/' || client || '_' || usecase || '_'
+         || regexp_extract(image_name, '^(.*?)(\\.[^.]*)?$', 1) || '_' || label_idx || '.jpg' AS crop_file,
+       (x2 <= x1) OR (y2 <= y1) AS empty
+FROM k
+"""
+
+
 def extract_crops(spark: SparkSession, root: str) -> DataFrame:
     """Crop plan of a classification set: one padded, clipped crop per label, filed by class."""
     t = Tables(spark, root)
@@ -426,6 +452,36 @@ def augment_training_set(
     return out
 
 
+# Reference SQL (DuckDB) stating what standardize_images returns, over the tables as views.
+STANDARDIZE_IMAGES_SQL = """
+WITH i AS (
+  SELECT image_id, width, height, CAST(width AS DOUBLE) AS w, CAST(height AS DOUBLE) AS h
+  FROM image_catalog WHERE width > 0 AND height > 0
+)
+SELECT image_id, 'serving' AS mode, width, height, 0 AS crop_x, 0 AS crop_y, width AS crop_w, height AS crop_h,
+       least(1024 / w, 1024 / h) AS scale,
+       CAST(floor(w * least(1024 / w, 1024 / h)) AS INTEGER) AS new_width,
+       CAST(floor(h * least(1024 / w, 1024 / h)) AS INTEGER) AS new_height
+FROM i
+UNION ALL
+SELECT image_id, 'training', width, height, 0, 0, width, height, 640 / greatest(w, h),
+       CAST(CASE WHEN 640 / greatest(w, h) <> 1 THEN ceil(w * (640 / greatest(w, h))) ELSE w END AS INTEGER),
+       CAST(CASE WHEN 640 / greatest(w, h) <> 1 THEN ceil(h * (640 / greatest(w, h))) ELSE h END AS INTEGER)
+FROM i
+UNION ALL
+SELECT image_id, 'preview', width, height, 0, 0, width, height, least(1920 / greatest(w, h), 1.0),
+       CAST(CASE WHEN 1920 / greatest(w, h) < 1 THEN floor(w * (1920 / greatest(w, h))) ELSE w END AS INTEGER),
+       CAST(CASE WHEN 1920 / greatest(w, h) < 1 THEN floor(h * (1920 / greatest(w, h))) ELSE h END AS INTEGER)
+FROM i
+UNION ALL
+SELECT image_id, 'center_crop', width, height,
+       CAST(floor((width - least(width, height)) / 2.0) AS INTEGER),
+       CAST(floor((height - least(width, height)) / 2.0) AS INTEGER),
+       least(width, height), least(width, height), 224 / least(w, h), 224, 224
+FROM i
+"""
+
+
 def standardize_images(spark: SparkSession, root: str) -> DataFrame:
     """Size plans of every catalogued image for serving, training, preview and classifier crops."""
     images = Tables(spark, root).image_catalog

@@ -30,6 +30,8 @@ CASES = {
     "class_weights": (datasets.class_weights, datasets.CLASS_WEIGHTS_SQL),
     "dataset_audit": (datasets.dataset_audit, datasets.DATASET_AUDIT_SQL),
     "anchor_fit": (datasets.anchor_fit, datasets.ANCHOR_FIT_SQL),
+    "extract_crops": (datasets.extract_crops, datasets.EXTRACT_CROPS_SQL),
+    "standardize_images": (datasets.standardize_images, datasets.STANDARDIZE_IMAGES_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
