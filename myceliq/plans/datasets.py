@@ -490,3 +490,10 @@ def standardize_images(spark: SparkSession, root: str) -> DataFrame:
     for p in plans[1:]:
         out = out.unionByName(p)
     return out
+
+
+def copy_paste_objects(spark: SparkSession, root: str, seed: int = 0, p: float = 0.5) -> DataFrame:
+    """Objects that copy-paste augmentation adds to each training image with polygon labels."""
+    t = Tables(spark, root)
+    train = t.image_catalog.filter(F.col("split") == "train")
+    return augment.copy_paste(t.gt_boxes, train, seed, p)
