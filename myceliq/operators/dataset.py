@@ -306,7 +306,10 @@ def flatten_names(images: DataFrame) -> DataFrame:
     """Collision-free flat file names per tenant: repeats of a base name get 2, 3, ... before the suffix."""
     base = basename(F.col("path"))
     df = images.select("image_id", *TENANT, base.alias("_base"))
-    k = F.row_number().over(Window.partitionBy(*TENANT, "_base").orderBy("image_id"))
+    # Position of the image among same-named files of its tenant, counted in buckets of 1024
+    # consecutive ids so a name repeated across many folders never lands in one task.
+    df = running_sums(df, [*TENANT, "_base"], F.shiftright(F.col("image_id"), 10), [F.col("image_id")], {"_k": F.lit(1)})
+    k = F.col("_k")
     suffix = F.when(F.instr("_base", ".") > 0, F.concat(F.lit("."), file_suffix(F.col("_base")))).otherwise(F.lit(""))
     target = F.when(k == 1, F.col("_base")).otherwise(F.concat(file_stem(F.col("_base")), k.cast("string"), suffix))
     return df.select("image_id", target.alias("target"))
