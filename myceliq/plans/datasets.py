@@ -258,6 +258,27 @@ def convert_boxes(spark: SparkSession, root: str) -> DataFrame:
     return geometry.label_corners(t.gt_boxes, t.image_catalog).drop("cls")
 
 
+# Reference SQL (DuckDB) stating what polygon_bounds returns, over the tables as views.
+POLYGON_BOUNDS_SQL = """
+WITH p AS (
+  SELECT g.image_id, g.label_idx, c.width, c.height,
+         list_transform(g.polygon, lambda q: {'x': q.x * c.width, 'y': q.y * c.height}) AS pts
+  FROM gt_boxes g JOIN image_catalog c USING (image_id)
+  WHERE len(g.polygon) > 0 AND c.width IS NOT NULL AND c.height IS NOT NULL
+), q AS (
+  SELECT *, list_filter(pts, lambda t: t.x >= 0 AND t.x <= width AND t.y >= 0 AND t.y <= height) AS inside FROM p
+)
+SELECT image_id, label_idx,
+       list_min(list_transform(pts, lambda t: t.x)) AS all_x1, list_min(list_transform(pts, lambda t: t.y)) AS all_y1,
+       list_max(list_transform(pts, lambda t: t.x)) AS all_x2, list_max(list_transform(pts, lambda t: t.y)) AS all_y2,
+       CASE WHEN len(inside) > 0 THEN list_min(list_transform(inside, lambda t: t.x)) ELSE 0.0 END AS in_x1,
+       CASE WHEN len(inside) > 0 THEN list_min(list_transform(inside, lambda t: t.y)) ELSE 0.0 END AS in_y1,
+       CASE WHEN len(inside) > 0 THEN list_max(list_transform(inside, lambda t: t.x)) ELSE 0.0 END AS in_x2,
+       CASE WHEN len(inside) > 0 THEN list_max(list_transform(inside, lambda t: t.y)) ELSE 0.0 END AS in_y2
+FROM q
+"""
+
+
 def polygon_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Pixel bounds of polygon labels."""
     t = Tables(spark, root)

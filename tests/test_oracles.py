@@ -32,6 +32,7 @@ CASES = {
     "anchor_fit": (datasets.anchor_fit, datasets.ANCHOR_FIT_SQL),
     "extract_crops": (datasets.extract_crops, datasets.EXTRACT_CROPS_SQL),
     "standardize_images": (datasets.standardize_images, datasets.STANDARDIZE_IMAGES_SQL),
+    "polygon_bounds": (datasets.polygon_bounds, datasets.POLYGON_BOUNDS_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
