@@ -69,6 +69,25 @@ def prediction_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) stating what top_classes returns, over the tables as views.
+TOP_CLASSES_SQL = """
+WITH d AS (
+  SELECT image_id, cand_idx, scores, row_number() OVER () AS row_id
+  FROM (SELECT DISTINCT image_id, cand_idx, scores FROM candidates)
+), e AS (
+  SELECT image_id, cand_idx, row_id, scores,
+         list_sum(list_transform(scores, lambda s: exp(CAST(s AS DOUBLE)))) AS total,
+         unnest(generate_series(1, len(scores))) AS i
+  FROM d
+), r AS (
+  SELECT image_id, cand_idx, CAST(i - 1 AS INTEGER) AS cls, exp(CAST(scores[i] AS DOUBLE)) / total AS prob,
+         CAST(row_number() OVER (PARTITION BY row_id ORDER BY exp(CAST(scores[i] AS DOUBLE)) DESC, i) AS INTEGER) AS rank
+  FROM e
+)
+SELECT image_id, cand_idx, rank, cls, prob FROM r WHERE rank <= 5
+"""
+
+
 def top_classes(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Top ``k`` classes of each candidate by softmax."""
     return predict.top_classes(Tables(spark, root).candidates, k)
