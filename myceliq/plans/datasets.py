@@ -82,6 +82,32 @@ def split_dataset(spark: SparkSession, root: str, weights=(0.9, 0.1, 0.0), seed:
     return dataset.split_dataset(t.image_catalog, t.gt_boxes, weights, seed, annotated_only)
 
 
+# Reference SQL (DuckDB) stating what dataset_stats returns, over the tables as views.
+DATASET_STATS_SQL = """
+WITH imgs AS (SELECT image_id, client, usecase, split FROM image_catalog WHERE split IS NOT NULL),
+rows AS (SELECT g.image_id, g.cls, i.client, i.usecase, i.split FROM gt_boxes g JOIN imgs i USING (image_id)),
+per_cls AS (
+  SELECT client, usecase, split, cls, count(*) AS instances, count(DISTINCT image_id) AS images FROM rows GROUP BY ALL
+),
+splits AS (SELECT client, usecase, split, count(*) AS n_images FROM imgs GROUP BY ALL),
+grid AS (
+  SELECT DISTINCT s.client, s.usecase, s.split, u.order_class AS cls
+  FROM splits s JOIN usecase_classes u ON s.client = u.client AND s.usecase = u.usecase
+),
+labelled AS (SELECT client, usecase, split, count(*) AS instances, count(DISTINCT image_id) AS images FROM rows GROUP BY ALL)
+SELECT g.client, g.usecase, g.split, g.cls,
+       CAST(coalesce(p.instances, 0) AS BIGINT) AS instances, CAST(coalesce(p.images, 0) AS BIGINT) AS images,
+       CAST(NULL AS BIGINT) AS unlabelled
+FROM grid g LEFT JOIN per_cls p
+  ON g.client = p.client AND g.usecase = p.usecase AND g.split = p.split AND g.cls = p.cls
+UNION ALL
+SELECT s.client, s.usecase, s.split, -1,
+       CAST(coalesce(l.instances, 0) AS BIGINT), CAST(coalesce(l.images, 0) AS BIGINT),
+       CAST(s.n_images - coalesce(l.images, 0) AS BIGINT)
+FROM splits s LEFT JOIN labelled l ON s.client = l.client AND s.usecase = l.usecase AND s.split = l.split
+"""
+
+
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
     """Instances and images per tenant, split and registered class."""
     t = Tables(spark, root)

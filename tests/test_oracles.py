@@ -34,6 +34,7 @@ CASES = {
     "standardize_images": (datasets.standardize_images, datasets.STANDARDIZE_IMAGES_SQL),
     "polygon_bounds": (datasets.polygon_bounds, datasets.POLYGON_BOUNDS_SQL),
     "top_classes": (predictions.top_classes, predictions.TOP_CLASSES_SQL),
+    "dataset_stats": (datasets.dataset_stats, datasets.DATASET_STATS_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
