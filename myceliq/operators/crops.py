@@ -73,3 +73,28 @@ def detection_crops(dets: DataFrame, images: DataFrame, root: str = "crops", squ
     name = F.concat(F.lit(f"{root}/"), F.col("name"), F.lit("/"), _stem(F.col("image_name")), suffix, F.lit(".jpg"))
     out = df.select("image_id", "path", "det_idx", "name", *box, name.alias("crop_file"))
     return out.withColumn("empty", (F.col("x2") <= F.col("x1")) | (F.col("y2") <= F.col("y1")))
+
+
+# (gain, pad) of the square crops a second-stage classifier confirms detections on.
+CONFIRM_PADDING = (1.3, 30.0)
+
+
+def confirmation_crops(dets: DataFrame, images: DataFrame) -> DataFrame:
+    """Square crops (longer side x 1.3 + 30 px, clipped) a second classifier reads per detection."""
+    df = dets.join(image_sizes(images), "image_id")
+    W, H = F.col("width").cast("double"), F.col("height").cast("double")
+    gain, pad = CONFIRM_PADDING
+    xc, yc = (F.col("x1") + F.col("x2")) / 2, (F.col("y1") + F.col("y2")) / 2
+    box = crop_corners(xc, yc, F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"), W, H, gain, pad, True)
+    return df.select("image_id", "det_idx", *box)
+
+
+def confirm_detections(dets: DataFrame, crop_scores: DataFrame) -> DataFrame:
+    """Detections whose class the second classifier's best score on their crop agrees with.
+
+    ``crop_scores`` holds (image_id, det_idx, scores); a detection without scores is dropped.
+    Ties in the scores go to the lower class.
+    """
+    best = F.array_sort(F.transform("scores", lambda s, i: F.struct((-s.cast("double")).alias("neg"), i.alias("cls"))))[0]["cls"]
+    verdicts = crop_scores.select("image_id", "det_idx", best.cast("int").alias("_confirmed"))
+    return dets.join(verdicts, ["image_id", "det_idx"]).filter(F.col("cls") == F.col("_confirmed")).drop("_confirmed")

@@ -183,3 +183,9 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.root, name)
+
+
+def write_table(df: DataFrame, root: str, name: str, mode: str = "append") -> None:
+    """Append (or with ``mode`` overwrite) rows of a known table, cast to its schema and column order."""
+    schema = SCHEMAS[name]
+    df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode(mode).parquet(table_path(root, name))
