@@ -336,3 +336,9 @@ def plan_clone_names(usecases: DataFrame) -> DataFrame:
     df = usecases.select(*TENANT, clone_model_name(F.col("client"), F.col("usecase")).alias("new_name"))
     shared = df.groupBy("new_name").agg(F.count(F.lit(1)).alias("_n"))
     return df.join(shared, "new_name", "left").select(*TENANT, "new_name", (F.col("_n") > 1).alias("collides"))
+
+
+def copy_plan(listing: DataFrame, src: str, dst: str, path_col: str = "path") -> DataFrame:
+    """(source, target) of every listed object under prefix ``src``, rewritten to prefix ``dst``."""
+    under = listing.filter(F.col(path_col).startswith(src))
+    return under.select(F.col(path_col).alias("source"), F.concat(F.lit(dst), F.substring(F.col(path_col), len(src) + 1, 1 << 30)).alias("target"))
