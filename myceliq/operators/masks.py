@@ -210,3 +210,59 @@ def mask_overlap_join(a: DataFrame, b: DataFrame, tile: int = 64, keep: tuple[st
         "a_area", "b_area", "inter", union.alias("union"),
         (F.col("inter") / union).alias("iou"),
     )
+
+
+ASSEMBLED = T.StructType(
+    [
+        T.StructField("image_id", T.LongType()),
+        T.StructField("det_idx", T.IntegerType()),
+        T.StructField("y", T.IntegerType()),
+        T.StructField("x_start", T.IntegerType()),
+        T.StructField("x_end", T.IntegerType()),
+    ]
+)
+
+
+def _assemble_image(dets: pd.DataFrame, protos: pd.DataFrame) -> pd.DataFrame:
+    """Mask runs of one image's detections on its prototype grid."""
+    if dets.empty or protos.empty:
+        return pd.DataFrame({f.name: pd.Series(dtype="int64") for f in ASSEMBLED.fields})
+    p = protos.iloc[0]
+    c, mh, mw = int(p["c"]), int(p["mh"]), int(p["mw"])
+    basis = np.asarray(p["proto"], dtype=np.float32).reshape(c, mh * mw)
+    coef = np.stack([np.asarray(v, dtype=np.float32) for v in dets["coef"]])
+    prob = 1.0 / (1.0 + np.exp(-(coef @ basis))).reshape(len(dets), mh, mw)
+    sx = mw / dets["in_w"].to_numpy(dtype=float)
+    sy = mh / dets["in_h"].to_numpy(dtype=float)
+    x1, x2 = dets["x1"].to_numpy() * sx, dets["x2"].to_numpy() * sx
+    y1, y2 = dets["y1"].to_numpy() * sy, dets["y2"].to_numpy() * sy
+    cols = np.arange(mw)[None, None, :]
+    rows = np.arange(mh)[None, :, None]
+    inside = (cols >= x1[:, None, None]) & (cols < x2[:, None, None]) & (rows >= y1[:, None, None]) & (rows < y2[:, None, None])
+    keep = (prob > 0.5) & inside
+    edges = np.diff(np.pad(keep.astype(np.int8), ((0, 0), (0, 0), (1, 1))), axis=2)
+    k, y, xs = np.nonzero(edges == 1)
+    _, _, xe = np.nonzero(edges == -1)
+    return pd.DataFrame(
+        {
+            "image_id": dets["image_id"].iloc[0],
+            "det_idx": dets["det_idx"].to_numpy()[k],
+            "y": y,
+            "x_start": xs,
+            "x_end": xe,
+        }
+    )
+
+
+def assemble_masks(dets: DataFrame, protos: DataFrame) -> DataFrame:
+    """Instance masks of detections as runs on the prototype grid of their image.
+
+    ``dets``: image_id, det_idx, coef (mask coefficients), x1..y2 (box in model-input
+    pixels), in_w, in_h (model input size). ``protos``: image_id, c, mh, mw and ``proto``
+    (c x mh x mw values, row-major). A pixel belongs to a detection's mask when the sigmoid of
+    its coefficients times the prototypes exceeds 0.5 and the pixel lies in the box scaled to
+    the grid (half-open on the right and bottom). One image's detections and prototypes form
+    one pandas group, so the prototypes are never copied per detection.
+    """
+    slim = dets.select("image_id", "det_idx", "coef", "x1", "y1", "x2", "y2", "in_w", "in_h")
+    return slim.groupBy("image_id").cogroup(protos.groupBy("image_id")).applyInPandas(_assemble_image, ASSEMBLED)

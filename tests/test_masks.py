@@ -133,3 +133,29 @@ def test_mask_jobs_run_on_odd_tables(spark, odd_dir):
     visible = mask_jobs.resolve_mask_overlaps(spark, odd_dir)
     assert visible.filter("visible > area").count() == 0
     assert T.IntegerType() == visible.schema["obj"].dataType
+
+
+def test_assemble_masks_matches_numpy(spark):
+    rng = np.random.default_rng(2)
+    c, mh, mw = 3, 6, 8
+    proto = rng.normal(size=(c, mh, mw)).astype(np.float32)
+    # Made-up detections on a 64 x 48 input: one box cut mid-cell, one covering all, one empty.
+    dets = [(0, [2.0, -1.0, 0.5], 5.0, 3.0, 41.0, 30.5), (1, [-0.5, 1.5, 1.0], 0.0, 0.0, 64.0, 48.0), (2, [1.0, 1.0, 1.0], 10.0, 10.0, 10.0, 20.0)]
+    ddf = spark.createDataFrame(
+        [(1, i, [float(v) for v in cf], x1, y1, x2, y2, 64.0, 48.0) for i, cf, x1, y1, x2, y2 in dets],
+        "image_id long, det_idx int, coef array<double>, x1 double, y1 double, x2 double, y2 double, in_w double, in_h double",
+    )
+    pdf = spark.createDataFrame([(1, c, mh, mw, [float(v) for v in proto.ravel()])], "image_id long, c int, mh int, mw int, proto array<double>")
+    got = {}
+    for r in masks.assemble_masks(ddf, pdf).collect():
+        m = got.setdefault(r.det_idx, np.zeros((mh, mw), dtype=bool))
+        m[r.y, r.x_start : r.x_end] = True
+    for i, cf, x1, y1, x2, y2 in dets:
+        prob = 1 / (1 + np.exp(-(np.asarray(cf, dtype=np.float32) @ proto.reshape(c, -1)))).reshape(mh, mw)
+        bx1, bx2, by1, by2 = x1 * mw / 64, x2 * mw / 64, y1 * mh / 48, y2 * mh / 48
+        want = np.zeros((mh, mw), dtype=bool)
+        for y in range(mh):
+            for x in range(mw):
+                want[y, x] = prob[y, x] > 0.5 and bx1 <= x < bx2 and by1 <= y < by2
+        assert (got.get(i, np.zeros((mh, mw), dtype=bool)) == want).all(), i
+    assert 2 not in got
