@@ -66,3 +66,21 @@ def test_copy_plan(spark):
     listing = spark.createDataFrame([("s3://a/feedback/x.jpg",), ("s3://a/feedback/sub/y.jpg",), ("s3://a/other/z.jpg",)], "path string")
     got = sorted(tuple(r) for r in catalog.copy_plan(listing, "s3://a/feedback/", "s3://b/train/").collect())
     assert got == [("s3://a/feedback/sub/y.jpg", "s3://b/train/sub/y.jpg"), ("s3://a/feedback/x.jpg", "s3://b/train/x.jpg")]
+
+
+def test_score_images_with_a_supplied_model(spark):
+    from myceliq.operators import scoring
+
+    # A made-up model: one candidate per 4 bytes of content, at a position set by the byte values.
+    def load_model():
+        def model(contents):
+            return [[(float(b[i]), float(b[i + 1]), 2.0, 3.0, 0.5, [0.25, 0.75]) for i in range(0, len(b) - 1, 4)] for b in contents]
+
+        return model
+
+    routed = spark.createDataFrame(
+        [(1, "c", "u", "v1", bytes([1, 2, 3, 4, 5, 6, 7, 8])), (2, "c", "u", None, bytes([9, 9])), (3, "d", "u", "v2", b"")],
+        "image_id long, client string, usecase string, model_version string, content binary",
+    )
+    got = sorted((r.image_id, r.cand_idx, r.xc, r.yc, r.model_version) for r in scoring.score_images(routed, load_model).collect())
+    assert got == [(1, 0, 1.0, 2.0, "v1"), (1, 1, 5.0, 6.0, "v1"), (2, 0, 9.0, 9.0, None)]
