@@ -41,6 +41,20 @@ def rejected_label_files(spark: SparkSession, root: str) -> DataFrame:
     return cat.remap_label_files(t.label_files, t.usecase_classes).filter("status = 'rejected'").select("path", "offending_line")
 
 
+# Reference SQL (DuckDB) stating what register_classes returns, over the tables as views.
+REGISTER_CLASSES_SQL = """
+WITH new AS (
+  SELECT DISTINCT class_name FROM usecase_classes u
+  WHERE NOT EXISTS (SELECT 1 FROM class_names c WHERE c.class_name = u.class_name)
+)
+SELECT id_class, class_name FROM class_names
+UNION ALL
+SELECT CAST((SELECT coalesce(max(id_class), 0) FROM class_names) + row_number() OVER (ORDER BY class_name) AS INTEGER),
+       class_name
+FROM new
+"""
+
+
 def register_classes(spark: SparkSession, root: str) -> DataFrame:
     """The global class list extended with names tenants use but the list lacks."""
     t = Tables(spark, root)

@@ -78,6 +78,17 @@ def production_runs(spark: SparkSession, root: str) -> DataFrame:
     return runs.production_runs(Tables(spark, root).training_runs)
 
 
+# Reference SQL (DuckDB) stating what update_models returns, over the tables as views.
+UPDATE_MODELS_SQL = f"""
+WITH p AS ({PRODUCTION_RUNS_SQL})
+SELECT u.idusecases, u.client, u.usecase,
+       CASE WHEN p.model_version IS NOT NULL THEN CAST(p.model_version AS VARCHAR) ELSE u.model_version END AS model_version,
+       CASE WHEN p.model_version IS NOT NULL THEN coalesce(p.end_time, u.model_date) ELSE u.model_date END AS model_date,
+       u.model_name
+FROM usecases u LEFT JOIN p ON u.client || '_' || u.usecase = p.experiment
+"""
+
+
 def update_models(spark: SparkSession, root: str) -> DataFrame:
     """usecases with serving versions and dates from the newest Production models."""
     t = Tables(spark, root)

@@ -35,6 +35,8 @@ CASES = {
     "polygon_bounds": (datasets.polygon_bounds, datasets.POLYGON_BOUNDS_SQL),
     "top_classes": (predictions.top_classes, predictions.TOP_CLASSES_SQL),
     "dataset_stats": (datasets.dataset_stats, datasets.DATASET_STATS_SQL),
+    "register_classes": (catalog.register_classes, catalog.REGISTER_CLASSES_SQL),
+    "update_models": (runs.update_models, runs.UPDATE_MODELS_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
