@@ -121,6 +121,29 @@ def retrain_queue(spark: SparkSession, root: str, now: dt.datetime = active.DEFA
     return active.retrain_queue(t.image_catalog, t.usecases, t.al_batches, now)
 
 
+# Reference SQL (DuckDB) stating what latest_class_metrics returns, over the tables as views.
+LATEST_CLASS_METRICS_SQL = """
+WITH r AS (
+  SELECT experiment, arg_max(run_id, (start_time, run_id)) AS run_id
+  FROM training_runs WHERE status = 'FINISHED' GROUP BY experiment
+), m AS (
+  SELECT run_id, split_part(key, '/', 1) AS metric, substr(key, strpos(key, '/') + 1) AS class_name, step,
+         arg_max(value, (logged_at, value)) AS value
+  FROM run_metrics WHERE strpos(key, '/') > 0 AND run_id IN (SELECT run_id FROM r)
+  GROUP BY ALL
+), one AS (
+  SELECT run_id, class_name, metric, arg_max(value, step) AS value
+  FROM m WHERE metric IN ('precision', 'recall', 'map50') GROUP BY ALL
+)
+SELECT r.experiment, r.run_id, o.class_name,
+       max(o.value) FILTER (WHERE o.metric = 'precision') AS precision,
+       max(o.value) FILTER (WHERE o.metric = 'recall') AS recall,
+       max(o.value) FILTER (WHERE o.metric = 'map50') AS map50
+FROM r JOIN one o USING (run_id)
+GROUP BY r.experiment, r.run_id, o.class_name
+"""
+
+
 def latest_class_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-class precision, recall and mAP50 of each experiment's newest finished run."""
     t = Tables(spark, root)

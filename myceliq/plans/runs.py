@@ -95,6 +95,18 @@ def update_models(spark: SparkSession, root: str) -> DataFrame:
     return runs.update_models(t.usecases, runs.production_runs(t.training_runs))
 
 
+# Reference SQL (DuckDB) stating what route_table_refresh returns, over the tables as views.
+ROUTE_TABLE_REFRESH_SQL = f"""
+WITH p AS ({PRODUCTION_RUNS_SQL}), routes AS (
+  SELECT client || '_' || usecase AS name, model_name AS model, 1 AS r FROM usecases WHERE model_name IS NOT NULL
+  UNION ALL
+  SELECT experiment, model_name, 0 FROM p WHERE model_name IS NOT NULL
+)
+SELECT name, arg_min(model, (r, model)) AS model, CASE WHEN min(r) = 0 THEN 'registry' ELSE 'catalog' END AS origin
+FROM routes GROUP BY name
+"""
+
+
 def route_table_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The serving route table rebuilt from the catalog and the registry."""
     t = Tables(spark, root)

@@ -37,6 +37,8 @@ CASES = {
     "dataset_stats": (datasets.dataset_stats, datasets.DATASET_STATS_SQL),
     "register_classes": (catalog.register_classes, catalog.REGISTER_CLASSES_SQL),
     "update_models": (runs.update_models, runs.UPDATE_MODELS_SQL),
+    "latest_class_metrics": (retraining.latest_class_metrics, retraining.LATEST_CLASS_METRICS_SQL),
+    "route_table_refresh": (runs.route_table_refresh, runs.ROUTE_TABLE_REFRESH_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
