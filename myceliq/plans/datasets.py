@@ -66,11 +66,37 @@ def dedupe_labels(spark: SparkSession, root: str) -> DataFrame:
     return dataset.dedupe_labels(Tables(spark, root).gt_boxes)
 
 
+# Reference SQL (DuckDB) stating what pair_label_files returns, over the tables as views.
+PAIR_LABEL_FILES_SQL = """
+WITH e AS (
+  SELECT image_id, labelfile, split,
+         CASE WHEN strpos(path, '/images/') > 0 THEN
+           regexp_extract(path, '^(.*)/images/(.*)$', 1) || '/labels/' || regexp_extract(path, '^(.*)/images/(.*)$', 2)
+         END AS swapped
+  FROM image_catalog
+)
+SELECT image_id,
+       CASE WHEN regexp_matches(swapped, '[.][^./]*$') THEN regexp_replace(swapped, '[.][^./]*$', '.txt')
+            ELSE swapped || '.txt' END AS expected,
+       coalesce(replace(labelfile, chr(92), '/') =
+                CASE WHEN regexp_matches(swapped, '[.][^./]*$') THEN regexp_replace(swapped, '[.][^./]*$', '.txt')
+                     ELSE swapped || '.txt' END, false) AS matches,
+       split IS NULL AS unsplit
+FROM e
+"""
+
+
 def pair_label_files(spark: SparkSession, root: str) -> DataFrame:
     """Expected label path per image and whether the recorded one matches."""
     return dataset.pair_label_files(Tables(spark, root).image_catalog)
 
 
+# Reference SQL (DuckDB) stating what filter_labels returns with its defaults, over the tables as views.
+FILTER_LABELS_SQL = """
+SELECT image_id, label_idx, cls, xc, yc, w, h FROM gt_boxes
+"""
+
+
 def filter_labels(spark: SparkSession, root: str, min_items: int = 0, include=None, exclude=None, single_class: bool = False) -> DataFrame:
     """Training-label filter."""
     return dataset.filter_labels(Tables(spark, root).gt_boxes, min_items, include, exclude, single_class)

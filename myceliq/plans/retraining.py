@@ -150,6 +150,25 @@ def latest_class_metrics(spark: SparkSession, root: str) -> DataFrame:
     return active.latest_class_metrics(t.training_runs, t.run_metrics)
 
 
+# Reference SQL (DuckDB) stating what priority_classes returns, over the tables as views.
+PRIORITY_CLASSES_SQL = f"""
+WITH lcm AS ({LATEST_CLASS_METRICS_SQL}), t AS (
+  SELECT experiment, class_name, coalesce(precision, 0) AS p, coalesce(recall, 0) AS r, coalesce(map50, 0) AS m,
+         coalesce(precision, 0) + coalesce(recall, 0) + coalesce(map50, 0) AS total
+  FROM lcm
+), o AS (
+  SELECT *, row_number() OVER w AS position, lag(p) OVER w AS pp, lag(r) OVER w AS pr, lag(m) OVER w AS pm
+  FROM t WINDOW w AS (PARTITION BY experiment ORDER BY total DESC, class_name ASC)
+), f AS (
+  SELECT *, position > 1 AND ((pp - p >= 0.1)::INT + (pr - r >= 0.1)::INT + (pm - m >= 0.1)::INT) >= 2 AS trails FROM o
+)
+SELECT experiment, class_name, CAST(position AS INTEGER) AS position, total,
+       coalesce(bool_or(trails) OVER (PARTITION BY experiment ORDER BY total DESC, class_name ASC
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), false) AS flagged
+FROM f
+"""
+
+
 def priority_classes(spark: SparkSession, root: str) -> DataFrame:
     """Classes trailing their predecessor on two metrics, and every class after them."""
     return active.priority_classes(latest_class_metrics(spark, root))

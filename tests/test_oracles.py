@@ -39,6 +39,9 @@ CASES = {
     "update_models": (runs.update_models, runs.UPDATE_MODELS_SQL),
     "latest_class_metrics": (retraining.latest_class_metrics, retraining.LATEST_CLASS_METRICS_SQL),
     "route_table_refresh": (runs.route_table_refresh, runs.ROUTE_TABLE_REFRESH_SQL),
+    "pair_label_files": (datasets.pair_label_files, datasets.PAIR_LABEL_FILES_SQL),
+    "filter_labels": (datasets.filter_labels, datasets.FILTER_LABELS_SQL),
+    "priority_classes": (retraining.priority_classes, retraining.PRIORITY_CLASSES_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
