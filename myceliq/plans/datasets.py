@@ -337,11 +337,61 @@ def polygon_bounds(spark: SparkSession, root: str) -> DataFrame:
     return geometry.polygon_bounds(t.gt_boxes, t.image_catalog)
 
 
+# Reference SQL (DuckDB) stating what resample_polygons returns with n = 1000, over the tables as views.
+RESAMPLE_POLYGONS_SQL = """
+WITH q AS (
+  SELECT image_id, label_idx, len(polygon) AS k, list_concat(polygon, [polygon[1]]) AS q
+  FROM gt_boxes WHERE len(polygon) > 0
+), s AS (
+  SELECT *, unnest(generate_series(0, 999)) AS i FROM q
+), t AS (
+  SELECT *, CAST(i * k AS DOUBLE) / CAST(999 AS DOUBLE) AS t FROM s
+), j AS (
+  SELECT *, CAST(least(floor(t), k - 1) AS INTEGER) AS j FROM t
+)
+SELECT image_id, label_idx, CAST(i AS INTEGER) AS i,
+       q[j + 1].x + (t - j) * (q[j + 2].x - q[j + 1].x) AS x,
+       q[j + 1].y + (t - j) * (q[j + 2].y - q[j + 1].y) AS y
+FROM j
+"""
+
+
 def resample_polygons(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """Polygon outlines resampled to ``n`` points."""
     return geometry.resample_polygons(Tables(spark, root).gt_boxes, n)
 
 
+# Reference SQL (DuckDB) stating what box_overlap_join returns, over the tables as views.
+BOX_OVERLAP_JOIN_SQL = """
+WITH l AS (
+  SELECT b.image_id, b.label_idx,
+         (b.xc - b.w / 2) * c.width AS ax1, (b.yc - b.h / 2) * c.height AS ay1,
+         (b.xc + b.w / 2) * c.width AS ax2, (b.yc + b.h / 2) * c.height AS ay2
+  FROM gt_boxes b JOIN image_catalog c USING (image_id)
+  WHERE c.width IS NOT NULL AND c.height IS NOT NULL
+    AND b.xc IS NOT NULL AND b.yc IS NOT NULL AND b.w IS NOT NULL AND b.h IS NOT NULL
+), k AS (
+  SELECT image_id, cand_idx, xc - w / 2 AS bx1, yc - h / 2 AS by1, xc + w / 2 AS bx2, yc + h / 2 AS by2
+  FROM (SELECT DISTINCT * FROM candidates)
+), p AS (
+  SELECT l.image_id, l.label_idx, k.cand_idx, ax1, ay1, ax2, ay2, bx1, by1, bx2, by2,
+         greatest(least(ax2, bx2) - greatest(ax1, bx1), 0) * greatest(least(ay2, by2) - greatest(ay1, by1), 0) AS inter,
+         greatest(ax2, bx2) - least(ax1, bx1) AS cw, greatest(ay2, by2) - least(ay1, by1) AS ch
+  FROM l JOIN k USING (image_id)
+), q AS (
+  SELECT *, (ax2 - ax1) * (ay2 - ay1) + (bx2 - bx1) * (by2 - by1) - inter + 1e-7 AS uni FROM p
+), r AS (
+  SELECT *, inter / uni AS iou, cw * ch + 1e-7 AS c_area, cw * cw + ch * ch + 1e-7 AS c2,
+         ((bx1 + bx2 - ax1 - ax2) * (bx1 + bx2 - ax1 - ax2) + (by1 + by2 - ay1 - ay2) * (by1 + by2 - ay1 - ay2)) / 4 AS rho2,
+         4 / (pi() * pi()) * pow(atan((bx2 - bx1) / ((by2 - by1) + 1e-7)) - atan((ax2 - ax1) / ((ay2 - ay1) + 1e-7)), 2) AS v
+  FROM q
+)
+SELECT image_id, label_idx, cand_idx, iou, iou - (c_area - uni) / c_area AS giou, iou - rho2 / c2 AS diou,
+       iou - rho2 / c2 - v / (v - iou + (1 + 1e-7)) * v AS ciou
+FROM r WHERE iou >= 0.5
+"""
+
+
 def box_overlap_join(spark: SparkSession, root: str, min_iou: float = 0.5) -> DataFrame:
     """Label/candidate pairs with IoU, GIoU, DIoU and CIoU."""
     from myceliq.operators import predict

@@ -42,6 +42,8 @@ CASES = {
     "pair_label_files": (datasets.pair_label_files, datasets.PAIR_LABEL_FILES_SQL),
     "filter_labels": (datasets.filter_labels, datasets.FILTER_LABELS_SQL),
     "priority_classes": (retraining.priority_classes, retraining.PRIORITY_CLASSES_SQL),
+    "box_overlap_join": (datasets.box_overlap_join, datasets.BOX_OVERLAP_JOIN_SQL),
+    "resample_polygons": (datasets.resample_polygons, datasets.RESAMPLE_POLYGONS_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
