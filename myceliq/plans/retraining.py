@@ -194,6 +194,16 @@ def retrain_pending_batch(spark: SparkSession, root: str, now: dt.datetime = act
     return active.pending_batch_rows(retrain_decisions(spark, root, now), t.usecases, t.al_batches, now)
 
 
+# Reference SQL (DuckDB) stating what batch_close returns with its default outcomes, over the tables as views.
+BATCH_CLOSE_SQL = """
+WITH o AS (SELECT DISTINCT client, usecase FROM al_batches WHERE status = 'Pending')
+SELECT o.client, o.usecase, 'Finished' AS logged_status,
+       CAST((SELECT count(*) FROM image_catalog c
+             WHERE c.client = o.client AND c.usecase = o.usecase AND c.is_feedback = 1 AND c.is_trained = 0) AS BIGINT) AS marked
+FROM o
+"""
+
+
 def batch_close(spark: SparkSession, root: str, outcomes: DataFrame | None = None, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
     """Close batches (by default every Pending one, Finished and promoted); report per outcome."""
     t = Tables(spark, root)
