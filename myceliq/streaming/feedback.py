@@ -12,7 +12,7 @@ from myceliq.functions.feedback import decode_requests
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import CATALOG_COLUMNS, CATALOG_KEY, TENANT, UPDATABLE
 from myceliq.sources.tables import SCHEMAS, table_path
-from myceliq.streaming.runner import file_stream, read_batches, run_batches, work_folder, write_batch
+from myceliq.streaming.runner import exists, file_stream, read_batches, run_batches, work_folder, write_batch
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -64,15 +64,50 @@ def apply_events(state: DataFrame, accepted: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
-def ingest_feedback(spark: SparkSession, events_path: str, catalog_path: str, folder: str, files_per_batch: int | None = None) -> str:
+# Hash buckets of the catalog key. A micro-batch rewrites only the buckets its events touch,
+# so at large scale use enough buckets that one bucket is a small slice of the catalog.
+BUCKETS = 64
+COMMIT_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("bucket", T.IntegerType())])
+
+
+def catalog_bucket(buckets: int = BUCKETS):
+    """Hash bucket of the catalog key; catalog versions are written per bucket."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in CATALOG_KEY]), F.lit(buckets)).cast("int")
+
+
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    return [p for p in paths if exists(spark, p)]
+
+
+def _bucket_paths(folder: str, latest: dict[int, int], buckets) -> list[str]:
+    """Folder of each committed bucket's newest version."""
+    return [f"{folder}/catalog/v={latest[b]}/_bucket={b}" for b in buckets if b in latest]
+
+
+def _latest_versions(spark: SparkSession, folder: str, before: int | None = None) -> dict[int, int]:
+    commits = read_batches(spark, folder, "catalog_commits", COMMIT_SCHEMA)
+    if before is not None:
+        commits = commits.filter(F.col("batch_id") < before)
+    # One row per bucket: bounded by the bucket count, whatever the catalog size.
+    return {r["bucket"]: r["version"] for r in commits.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+
+def ingest_feedback(
+    spark: SparkSession, events_path: str, catalog_path: str, folder: str, files_per_batch: int | None = None, buckets: int = BUCKETS
+) -> str:
     """Run the ingest stream over the events available now; returns the work folder.
 
     Per micro-batch: audit rows (with payload and time), quarantined failures, the copy plan
-    of accepted events, and a new catalog version written under ``catalog/v=<batch_id>``
-    from the previous committed version; the version is recorded in ``catalog_commits``
-    only after it is complete. A replayed batch rewrites exactly its own outputs.
+    of accepted events, and new versions of the catalog buckets its events touch, written
+    under ``catalog/v=<batch_id>/_bucket=<b>`` from each bucket's previous committed version.
+    The first batch writes the whole updated catalog as the first version of every bucket.
+    Versions are
+    recorded in ``catalog_commits`` only after they are complete, and a replayed batch
+    rewrites exactly its own outputs, so a batch rewrites only what it changes.
     """
     stream = file_stream(spark, events_path, SCHEMAS["feedback_events"], files_per_batch)
+    base = _stamped_catalog(spark.read.schema(SCHEMAS["image_catalog"]).parquet(catalog_path))
+    state_schema = base.schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_requests(batch).withColumn("audited_at", F.localtimestamp())
@@ -82,25 +117,29 @@ def ingest_feedback(spark: SparkSession, events_path: str, catalog_path: str, fo
         write_batch(audit.filter(F.col("status") == "Failure"), folder, "quarantine", batch_id)
         accepted = decoded.filter(F.col("status") == "Success")
         write_batch(cat.feedback_file_routes(accepted), folder, "copy_plan", batch_id)
-        commits = read_batches(spark, folder, "catalog_commits", T.StructType([T.StructField("version", T.IntegerType())]))
-        previous = commits.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        if previous is None:
-            state = _stamped_catalog(spark.read.schema(SCHEMAS["image_catalog"]).parquet(catalog_path))
+        latest = _latest_versions(spark, folder, before=batch_id)
+        if not latest:
+            # First batch: the whole catalog, updated, becomes the first version of every bucket.
+            touched = list(range(buckets))
+            state = base
         else:
-            state = spark.read.parquet(f"{folder}/catalog/v={previous}")
-        apply_events(state, accepted).write.mode("overwrite").parquet(f"{folder}/catalog/v={batch_id}")
-        write_batch(spark.createDataFrame([(batch_id,)], "version int"), folder, "catalog_commits", batch_id)
+            touched = sorted(r[0] for r in accepted.select(catalog_bucket(buckets)).distinct().collect())
+            paths = _existing(spark, _bucket_paths(folder, latest, touched))
+            state = spark.read.schema(state_schema).parquet(*paths) if paths else spark.createDataFrame([], state_schema)
+        changed = apply_events(state, accepted).withColumn("_bucket", catalog_bucket(buckets))
+        changed.write.mode("overwrite").partitionBy("_bucket").parquet(f"{folder}/catalog/v={batch_id}")
+        commits = spark.createDataFrame([(batch_id, b) for b in touched], "version int, bucket int")
+        write_batch(commits, folder, "catalog_commits", batch_id)
         decoded.unpersist()
 
     run_batches(stream, handle, folder, "feedback_ingest")
     return folder
 
 
-def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest committed catalog version written by ``ingest_feedback``."""
-    commits = read_batches(spark, folder, "catalog_commits", T.StructType([T.StructField("version", T.IntegerType())]))
-    latest = commits.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{folder}/catalog/v={latest}").select(*CATALOG_COLUMNS)
+def current_catalog(spark: SparkSession, folder: str, buckets: int = BUCKETS) -> DataFrame:
+    """The newest committed catalog written by ``ingest_feedback``: each bucket's latest version."""
+    paths = _existing(spark, _bucket_paths(folder, _latest_versions(spark, folder), range(buckets)))
+    return spark.read.parquet(*paths).select(*CATALOG_COLUMNS)
 
 
 def audit_table(spark: SparkSession, folder: str) -> DataFrame:

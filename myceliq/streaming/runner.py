@@ -29,6 +29,12 @@ def _fs_path(spark: SparkSession, path: str):
     return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm_path, fs = _fs_path(spark, path)
+    return bool(fs.exists(jvm_path))
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream with an explicit schema.
 

@@ -18,8 +18,10 @@ def test_stream_of_shuffled_files_matches_batch_upsert(spark, sf001):
     # Four files whose event ids interleave, so micro-batches do not arrive in event_id order.
     events.repartition(4, F.xxhash64("event_id")).write.parquet(f"{work}/events")
     folder = feedback.ingest_feedback(spark, f"{work}/events", f"{sf001}/image_catalog.parquet", f"{work}/out", files_per_batch=1)
-    batches = feedback.read_batches(spark, folder, "catalog_commits", feedback.T.StructType([feedback.T.StructField("version", feedback.T.IntegerType())]))
-    assert batches.count() == 4
+    commits = feedback.read_batches(spark, folder, "catalog_commits", feedback.COMMIT_SCHEMA)
+    assert commits.select("version").distinct().count() == 4
+    # A batch writes only the buckets its events touch.
+    assert commits.count() < 4 * feedback.BUCKETS
     streamed = feedback.current_catalog(spark, folder)
     expected = cat.upsert_images(catalog, cat.accepted_feedback(events)).select(*CATALOG_COLUMNS)
     assert_same_rows(streamed.toPandas(), expected.toPandas())
