@@ -174,6 +174,31 @@ def priority_classes(spark: SparkSession, root: str) -> DataFrame:
     return active.priority_classes(latest_class_metrics(spark, root))
 
 
+# Reference SQL (DuckDB) stating what retrain_decisions returns, over the tables as views.
+DAILY_RETRAIN_DECISION_SQL = f"""
+WITH fb AS ({FEEDBACK_COUNTS_SQL}), q AS ({RETRAIN_QUEUE_SQL}), pc AS ({PRIORITY_CLASSES_SQL}),
+fc AS ({FEEDBACK_CLASSES_SQL}), rg AS ({READINESS_GATES_SQL}),
+hit AS (
+  SELECT DISTINCT fc.client, fc.usecase FROM fc
+  JOIN pc ON pc.experiment = fc.client || '_' || fc.usecase AND pc.class_name = fc.class_name
+  WHERE pc.flagged
+), d AS (
+  SELECT u.client, u.usecase, CAST(coalesce(fb.feedback, 0) AS BIGINT) AS feedback, q.wait_seconds, q.rank,
+         h.client IS NOT NULL AS prio, rg.ready
+  FROM usecases u
+  LEFT JOIN fb ON fb.client = u.client AND fb.usecase = u.usecase
+  LEFT JOIN q ON q.client = u.client AND q.usecase = u.usecase
+  LEFT JOIN hit h ON h.client = u.client AND h.usecase = u.usecase
+  LEFT JOIN rg ON rg.client = u.client AND rg.usecase = u.usecase
+)
+SELECT client, usecase, feedback, rank IS NOT NULL AS queued, CAST(wait_seconds AS BIGINT) AS wait_seconds,
+       CAST(rank AS INTEGER) AS rank,
+       CASE WHEN feedback <= 1 THEN 'Skipped' WHEN prio THEN 'Train' WHEN ready THEN 'Train' ELSE 'Skipped' END AS decision,
+       CASE WHEN feedback <= 1 THEN 'few_feedback' WHEN prio THEN 'priority' WHEN ready THEN 'ready' ELSE 'not_ready' END AS reason
+FROM d
+"""
+
+
 def retrain_decisions(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
     """For every tenant at ``now``: queue position, feedback count and the retrain decision."""
     t = Tables(spark, root)

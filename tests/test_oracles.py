@@ -45,6 +45,7 @@ CASES = {
     "box_overlap_join": (datasets.box_overlap_join, datasets.BOX_OVERLAP_JOIN_SQL),
     "resample_polygons": (datasets.resample_polygons, datasets.RESAMPLE_POLYGONS_SQL),
     "batch_close": (retraining.batch_close, retraining.BATCH_CLOSE_SQL),
+    "daily_retrain_decision": (retraining.retrain_decisions, retraining.DAILY_RETRAIN_DECISION_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
