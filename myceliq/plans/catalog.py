@@ -13,6 +13,55 @@ def feedback_audit(spark: SparkSession, root: str) -> DataFrame:
     return cat.feedback_audit(Tables(spark, root).feedback_events)
 
 
+# Reference SQL (DuckDB) stating what catalog_upsert returns, over the tables as views.
+CATALOG_UPSERT_SQL = """
+WITH e AS (
+  SELECT event_id, received_at,
+         CASE WHEN NOT json_valid(raw) THEN NULL
+              WHEN json_type(raw) = 'VARCHAR' THEN json_extract_string(raw, '$')
+              ELSE raw END AS t
+  FROM feedback_events
+), o AS (
+  SELECT event_id, received_at, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM e
+), d AS (
+  SELECT event_id, received_at,
+         json_extract_string(j, '$.image_name') AS image_name, json_extract_string(j, '$.path') AS path,
+         json_extract_string(j, '$.version') AS version, json_extract_string(j, '$.labelfile') AS labelfile,
+         json_extract_string(j, '$.client') AS client, json_extract_string(j, '$.usecase') AS usecase,
+         json_extract_string(j, '$.app_batch_id') AS app_batch_id,
+         json_extract_string(j, '$.class_count') AS cc_text,
+         from_json(json_extract(j, '$.class_count'), '[{"class": "INTEGER", "count": "INTEGER"}]') AS class_count
+  FROM o WHERE j IS NOT NULL
+), ok AS (
+  SELECT * FROM d
+  WHERE image_name IS NOT NULL AND path IS NOT NULL AND version IS NOT NULL AND labelfile IS NOT NULL
+    AND client IS NOT NULL AND usecase IS NOT NULL AND cc_text IS NOT NULL
+), up AS (
+  SELECT client, usecase, image_name,
+         arg_max(path, event_id) FILTER (WHERE path IS NOT NULL) AS path,
+         arg_max(version, event_id) FILTER (WHERE version IS NOT NULL) AS version,
+         arg_max(labelfile, event_id) FILTER (WHERE labelfile IS NOT NULL) AS labelfile,
+         arg_max(class_count, event_id) FILTER (WHERE class_count IS NOT NULL) AS class_count,
+         arg_max(app_batch_id, event_id) FILTER (WHERE app_batch_id IS NOT NULL) AS app_batch_id,
+         arg_max(received_at, event_id) AS date_time
+  FROM ok GROUP BY client, usecase, image_name
+)
+SELECT c.image_id, c.client, c.usecase, c.image_name, coalesce(u.path, c.path) AS path,
+       coalesce(u.version, c.version) AS version, coalesce(u.labelfile, c.labelfile) AS labelfile,
+       c.width, c.height, c.split, coalesce(u.class_count, c.class_count) AS class_count,
+       coalesce(u.date_time, c.date_time) AS date_time, c.is_trained, c.is_feedback,
+       coalesce(u.app_batch_id, c.app_batch_id) AS app_batch_id
+FROM image_catalog c LEFT JOIN up u ON c.client = u.client AND c.usecase = u.usecase AND c.image_name = u.image_name
+UNION ALL
+SELECT NULL, u.client, u.usecase, u.image_name, u.path, u.version, u.labelfile, NULL, NULL, NULL,
+       u.class_count, u.date_time, 0, 1, u.app_batch_id
+FROM up u
+WHERE NOT EXISTS (
+  SELECT 1 FROM image_catalog c WHERE c.client = u.client AND c.usecase = u.usecase AND c.image_name = u.image_name
+)
+"""
+
+
 def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Next image catalog after applying every accepted correction in arrival order."""
     t = Tables(spark, root)

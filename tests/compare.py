@@ -19,6 +19,12 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return {k: _norm(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _norm(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and hasattr(v, "shape") and getattr(v, "shape", ()) != ()):
+        return [_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v)]
     if isinstance(v, (datetime.date, pd.Timestamp)):
         return pd.Timestamp(v).isoformat()
     if not isinstance(v, (list, tuple, dict)) and not hasattr(v, "__len__") and pd.isna(v):

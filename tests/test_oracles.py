@@ -46,6 +46,7 @@ CASES = {
     "resample_polygons": (datasets.resample_polygons, datasets.RESAMPLE_POLYGONS_SQL),
     "batch_close": (retraining.batch_close, retraining.BATCH_CLOSE_SQL),
     "daily_retrain_decision": (retraining.retrain_decisions, retraining.DAILY_RETRAIN_DECISION_SQL),
+    "catalog_upsert": (catalog.catalog_upsert, catalog.CATALOG_UPSERT_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
