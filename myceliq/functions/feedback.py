@@ -53,3 +53,37 @@ def decode_requests(events: DataFrame) -> DataFrame:
     cols["reason"] = reason
     df = df.withColumns(cols)
     return df.withColumn("status", F.when(F.col("reason").isNull(), F.lit("Success")).otherwise(F.lit("Failure"))).drop("_obj")
+
+
+# Reference SQL (DuckDB) stating what decode_requests returns for each feedback event, as a
+# subquery that the SQL statements of the feedback jobs build on.
+DECODED_FEEDBACK_SQL = """
+SELECT *, CASE WHEN reason IS NULL THEN 'Success' ELSE 'Failure' END AS status
+FROM (
+  SELECT *,
+         CASE WHEN j IS NULL THEN 'malformed'
+              WHEN image_name IS NULL THEN 'missing:image_name' WHEN path IS NULL THEN 'missing:path'
+              WHEN version IS NULL THEN 'missing:version' WHEN labelfile IS NULL THEN 'missing:labelfile'
+              WHEN client IS NULL THEN 'missing:client' WHEN usecase IS NULL THEN 'missing:usecase'
+              WHEN cc_text IS NULL THEN 'missing:class_count' END AS reason
+  FROM (
+    SELECT event_id, received_at, j,
+           json_extract_string(j, '$.image_name') AS image_name, json_extract_string(j, '$.path') AS path,
+           json_extract_string(j, '$.version') AS version, json_extract_string(j, '$.labelfile') AS labelfile,
+           json_extract_string(j, '$.client') AS client, json_extract_string(j, '$.usecase') AS usecase,
+           json_extract_string(j, '$.app_batch_id') AS app_batch_id, json_extract_string(j, '$.to_copy') AS to_copy_text,
+           json_extract_string(j, '$.class_count') AS cc_text,
+           from_json(json_extract(j, '$.class_count'), '[{"class": "INTEGER", "count": "INTEGER"}]') AS class_count
+    FROM (
+      SELECT event_id, received_at, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j
+      FROM (
+        SELECT event_id, received_at,
+               CASE WHEN NOT json_valid(raw) THEN NULL
+                    WHEN json_type(raw) = 'VARCHAR' THEN json_extract_string(raw, '$')
+                    ELSE raw END AS t
+        FROM feedback_events
+      )
+    )
+  )
+)
+"""

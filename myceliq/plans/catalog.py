@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from myceliq.functions.feedback import DECODED_FEEDBACK_SQL
 from myceliq.operators import catalog as cat
 from myceliq.sources.tables import Tables
 
@@ -14,29 +15,8 @@ def feedback_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) stating what catalog_upsert returns, over the tables as views.
-CATALOG_UPSERT_SQL = """
-WITH e AS (
-  SELECT event_id, received_at,
-         CASE WHEN NOT json_valid(raw) THEN NULL
-              WHEN json_type(raw) = 'VARCHAR' THEN json_extract_string(raw, '$')
-              ELSE raw END AS t
-  FROM feedback_events
-), o AS (
-  SELECT event_id, received_at, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM e
-), d AS (
-  SELECT event_id, received_at,
-         json_extract_string(j, '$.image_name') AS image_name, json_extract_string(j, '$.path') AS path,
-         json_extract_string(j, '$.version') AS version, json_extract_string(j, '$.labelfile') AS labelfile,
-         json_extract_string(j, '$.client') AS client, json_extract_string(j, '$.usecase') AS usecase,
-         json_extract_string(j, '$.app_batch_id') AS app_batch_id,
-         json_extract_string(j, '$.class_count') AS cc_text,
-         from_json(json_extract(j, '$.class_count'), '[{"class": "INTEGER", "count": "INTEGER"}]') AS class_count
-  FROM o WHERE j IS NOT NULL
-), ok AS (
-  SELECT * FROM d
-  WHERE image_name IS NOT NULL AND path IS NOT NULL AND version IS NOT NULL AND labelfile IS NOT NULL
-    AND client IS NOT NULL AND usecase IS NOT NULL AND cc_text IS NOT NULL
-), up AS (
+CATALOG_UPSERT_SQL = f"""
+WITH ok AS (SELECT * FROM ({DECODED_FEEDBACK_SQL}) WHERE status = 'Success'), up AS (
   SELECT client, usecase, image_name,
          arg_max(path, event_id) FILTER (WHERE path IS NOT NULL) AS path,
          arg_max(version, event_id) FILTER (WHERE version IS NOT NULL) AS version,
@@ -68,6 +48,17 @@ def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     return cat.upsert_images(t.image_catalog, cat.accepted_feedback(t.feedback_events))
 
 
+# Reference SQL (DuckDB) stating what feedback_file_routes returns, over the tables as views.
+FEEDBACK_FILE_ROUTES_SQL = f"""
+SELECT event_id, path AS image_src,
+       client || '/' || usecase || '/feedback/images/' || regexp_extract(path, '([^/]*)$', 1) AS image_dst,
+       replace(labelfile, chr(92), '/') AS label_src,
+       client || '/' || usecase || '/feedback/labels/' || regexp_extract(replace(labelfile, chr(92), '/'), '([^/]*)$', 1) AS label_dst
+FROM ({DECODED_FEEDBACK_SQL})
+WHERE status = 'Success' AND coalesce(lower(to_copy_text) <> 'false', true)
+"""
+
+
 def feedback_file_routes(spark: SparkSession, root: str) -> DataFrame:
     """Copy plan of accepted feedback images and label files."""
     return cat.feedback_file_routes(cat.accepted_feedback(Tables(spark, root).feedback_events))
@@ -110,6 +101,20 @@ def register_classes(spark: SparkSession, root: str) -> DataFrame:
     return cat.register_classes(t.class_names, t.usecase_classes)
 
 
+# Reference SQL (DuckDB) stating what register_usecases returns, over the tables as views.
+REGISTER_USECASES_SQL = f"""
+WITH new AS (
+  SELECT DISTINCT client, usecase FROM ({DECODED_FEEDBACK_SQL}) d
+  WHERE status = 'Success' AND NOT EXISTS (SELECT 1 FROM usecases u WHERE u.client = d.client AND u.usecase = d.usecase)
+)
+SELECT CAST((SELECT coalesce(max(idusecases), 0) FROM usecases) + row_number() OVER (ORDER BY client, usecase) AS BIGINT) AS idusecases,
+       client, usecase,
+       CAST((SELECT coalesce(max(order_usecase), 0) FROM usecases) + row_number() OVER (ORDER BY client, usecase) AS INTEGER)
+         AS order_usecase
+FROM new
+"""
+
+
 def register_usecases(spark: SparkSession, root: str) -> DataFrame:
     """Tenants in accepted feedback with no usecases row, numbered after the existing ones."""
     t = Tables(spark, root)

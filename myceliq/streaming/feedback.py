@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from myceliq.functions.feedback import decode_requests
+from myceliq.functions.feedback import DECODED_FEEDBACK_SQL, decode_requests
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import CATALOG_COLUMNS, CATALOG_KEY, TENANT, UPDATABLE
 from myceliq.sources.tables import SCHEMAS, table_path
@@ -147,6 +147,12 @@ def audit_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, folder, "audit", AUDIT_SCHEMA)
 
 
+# Reference SQL (DuckDB) stating what feedback_ingest_stream returns, over the tables as views.
+FEEDBACK_INGEST_STREAM_SQL = f"""
+SELECT event_id, status, reason, client, usecase, image_name FROM ({DECODED_FEEDBACK_SQL})
+"""
+
+
 def feedback_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Final audit of the ingest stream over the folder's feedback events: one row per event."""
     folder = ingest_feedback(spark, table_path(root, "feedback_events"), table_path(root, "image_catalog"), work_folder(spark, "feedback_ingest"))
@@ -189,6 +195,15 @@ def latest_feedback(spark: SparkSession, events_path: str, folder: str, files_pe
     )
 
 
+# Reference SQL (DuckDB) stating what latest_feedback_per_image returns, over the tables as views.
+LATEST_FEEDBACK_PER_IMAGE_SQL = f"""
+SELECT client, usecase, image_name, max(event_id) AS event_id, arg_max(received_at, event_id) AS received_at,
+       arg_max_null(class_count, event_id) AS class_count, count(*) AS events
+FROM ({DECODED_FEEDBACK_SQL}) WHERE status = 'Success'
+GROUP BY client, usecase, image_name
+"""
+
+
 def latest_feedback_per_image(spark: SparkSession, root: str) -> DataFrame:
     """Newest accepted correction per image key over the folder's feedback events."""
     return latest_feedback(spark, table_path(root, "feedback_events"), work_folder(spark, "latest_feedback"))
@@ -236,6 +251,18 @@ def feedback_backlog(spark: SparkSession, events_path: str, batches_path: str, f
     return per.select(*TENANT, "cleared_at", "backlog", (F.col("backlog") > 1).alias("signal"))
 
 
+# Reference SQL (DuckDB) stating what feedback_backlog_stream returns, over the tables as views.
+FEEDBACK_BACKLOG_STREAM_SQL = f"""
+WITH s AS (SELECT * FROM ({DECODED_FEEDBACK_SQL}) WHERE status = 'Success'),
+c AS (SELECT client, usecase, max(execution_date) AS cleared_at FROM al_batches WHERE status = 'Finished' GROUP BY ALL)
+SELECT s.client, s.usecase, max(c.cleared_at) AS cleared_at,
+       CAST(count(DISTINCT CASE WHEN c.cleared_at IS NULL OR s.received_at > c.cleared_at THEN s.image_name END) AS BIGINT) AS backlog,
+       count(DISTINCT CASE WHEN c.cleared_at IS NULL OR s.received_at > c.cleared_at THEN s.image_name END) > 1 AS signal
+FROM s LEFT JOIN c ON s.client = c.client AND s.usecase = c.usecase
+GROUP BY s.client, s.usecase
+"""
+
+
 def feedback_backlog_stream(spark: SparkSession, root: str) -> DataFrame:
     """Pending feedback per tenant from the folder's feedback events and batch log."""
     return feedback_backlog(spark, table_path(root, "feedback_events"), table_path(root, "al_batches"), work_folder(spark, "feedback_backlog"))

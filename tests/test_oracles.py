@@ -3,6 +3,7 @@
 import pytest
 
 from myceliq.plans import catalog, datasets, predictions, retraining, runs
+from myceliq.streaming import feedback
 from tests.compare import assert_same_rows, duckdb_result
 
 # Job and the SQL stating its result, per query name.
@@ -47,6 +48,11 @@ CASES = {
     "batch_close": (retraining.batch_close, retraining.BATCH_CLOSE_SQL),
     "daily_retrain_decision": (retraining.retrain_decisions, retraining.DAILY_RETRAIN_DECISION_SQL),
     "catalog_upsert": (catalog.catalog_upsert, catalog.CATALOG_UPSERT_SQL),
+    "feedback_file_routes": (catalog.feedback_file_routes, catalog.FEEDBACK_FILE_ROUTES_SQL),
+    "register_usecases": (catalog.register_usecases, catalog.REGISTER_USECASES_SQL),
+    "feedback_ingest_stream": (feedback.feedback_ingest_stream, feedback.FEEDBACK_INGEST_STREAM_SQL),
+    "latest_feedback_per_image": (feedback.latest_feedback_per_image, feedback.LATEST_FEEDBACK_PER_IMAGE_SQL),
+    "feedback_backlog_stream": (feedback.feedback_backlog_stream, feedback.FEEDBACK_BACKLOG_STREAM_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
 }
