@@ -121,6 +121,27 @@ def register_usecases(spark: SparkSession, root: str) -> DataFrame:
     return cat.register_usecases(t.usecases, cat.accepted_feedback(t.feedback_events))
 
 
+# Reference SQL (DuckDB) stating what assign_classes returns, over the tables as views.
+ASSIGN_CLASSES_SQL = f"""
+WITH s AS (SELECT * FROM ({DECODED_FEEDBACK_SQL}) WHERE status = 'Success'),
+u AS (SELECT client, usecase, unnest(class_count) AS e FROM s),
+p AS (SELECT DISTINCT client, usecase, e."class" AS id_class FROM u WHERE e."class" IS NOT NULL),
+q AS (
+  SELECT p.* FROM p
+  WHERE EXISTS (SELECT 1 FROM usecases x WHERE x.client = p.client AND x.usecase = p.usecase)
+    AND NOT EXISTS (SELECT 1 FROM usecase_classes k WHERE k.client = p.client AND k.usecase = p.usecase AND k.id_class = p.id_class)
+),
+n AS (SELECT q.*, c.class_name FROM q LEFT JOIN class_names c ON c.id_class = q.id_class),
+top AS (SELECT client, usecase, max(order_class) AS top FROM usecase_classes GROUP BY ALL)
+SELECT n.client, n.usecase, n.id_class,
+       CASE WHEN n.class_name IS NOT NULL THEN 'added' ELSE 'unknown_class' END AS status,
+       CASE WHEN n.class_name IS NOT NULL THEN CAST(coalesce(t.top, -1) + row_number() OVER (
+         PARTITION BY n.client, n.usecase, n.class_name IS NOT NULL ORDER BY n.id_class) AS INTEGER) END AS order_class,
+       n.class_name
+FROM n LEFT JOIN top t ON t.client = n.client AND t.usecase = n.usecase
+"""
+
+
 def assign_classes(spark: SparkSession, root: str) -> DataFrame:
     """Classes seen in a tenant's accepted feedback but not registered for it."""
     t = Tables(spark, root)

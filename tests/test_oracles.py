@@ -50,6 +50,7 @@ CASES = {
     "catalog_upsert": (catalog.catalog_upsert, catalog.CATALOG_UPSERT_SQL),
     "feedback_file_routes": (catalog.feedback_file_routes, catalog.FEEDBACK_FILE_ROUTES_SQL),
     "register_usecases": (catalog.register_usecases, catalog.REGISTER_USECASES_SQL),
+    "assign_classes": (catalog.assign_classes, catalog.ASSIGN_CLASSES_SQL),
     "feedback_ingest_stream": (feedback.feedback_ingest_stream, feedback.FEEDBACK_INGEST_STREAM_SQL),
     "latest_feedback_per_image": (feedback.latest_feedback_per_image, feedback.LATEST_FEEDBACK_PER_IMAGE_SQL),
     "feedback_backlog_stream": (feedback.feedback_backlog_stream, feedback.FEEDBACK_BACKLOG_STREAM_SQL),
