@@ -213,6 +213,14 @@ def model_history(spark: SparkSession, root: str) -> DataFrame:
     return cat.model_history(Tables(spark, root).image_catalog)
 
 
+# Reference SQL (DuckDB) stating what clone_images returns with its default pairs, over the tables as views.
+CLONE_IMAGES_SQL = """
+SELECT image_id AS source_image_id, client, usecase || '_COPY' AS usecase, image_name, path, labelfile, class_count,
+       is_trained, is_feedback
+FROM image_catalog WHERE is_feedback = 0
+"""
+
+
 def clone_images(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
     """Non-feedback images copied to target tenants (default: every tenant to '<usecase>_COPY')."""
     images = Tables(spark, root).image_catalog

@@ -289,6 +289,39 @@ def refine_anchors(spark: SparkSession, root: str) -> DataFrame:
     return anchors.refine_anchors(t.gt_boxes, t.image_catalog)
 
 
+# Reference SQL (DuckDB) stating what assign_targets returns, over the tables as views; the
+# anchor list is the library's default anchors, three per layer of strides 8, 16 and 32.
+ASSIGN_TARGETS_SQL = """
+WITH a AS (
+  SELECT image_id, label_idx, xc, yc, w, h, unnest([__ANCHORS__]) AS a
+  FROM gt_boxes WHERE w > 0 AND h > 0
+), k AS (
+  SELECT *, 640.0 / a.stride AS n FROM a
+  WHERE greatest(w * 640 / a.aw, a.aw / (w * 640), h * 640 / a.ah, a.ah / (h * 640)) < 4
+), g AS (
+  SELECT *, xc * n AS gx, yc * n AS gy FROM k
+), o AS (
+  SELECT *, unnest([
+    {'ox': 0, 'oy': 0, 'ok': true},
+    {'ox': 1, 'oy': 0, 'ok': ((gx % 1.0) + 1.0) % 1.0 < 0.5 AND gx > 1},
+    {'ox': 0, 'oy': 1, 'ok': ((gy % 1.0) + 1.0) % 1.0 < 0.5 AND gy > 1},
+    {'ox': -1, 'oy': 0, 'ok': (((n - gx) % 1.0) + 1.0) % 1.0 < 0.5 AND n - gx > 1},
+    {'ox': 0, 'oy': -1, 'ok': (((n - gy) % 1.0) + 1.0) % 1.0 < 0.5 AND n - gy > 1}
+  ]) AS f FROM g
+)
+SELECT image_id, label_idx, a.layer AS layer, a.anchor AS anchor, f.ox AS ox, f.oy AS oy,
+       CAST(least(greatest(floor(gx - f.ox), 0), CAST(n AS INTEGER) - 1) AS INTEGER) AS gi,
+       CAST(least(greatest(floor(gy - f.oy), 0), CAST(n AS INTEGER) - 1) AS INTEGER) AS gj
+FROM o WHERE f.ok
+""".replace(
+    "__ANCHORS__",
+    ", ".join(
+        f"{{'layer': {i // 3}, 'anchor': {i % 3}, 'stride': {anchors.STRIDES[i // 3]}.0, 'aw': {w}.0, 'ah': {h}.0}}"
+        for i, (w, h) in enumerate(anchors.DEFAULT_ANCHORS)
+    ),
+)
+
+
 def assign_targets(spark: SparkSession, root: str) -> DataFrame:
     """Labels paired with anchors and grid cells of each output layer."""
     return anchors.assign_targets(Tables(spark, root).gt_boxes)

@@ -128,6 +128,20 @@ def daily_emissions_stream(spark: SparkSession, readings_path: str, folder: str,
     )
 
 
+# Reference SQL (DuckDB) stating what stream_emissions returns with a one-day delay, over the tables as views.
+STREAM_EMISSIONS_SQL = """
+WITH r AS (
+  SELECT *, max(timestamp) OVER (ORDER BY logged_at, reading_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM emission_log
+)
+SELECT source, CAST(timestamp AS DATE) AS day, count(*) AS readings, sum(emissions) AS emissions,
+       sum(energy_consumed) AS energy
+FROM r
+WHERE prior IS NULL OR CAST(CAST(timestamp AS DATE) + INTERVAL 1 DAY AS TIMESTAMP) >= prior - INTERVAL 1 DAY
+GROUP BY source, CAST(timestamp AS DATE)
+"""
+
+
 def stream_emissions(spark: SparkSession, root: str) -> DataFrame:
     """Daily emissions per source from the folder's reading stream, tolerating one day of lateness."""
     return daily_emissions_stream(spark, table_path(root, "emission_log"), work_folder(spark, "emissions"))

@@ -3,7 +3,7 @@
 import pytest
 
 from myceliq.plans import catalog, datasets, predictions, retraining, runs
-from myceliq.streaming import feedback
+from myceliq.streaming import feedback, serving
 from tests.compare import assert_same_rows, duckdb_result
 
 # Job and the SQL stating its result, per query name.
@@ -51,6 +51,9 @@ CASES = {
     "feedback_file_routes": (catalog.feedback_file_routes, catalog.FEEDBACK_FILE_ROUTES_SQL),
     "register_usecases": (catalog.register_usecases, catalog.REGISTER_USECASES_SQL),
     "assign_classes": (catalog.assign_classes, catalog.ASSIGN_CLASSES_SQL),
+    "assign_targets": (datasets.assign_targets, datasets.ASSIGN_TARGETS_SQL),
+    "clone_images": (catalog.clone_images, catalog.CLONE_IMAGES_SQL),
+    "stream_emissions": (serving.stream_emissions, serving.STREAM_EMISSIONS_SQL),
     "feedback_ingest_stream": (feedback.feedback_ingest_stream, feedback.FEEDBACK_INGEST_STREAM_SQL),
     "latest_feedback_per_image": (feedback.latest_feedback_per_image, feedback.LATEST_FEEDBACK_PER_IMAGE_SQL),
     "feedback_backlog_stream": (feedback.feedback_backlog_stream, feedback.FEEDBACK_BACKLOG_STREAM_SQL),
