@@ -25,6 +25,21 @@ def route_requests(spark: SparkSession, root: str) -> DataFrame:
     return predict.route_requests(t.candidates, t.usecases)
 
 
+# Reference SQL (DuckDB) stating what select_candidates returns with its defaults, over the tables as views.
+SELECT_CANDIDATES_SQL = """
+WITH b AS (
+  SELECT image_id, cand_idx, CAST(obj AS DOUBLE) AS obj, scores,
+         list_position(scores, list_max(scores)) - 1 AS cls
+  FROM (SELECT DISTINCT * FROM candidates) WHERE CAST(obj AS DOUBLE) > 0.25
+), c AS (
+  SELECT image_id, cand_idx, CAST(cls AS INTEGER) AS cls, obj * CAST(scores[cls + 1] AS DOUBLE) AS conf FROM b
+)
+SELECT image_id, cand_idx, cls, conf FROM (
+  SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY conf DESC, cand_idx, cls) AS r FROM c WHERE conf > 0.25
+) WHERE r <= 30000
+"""
+
+
 def select_candidates(spark: SparkSession, root: str, conf: float = 0.25, multi_label: bool = False, classes=None) -> DataFrame:
     """Distinct candidates passing the thresholds, at most 30000 per image."""
     cands = Tables(spark, root).candidates.dropDuplicates(predict.RAW_COLUMNS)
