@@ -9,6 +9,12 @@ from myceliq.operators import catalog as cat
 from myceliq.sources.tables import Tables
 
 
+# Reference SQL (DuckDB) stating what feedback_audit returns, over the tables as views.
+FEEDBACK_AUDIT_SQL = f"""
+SELECT event_id, status, reason, client, usecase, image_name FROM ({DECODED_FEEDBACK_SQL})
+"""
+
+
 def feedback_audit(spark: SparkSession, root: str) -> DataFrame:
     """One audit row per correction request (batch form of the ingest stream)."""
     return cat.feedback_audit(Tables(spark, root).feedback_events)

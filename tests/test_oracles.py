@@ -55,6 +55,7 @@ CASES = {
     "clone_images": (catalog.clone_images, catalog.CLONE_IMAGES_SQL),
     "stream_emissions": (serving.stream_emissions, serving.STREAM_EMISSIONS_SQL),
     "select_candidates": (predictions.select_candidates, predictions.SELECT_CANDIDATES_SQL),
+    "feedback_audit": (catalog.feedback_audit, catalog.FEEDBACK_AUDIT_SQL),
     "feedback_ingest_stream": (feedback.feedback_ingest_stream, feedback.FEEDBACK_INGEST_STREAM_SQL),
     "latest_feedback_per_image": (feedback.latest_feedback_per_image, feedback.LATEST_FEEDBACK_PER_IMAGE_SQL),
     "feedback_backlog_stream": (feedback.feedback_backlog_stream, feedback.FEEDBACK_BACKLOG_STREAM_SQL),
