@@ -54,6 +54,16 @@ def serving_detections(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) stating what rejected_requests returns, over the tables as views.
+REJECTED_REQUESTS_SQL = """
+SELECT client, usecase, count(*) AS candidates FROM candidates c
+WHERE NOT EXISTS (
+  SELECT 1 FROM usecases u WHERE u.client = c.client AND u.usecase = c.usecase AND u.model_name IS NOT NULL
+)
+GROUP BY client, usecase
+"""
+
+
 def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
     """Tenants whose scoring requests were rejected for lack of a model, with candidate counts."""
     t = Tables(spark, root)

@@ -213,6 +213,16 @@ def retrain_decisions(spark: SparkSession, root: str, now: dt.datetime = active.
     )
 
 
+# Reference SQL (DuckDB) stating what retrain_pending_batch returns at the default clock, over the tables as views.
+RETRAIN_PENDING_BATCH_SQL = f"""
+WITH d AS ({DAILY_RETRAIN_DECISION_SQL})
+SELECT CAST((SELECT coalesce(max(id_batch), 0) FROM al_batches) + 1 AS BIGINT) AS id_batch, u.idusecases AS id_usecase,
+       d.client, d.usecase, TIMESTAMP '2026-07-01 00:00:00' AS execution_date, 'Pending' AS status
+FROM d JOIN usecases u ON u.client = d.client AND u.usecase = d.usecase
+WHERE d.rank = 1 AND d.decision = 'Train'
+"""
+
+
 def retrain_pending_batch(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
     """The Pending al_batches row to append for the next tenant when it should train."""
     t = Tables(spark, root)
