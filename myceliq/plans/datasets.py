@@ -47,6 +47,37 @@ def dataset_audit(spark: SparkSession, root: str) -> DataFrame:
     return dataset.dataset_audit(t.image_catalog, t.gt_boxes, t.usecase_classes)
 
 
+# Reference SQL (DuckDB) stating what image_audit returns, over the tables as views.
+IMAGE_AUDIT_SQL = """
+WITH i AS (
+  SELECT c.*, greatest((SELECT count(*) FROM usecase_classes k WHERE k.client = c.client AND k.usecase = c.usecase), 1) AS nc
+  FROM image_catalog c WHERE split IS NOT NULL
+), p AS (
+  SELECT image_id, count(*) AS n,
+         bool_or(xc IS NULL OR yc IS NULL OR w IS NULL OR h IS NULL) AS has_null,
+         bool_or(xc < 0 OR yc < 0 OR w < 0 OR h < 0) AS has_neg,
+         bool_or(xc > 1 OR yc > 1 OR w > 1 OR h > 1) AS has_above,
+         min(cls) AS cmin, max(cls) AS cmax
+  FROM gt_boxes GROUP BY image_id
+), r AS (
+  SELECT i.image_id, i.client, i.usecase, i.split, i.labelfile, p.n,
+         CASE WHEN i.width IS NULL OR i.height IS NULL THEN 'size_missing'
+              WHEN i.width < 10 OR i.height < 10 THEN 'size_under_10'
+              WHEN p.has_null THEN 'null_coordinate'
+              WHEN p.has_neg THEN 'negative_value'
+              WHEN p.has_above THEN 'coordinate_above_1'
+              WHEN p.cmin < 0 THEN 'class_below_0'
+              WHEN p.cmax >= i.nc THEN 'class_not_registered' END AS reason
+  FROM i LEFT JOIN p USING (image_id)
+)
+SELECT image_id, client, usecase, split,
+       CASE WHEN reason IS NOT NULL THEN 'corrupt' WHEN coalesce(n, 0) > 0 THEN 'found'
+            WHEN labelfile IS NULL THEN 'missing' ELSE 'empty' END AS status,
+       reason
+FROM r
+"""
+
+
 def image_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per-image audit status with the first failing reason."""
     t = Tables(spark, root)
