@@ -226,6 +226,28 @@ def weighted_resample(spark: SparkSession, root: str, draws: int | None = None,
     return dataset.weighted_resample(per_image, t.image_catalog, draws, seed)
 
 
+# Reference SQL (DuckDB) stating what aspect_batches returns with its defaults, over the tables as views.
+ASPECT_BATCHES_SQL = """
+WITH i AS (
+  SELECT image_id, client, usecase, CAST(height AS DOUBLE) / CAST(width AS DOUBLE) AS ar
+  FROM image_catalog WHERE split = 'train' AND width > 0 AND height > 0
+), p AS (
+  SELECT *, CAST(floor((row_number() OVER (PARTITION BY client, usecase ORDER BY ar, image_id) - 1) / 16) AS INTEGER) AS batch
+  FROM i
+), b AS (
+  SELECT client, usecase, batch, min(ar) AS lo, max(ar) AS hi FROM p GROUP BY ALL
+), s AS (
+  SELECT *, CASE WHEN hi < 1 THEN hi ELSE 1.0 END AS sh,
+            CASE WHEN hi < 1 THEN 1.0 WHEN lo > 1 THEN 1 / lo ELSE 1.0 END AS sw
+  FROM b
+)
+SELECT p.image_id, p.client, p.usecase, p.batch,
+       CAST(ceil(s.sh * 640 / 32 + 0.0) * 32 AS INTEGER) AS height_px,
+       CAST(ceil(s.sw * 640 / 32 + 0.0) * 32 AS INTEGER) AS width_px
+FROM p JOIN s ON p.client = s.client AND p.usecase = s.usecase AND p.batch = s.batch
+"""
+
+
 def aspect_batches(spark: SparkSession, root: str) -> DataFrame:
     """Aspect-ratio batches of training images with padded input shapes."""
     return dataset.aspect_batches(Tables(spark, root).image_catalog)
