@@ -75,10 +75,11 @@ def class_dictionary(spark: SparkSession, root: str) -> DataFrame:
     return cat.class_dictionary(Tables(spark, root).usecase_classes)
 
 
-# Reference SQL (DuckDB) stating what remap_label_files returns, over the tables as views.
-REMAP_LABEL_FILES_SQL = """
+# Kept lines of each uploaded label file with their tokens and a code: 0 registered id,
+# 1 id below 10, 2 not an integer or not registered (DuckDB subquery used by the statements below).
+LABEL_LINE_CODES_SQL = """
 WITH f AS (
-  SELECT path, client, usecase, body,
+  SELECT path, client, usecase,
          list_filter(list_transform(string_split(body, chr(10)), lambda l: regexp_replace(l, chr(13) || '$', '')),
                      lambda l: regexp_matches(l, '\\S')) AS lines
   FROM label_files
@@ -88,17 +89,21 @@ WITH f AS (
   SELECT x.*, regexp_split_to_array(regexp_replace(lines[i], '^\\s+|\\s+$', '', 'g'), '\\s+') AS toks FROM x
 ), z AS (
   SELECT y.*, toks[1] AS tok, TRY_CAST(toks[1] AS BIGINT) AS num FROM y
-), c AS (
-  SELECT z.*, k.order_class,
-         CASE WHEN NOT regexp_full_match(tok, '[+-]?[0-9]+') OR num IS NULL THEN 2
-              WHEN num < 10 THEN 1
-              WHEN k.order_class IS NULL THEN 2 ELSE 0 END AS code
-  FROM z LEFT JOIN usecase_classes k ON k.client = z.client AND k.usecase = z.usecase AND k.id_class = z.num
-), per AS (
+)
+SELECT z.path, z.i, z.toks, k.order_class,
+       CASE WHEN NOT regexp_full_match(tok, '[+-]?[0-9]+') OR num IS NULL THEN 2
+            WHEN num < 10 THEN 1
+            WHEN k.order_class IS NULL THEN 2 ELSE 0 END AS code
+FROM z LEFT JOIN usecase_classes k ON k.client = z.client AND k.usecase = z.usecase AND k.id_class = z.num
+"""
+
+# Reference SQL (DuckDB) stating what remap_label_files returns, over the tables as views.
+REMAP_LABEL_FILES_SQL = f"""
+WITH per AS (
   SELECT path, arg_min(code, i) FILTER (WHERE code > 0) AS kind,
          string_agg(CAST(order_class AS VARCHAR) || CASE WHEN len(toks) > 1 THEN ' ' || array_to_string(toks[2:], ' ') ELSE '' END,
                     chr(10) ORDER BY i) AS remapped
-  FROM c GROUP BY path
+  FROM ({LABEL_LINE_CODES_SQL}) GROUP BY path
 )
 SELECT f.path,
        CASE WHEN p.kind = 1 THEN 'unchanged' WHEN p.kind = 2 THEN 'rejected' ELSE 'remapped' END AS status,
@@ -106,6 +111,15 @@ SELECT f.path,
 FROM label_files f LEFT JOIN per p ON f.path = p.path
 """
 
+# Reference SQL (DuckDB) stating what rejected_label_files returns, over the tables as views.
+REJECTED_LABEL_FILES_SQL = f"""
+SELECT path, CAST(min(i) - 1 AS INTEGER) AS offending_line
+FROM ({LABEL_LINE_CODES_SQL}) c
+WHERE code > 0
+GROUP BY path
+HAVING arg_min(code, i) = 2
+"""
+
 
 def remap_label_files(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded label files rewritten to model indices, with a per-file status."""
