@@ -70,6 +70,15 @@ def feedback_file_routes(spark: SparkSession, root: str) -> DataFrame:
     return cat.feedback_file_routes(cat.accepted_feedback(Tables(spark, root).feedback_events))
 
 
+# Reference SQL (DuckDB) stating what class_dictionary returns, over the tables as views.
+CLASS_DICTIONARY_SQL = """
+SELECT client, usecase, CAST(count(*) AS INTEGER) AS nc,
+       map_from_entries(list({'k': id_class, 'v': order_class})) AS id_to_index,
+       list(class_name ORDER BY order_class, id_class, class_name) AS names
+FROM usecase_classes GROUP BY client, usecase
+"""
+
+
 def class_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Per tenant: global id to model index and names in model-index order."""
     return cat.class_dictionary(Tables(spark, root).usecase_classes)

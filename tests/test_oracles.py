@@ -62,6 +62,7 @@ CASES = {
     "aspect_batches": (datasets.aspect_batches, datasets.ASPECT_BATCHES_SQL),
     "remap_label_files": (catalog.remap_label_files, catalog.REMAP_LABEL_FILES_SQL),
     "rejected_label_files": (catalog.rejected_label_files, catalog.REJECTED_LABEL_FILES_SQL),
+    "class_dictionary": (catalog.class_dictionary, catalog.CLASS_DICTIONARY_SQL),
     "feedback_ingest_stream": (feedback.feedback_ingest_stream, feedback.FEEDBACK_INGEST_STREAM_SQL),
     "latest_feedback_per_image": (feedback.latest_feedback_per_image, feedback.LATEST_FEEDBACK_PER_IMAGE_SQL),
     "feedback_backlog_stream": (feedback.feedback_backlog_stream, feedback.FEEDBACK_BACKLOG_STREAM_SQL),
