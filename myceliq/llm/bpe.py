@@ -30,7 +30,7 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: A text can first be cut at its spaces, and each distinct part split once, unless a space stands between other white space.
 PARTS = re.compile(" [^ ]*|[^ ]+")
 ENCLOSED_SPACE = re.compile(r"\s (?:\s|\Z)")
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 10 << 20
 _ADDED = "\0"  # marks a part that is an added token
 _NONE = np.iinfo(np.int64).max
 
