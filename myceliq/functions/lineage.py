@@ -10,19 +10,18 @@ recovery when an executor is lost.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a scratch folder is set only when none is configured."""
+    """The session's checkpoint folder; if none is configured, one in the warehouse, which all executors share."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="myceliq-checkpoint-")
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir() or folder
 

@@ -14,15 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from myceliq.functions.lineage import materialize
+
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Add ``name`` = 1-based position of each row in ``order`` (which must be total)."""
     part = "_rn_part"
     local = "_rn_local"
     sorted_df = df.repartitionByRange(*order).withColumn(part, F.spark_partition_id())
-    numbered = sorted_df.withColumn(
-        local, F.row_number().over(Window.partitionBy(part).orderBy(*order))
-    )
+    # Written once: computed anew in each branch, the ranges and so the partition ids could differ.
+    numbered = materialize(sorted_df.withColumn(local, F.row_number().over(Window.partitionBy(part).orderBy(*order))))
     sizes = numbered.groupBy(part).agg(F.count(F.lit(1)).alias("_rn_size"))
     offsets = sizes.withColumn(
         "_rn_offset",
@@ -37,11 +38,3 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
         .drop(part, local, "_rn_offset")
     )
 
-
-def exact(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition comparing string keys exactly (null never matches)."""
-    cond = None
-    for c in cols:
-        term = left[c] == right[c]
-        cond = term if cond is None else cond & term
-    return cond

@@ -137,7 +137,8 @@ def remap_label_files(label_files: DataFrame, usecase_classes: DataFrame) -> Dat
         return (
             F.when(~tok.rlike(_INT_TOKEN) | num.isNull(), F.lit(2))
             .when(num < 10, F.lit(1))
-            .when(~F.map_contains_key(F.col("_m"), num.cast("int")), F.lit(2))
+            .when(num.try_cast("int").isNull(), F.lit(2))
+            .when(~F.map_contains_key(F.col("_m"), num.try_cast("int")), F.lit(2))
             .otherwise(F.lit(0))
         )
 

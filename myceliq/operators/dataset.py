@@ -346,7 +346,7 @@ def parse_label_text(files: DataFrame, body: str = "body") -> DataFrame:
     def val(i):
         return F.try_element_at(v, F.lit(i))
 
-    cls = F.when(val(1).isNotNull() & ~F.isnan(val(1)), val(1).cast("long").cast("int"))
+    cls = F.when(val(1).isNotNull() & ~F.isnan(val(1)), val(1).try_cast("int"))
     return df.select(
         *[c for c in files.columns if c != body],
         F.col("line_no").cast("int"),
