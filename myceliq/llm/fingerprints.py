@@ -76,16 +76,8 @@ def half_ball_keys(radius: int) -> Callable[[np.ndarray], np.ndarray]:
     return keys
 
 
-def near_links(prints: DataFrame, radius: int, keys: Callable[[np.ndarray], np.ndarray], crowd: int = CROWD, compared_bits: int | None = None) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints of ``prints`` within ``radius`` bits of each other.
-
-    ``keys`` gives a row of 64-bit keys per fingerprint, of which two near fingerprints share at
-    least one. Up to ``crowd`` fingerprints of a key are compared with each other and every pair with at
-    most ``compared_bits`` differing bits (by default ``radius``) is returned. The members of fuller keys are linked through their full balls: connected, but
-    not by every pair.
-    """
-
-    most = radius if compared_bits is None else compared_bits
+def keyed_prints(prints: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(key, fingerprint) for every key that ``keys`` gives the distinct fingerprints of ``prints``; rows of one key follow each other in order."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,9 +87,22 @@ def near_links(prints: DataFrame, radius: int, keys: Callable[[np.ndarray], np.n
                 columns = (found.ravel(), np.repeat(own, found.shape[1]))
                 yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["key", "fingerprint"])
 
+    distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
+    return distinct.mapInArrow(keyed, "key long, fingerprint long").repartition("key").sortWithinPartitions("key", "fingerprint")
+
+
+def near_links(prints: DataFrame, radius: int, keys: Callable[[np.ndarray], np.ndarray], crowd: int = CROWD) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints of ``prints`` within ``radius`` bits of each other.
+
+    ``keys`` gives a row of 64-bit keys per fingerprint, of which two near fingerprints share at
+    least one. Up to ``crowd`` fingerprints of a key are compared with each other and every near pair
+    is returned. The members of fuller keys are linked through their full balls: connected, but
+    not by every pair.
+    """
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = own = np.zeros(0, np.int64)
-        for batch in _with_end(batches):
+        for batch in with_end(batches):
             if batch is not None:
                 key = np.concatenate([key, batch.column("key").to_numpy()])
                 own = np.concatenate([own, batch.column("fingerprint").to_numpy()])
@@ -115,7 +120,7 @@ def near_links(prints: DataFrame, radius: int, keys: Callable[[np.ndarray], np.n
             step = 1
             while len(rows):
                 one, other = own[rows], own[rows + step]
-                near = np.bitwise_count((one ^ other).view(np.uint64)) <= most
+                near = np.bitwise_count((one ^ other).view(np.uint64)) <= radius
                 a.append(one[near])
                 b.append(other[near])
                 crowds.append(np.zeros(int(near.sum()), bool))
@@ -131,14 +136,13 @@ def near_links(prints: DataFrame, radius: int, keys: Callable[[np.ndarray], np.n
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (flagged, np.full(len(flagged), -1), np.ones(len(flagged), bool))], ["a", "b", "crowded"])
                 key, own = key[-crowd - 1 :], own[-crowd - 1 :]
 
-    distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
-    met = distinct.mapInArrow(keyed, "key long, fingerprint long").repartition("key").sortWithinPartitions("key")
-    found = materialize(met.mapInArrow(compared, "a long, b long, crowded boolean").distinct())
+    found = materialize(keyed_prints(prints, keys).mapInArrow(compared, "a long, b long, crowded boolean").distinct())
     crowded = found.where("crowded").select(F.col("a").alias("fingerprint")).distinct()
     return found.where("not crowded").select("a", "b").unionAll(ball_links(crowded, radius))
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+def with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    """The batches, then None."""
     yield from batches
     yield None
 
