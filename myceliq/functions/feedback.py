@@ -17,15 +17,26 @@ REQUIRED_FIELDS = ["image_name", "path", "version", "labelfile", "client", "usec
 OPTIONAL_FIELDS = ["date_time", "to_copy", "app_batch_id"]
 
 
+JSON_SPACE = " \t\r\n"
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value and nothing else.
+
+    The parser ignores what follows a value, so the text is read as the first of two array elements.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(F.size(pair.cast("array<variant>")) == 2, F.lit(False))
+
+
 def unwrap(raw: Column) -> Column:
     """The JSON object text of a request: decode once, and once more if that gave a string."""
-    first = F.substring(F.ltrim(raw), 1, 1)
-    return F.when(first == F.lit('"'), F.get_json_object(raw, "$")).otherwise(raw)
+    return F.when(is_json(raw) & F.btrim(raw, F.lit(JSON_SPACE)).startswith('"'), F.get_json_object(raw, "$")).otherwise(raw)
 
 
 def is_object(text: Column) -> Column:
     """True when ``text`` is a valid JSON object."""
-    return F.json_object_keys(text).isNotNull() & (F.substring(F.ltrim(text), 1, 1) == F.lit("{"))
+    return is_json(text) & F.btrim(text, F.lit(JSON_SPACE)).startswith("{")
 
 
 def field(text: Column, name: str) -> Column:

@@ -7,7 +7,7 @@ the single shuffle by image_id that suppression needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,10 +72,10 @@ def rejected_tenants(candidates: DataFrame, usecases: DataFrame) -> DataFrame:
     return candidates.join(served, TENANT, "left_anti").groupBy(*TENANT).agg(F.count(F.lit(1)).alias("candidates"))
 
 
-def detections(candidates: DataFrame, preset: Preset) -> DataFrame:
-    """Candidates selected and suppressed with ``preset``; one row per kept detection."""
+def detections(candidates: DataFrame, preset: Preset, carried: Sequence[str] = ()) -> DataFrame:
+    """Candidates selected and suppressed with ``preset``; one row per kept detection, with its ``carried`` columns."""
     selected = select_candidates(candidates, preset.conf, preset.multi_label)
-    return suppress(selected, preset)
+    return suppress(selected, preset, carried=carried)
 
 
 def class_names(usecase_classes: DataFrame) -> DataFrame:
@@ -83,20 +83,11 @@ def class_names(usecase_classes: DataFrame) -> DataFrame:
     return usecase_classes.groupBy(*TENANT, F.col("order_class").alias("cls")).agg(F.min("class_name").alias("name"))
 
 
-def image_tenants(candidates: DataFrame) -> DataFrame:
-    """The tenant each scored image was routed to."""
-    return candidates.groupBy("image_id").agg(F.min("client").alias("client"), F.min_by("usecase", "client").alias("usecase"))
-
-
 def serving_detections(candidates: DataFrame, usecases: DataFrame, usecase_classes: DataFrame) -> DataFrame:
-    """Named detections of routed requests with the serving preset (class-agnostic)."""
-    routed = routable(candidates, usecases)
-    dets = detections(routed, SERVING)
-    tenants = image_tenants(routed.select("image_id", *TENANT))
-    return (
-        dets.join(tenants, "image_id", "left")
-        .join(class_names(usecase_classes), TENANT + ["cls"], "left")
-        .select("image_id", "det_idx", "x1", "y1", "x2", "y2", "conf", "cls", "name", *TENANT)
+    """Detections of routed requests with the serving preset (class-agnostic), named by the tenant whose model found them."""
+    dets = detections(routable(candidates, usecases), SERVING, carried=TENANT)
+    return dets.join(class_names(usecase_classes), TENANT + ["cls"], "left").select(
+        "image_id", "det_idx", "x1", "y1", "x2", "y2", "conf", "cls", "name", *TENANT
     )
 
 
@@ -105,9 +96,10 @@ def suppress_boxes(candidates: DataFrame, preset: Preset = COMMAND_LINE) -> Data
     return detections(candidates, preset).select("image_id", "cand_idx", "cls", "conf", "x1", "y1", "x2", "y2")
 
 
-def eval_detections(candidates: DataFrame) -> DataFrame:
+def eval_detections(candidates: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Multi-label, per-class suppression with the validation preset."""
-    return detections(candidates, VALIDATION).select("image_id", "det_idx", "cand_idx", "cls", "conf", "x1", "y1", "x2", "y2")
+    dets = detections(candidates, VALIDATION, carried)
+    return dets.select("image_id", "det_idx", "cand_idx", "cls", "conf", "x1", "y1", "x2", "y2", *carried)
 
 
 def merge_boxes(candidates: DataFrame, preset: Preset = COMMAND_LINE) -> DataFrame:
@@ -122,12 +114,12 @@ def autolabel(candidates: DataFrame, label_boxes: DataFrame, preset: Preset = CO
     """Suppression with known labels added as candidates of confidence 1.
 
     ``label_boxes`` carries image_id, label_idx, cls and pixel corners; each label becomes a
-    candidate with cand_idx = -1 - label_idx. Only images that have candidates take part.
+    candidate with cand_idx = -1 - label_idx. Images without candidates keep their labels.
     """
     selected = select_candidates(candidates, preset.conf, preset.multi_label).select(
         "image_id", "cand_idx", "cls", "conf", "x1", "y1", "x2", "y2"
     )
-    labels = label_boxes.join(selected.select("image_id").distinct(), "image_id", "left_semi").select(
+    labels = label_boxes.select(
         "image_id",
         (F.lit(-1) - F.col("label_idx")).cast("int").alias("cand_idx"),
         "cls",
@@ -181,8 +173,10 @@ def count_objects(dets: DataFrame) -> DataFrame:
 
 
 def prediction_records(routes: DataFrame, images: DataFrame, dets: DataFrame) -> DataFrame:
-    """One response record per routed image: size, counts per class name and named boxes."""
-    counts = count_objects(dets).select("image_id", "counts")
+    """One response record per routed image: size, counts per class name and named boxes.
+
+    An image that several tenants sent has one record, under the first of them by name.
+    """
     boxes = dets.groupBy("image_id").agg(
         F.transform(
             F.sort_array(F.collect_list(F.struct("det_idx", "x1", "y1", "x2", "y2", "conf", "cls", "name"))),
@@ -192,29 +186,25 @@ def prediction_records(routes: DataFrame, images: DataFrame, dets: DataFrame) ->
             ),
         ).alias("result")
     )
-    sizes = images.select("image_id", "width", "height")
     empty_result = F.array().cast(
         "array<struct<xmin:double,ymin:double,xmax:double,ymax:double,confidence:double,class:int,name:string>>"
     )
+    found = F.transform("result", lambda box: F.coalesce(box["name"], box["class"].cast("string")))
+    counts = F.map_from_entries(
+        F.transform(F.array_distinct(found), lambda name: F.struct(name, F.size(F.filter(found, lambda other: other == name))))
+    )
+    tenants = routes.filter(F.col("status") == "routed").groupBy("image_id").agg(F.min(F.struct(*TENANT)).alias("tenant"))
     return (
-        routes.filter(F.col("status") == "routed")
-        .select("image_id", *TENANT)
-        .dropDuplicates(["image_id"])
-        .join(sizes, "image_id", "left")
-        .join(counts, "image_id", "left")
+        tenants.join(images.select("image_id", "width", "height"), "image_id", "left")
         .join(boxes, "image_id", "left")
-        .select(
-            "image_id", "width", "height",
-            F.coalesce(F.col("counts"), F.create_map().cast("map<string,int>")).alias("count_detection"),
-            F.coalesce(F.col("result"), empty_result).alias("result"),
-            *TENANT,
-        )
+        .withColumn("result", F.coalesce("result", empty_result))
+        .select("image_id", "width", "height", counts.alias("count_detection"), "result", "tenant.*")
     )
 
 
 def top_classes(candidates: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` classes of each distinct candidate by softmax of its scores."""
-    df = candidates.select("image_id", "cand_idx", "scores").dropDuplicates(["image_id", "cand_idx", "scores"])
+    df = candidates.dropDuplicates(RAW_COLUMNS)
     total = F.aggregate(F.col("scores"), F.lit(0.0), lambda acc, s: acc + F.exp(s.cast("double")))
     probs = F.transform(F.col("scores"), lambda s, i: F.struct((-F.exp(s.cast("double"))).alias("neg"), i.alias("cls")))
     ranked = F.slice(F.array_sort(probs), 1, k)
@@ -266,10 +256,10 @@ def label_lines(dets: DataFrame, images: DataFrame, with_conf: bool = True) -> D
     )
 
 
-def coco_results(dets: DataFrame, tenants: DataFrame, usecase_classes: DataFrame) -> DataFrame:
-    """COCO result records: global category id, top-left box to 3 decimals, score to 5."""
+def coco_results(dets: DataFrame, usecase_classes: DataFrame) -> DataFrame:
+    """COCO result records of ``dets``, which carry their tenant: global category id, top-left box to 3 decimals, score to 5."""
     ids = usecase_classes.groupBy(*TENANT, F.col("order_class").alias("cls")).agg(F.min("id_class").alias("_id"))
-    df = dets.join(tenants, "image_id", "left").join(ids, TENANT + ["cls"], "left")
+    df = dets.join(ids, TENANT + ["cls"], "left")
     bbox = F.array(
         F.bround(F.col("x1"), 3), F.bround(F.col("y1"), 3),
         F.bround(F.col("x2") - F.col("x1"), 3), F.bround(F.col("y2") - F.col("y1"), 3),

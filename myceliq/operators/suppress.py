@@ -10,6 +10,7 @@ table, and candidates are shuffled once, by image_id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,12 +91,12 @@ def greedy_keep(boxes: np.ndarray, groups: np.ndarray, iou: float, max_det: int)
 ORDER_COLS = ["image_id", "conf", "cand_idx", "cls", *BOX_COLS]
 
 
-def _image_result(cols: dict, lo: int, hi: int, preset: Preset, merge: bool) -> dict | None:
+def _image_result(cols: dict, lo: int, hi: int, preset: Preset, merge: bool, carried: Sequence[str]) -> dict:
     """Suppress one image's rows ``lo:hi`` (already sorted by priority; repeats adjacent)."""
     idx = np.arange(lo, hi)
     if hi - lo > 1:
         same_as_prev = np.ones(hi - lo - 1, dtype=bool)
-        for c in ORDER_COLS[1:]:
+        for c in [*ORDER_COLS[1:], *carried]:
             v = cols[c][lo:hi]
             same_as_prev &= v[1:] == v[:-1]
         idx = idx[np.concatenate(([True], ~same_as_prev))]
@@ -111,6 +112,7 @@ def _image_result(cols: dict, lo: int, hi: int, preset: Preset, merge: bool) ->
         "cand_idx": cols["cand_idx"][idx][keep],
         "cls": cls[keep],
         "conf": cols["conf"][idx][keep],
+        **{c: cols[c][idx][keep] for c in carried},
     }
     kept_boxes = boxes[keep].copy()
     if merge:
@@ -132,7 +134,7 @@ def _image_result(cols: dict, lo: int, hi: int, preset: Preset, merge: bool) ->
     return out
 
 
-def _suppress_partitions(preset: Preset, merge: bool, names: list[str]):
+def _suppress_partitions(preset: Preset, merge: bool, names: list[str], carried: Sequence[str]):
     """mapInPandas kernel over a partition sorted by image then priority.
 
     An image's rows may span two Arrow batches, so the last image of each batch is carried
@@ -141,13 +143,14 @@ def _suppress_partitions(preset: Preset, merge: bool, names: list[str]):
 
     def flush(frame: pd.DataFrame, upto: int | None):
         cols = {c: frame[c].to_numpy() for c in ORDER_COLS}
+        cols |= {c: frame[c].to_numpy(dtype=object, na_value=None) for c in carried}
         ids = cols["image_id"]
         n = len(ids) if upto is None else upto
         if n == 0:
             return None
         starts = np.concatenate(([0], np.flatnonzero(ids[1:n] != ids[: n - 1]) + 1))
         ends = np.concatenate((starts[1:], [n]))
-        parts = [_image_result(cols, lo, hi, preset, merge) for lo, hi in zip(starts, ends)]
+        parts = [_image_result(cols, lo, hi, preset, merge, carried) for lo, hi in zip(starts, ends)]
         if not parts:
             return None
         return pd.DataFrame({c: np.concatenate([p[c] for p in parts]) for c in names})
@@ -172,27 +175,28 @@ def _suppress_partitions(preset: Preset, merge: bool, names: list[str]):
     return run
 
 
-def suppress(candidates: DataFrame, preset: Preset, merge: bool = False) -> DataFrame:
+def suppress(candidates: DataFrame, preset: Preset, merge: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """Greedy suppression per image over selected candidates.
 
     ``candidates`` carries image_id, cand_idx, cls, conf and corners x1..y2 (one row per
     candidate and class). Exact repeats are removed first. Rows are visited by conf
     descending, then cand_idx, then cls; det_idx numbers kept rows per image in that order.
     With ``merge`` each kept box becomes the confidence-weighted mean of the candidates of its
-    group with IoU > the threshold (itself included), and boxes with a single voter are dropped.
+    group with IoU > the threshold (itself included), and boxes with a single voter are dropped. ``carried`` names text columns that kept rows bring along.
 
     The rows are shuffled once by image_id and sorted within partitions, so one Python call
     handles many images and no image is split across tasks.
     """
-    schema = MERGED_OUT if merge else KERNEL_OUT
+    schema = T.StructType((MERGED_OUT if merge else KERNEL_OUT).fields + [T.StructField(c, T.StringType()) for c in carried])
     slim = candidates.select(
         F.col("image_id").cast("long"),
         F.col("cand_idx").cast("int"),
         F.col("cls").cast("int"),
         F.col("conf").cast("double"),
         *[F.col(c).cast("double") for c in BOX_COLS],
+        *carried,
     )
     ordered = slim.repartition("image_id").sortWithinPartitions(
-        "image_id", F.col("conf").desc(), "cand_idx", "cls", *BOX_COLS
+        "image_id", F.col("conf").desc(), "cand_idx", "cls", *BOX_COLS, *carried
     )
-    return ordered.mapInPandas(_suppress_partitions(preset, merge, schema.fieldNames()), schema)
+    return ordered.mapInPandas(_suppress_partitions(preset, merge, schema.fieldNames(), carried), schema)

@@ -520,49 +520,61 @@ def box_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return anchors.box_size_quantiles(labels, t.image_catalog)
 
 
-def feedback_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Objects of accepted feedback label files, remapped to model indices, per catalog image."""
-    t = Tables(spark, root)
-    remapped = cat.remap_label_files(t.label_files, t.usecase_classes).filter(F.col("status") == "remapped")
-    rows = dataset.parse_label_text(remapped.select("path", F.col("new_body").alias("body")))
-    images = t.image_catalog.select("image_id", F.translate("labelfile", "\\", "/").alias("path"))
-    return rows.join(images, "path").select(
-        "image_id", F.col("line_no").alias("label_idx"), "cls", "xc", "yc", "w", "h"
+def corrected_label_files(label_files: DataFrame, usecase_classes: DataFrame, images: DataFrame) -> DataFrame:
+    """(image_id, body) of the uploaded label files of catalogued images, with model indices as classes.
+
+    Files that already use model indices count as they are. An empty file says that its image shows nothing.
+    """
+    files = cat.remap_label_files(label_files, usecase_classes).filter(F.col("status") != "rejected")
+    paths = images.select("image_id", F.translate("labelfile", "\\", "/").alias("path"))
+    return files.join(paths, "path").select("image_id", F.col("new_body").alias("body")).distinct()
+
+
+def merged_labels(images: DataFrame, labels: DataFrame, corrections: DataFrame, seed: int = 0) -> DataFrame:
+    """Labels of the next training set; images that show nothing have one row without a label.
+
+    ``corrections`` (image_id, body) replace the ``labels`` of their image and bring new images into the set.
+    """
+    columns = ["label_idx", "cls", "xc", "yc", "w", "h"]
+    corrected = corrections.select("image_id", F.lit("feedback").alias("source")).distinct()
+    assigned = dataset.split_dataset(images.filter(F.col("split").isNull()), labels, seed=seed).withColumnRenamed("split", "_new")
+    members = (
+        images.join(corrected, "image_id", "left")
+        .filter(F.col("split").isNotNull() | F.col("source").isNotNull())
+        .join(assigned, "image_id", "left")
+        .select("image_id", *TENANT, F.coalesce("split", "_new").alias("split"), F.coalesce("source", F.lit("base")).alias("source"))
     )
+    new = dataset.parse_label_text(corrections).withColumnRenamed("line_no", "label_idx").select("image_id", *columns)
+    old = labels.join(corrected, "image_id", "left_anti").select("image_id", *columns)
+    merged = members.join(old.unionByName(new), "image_id", "left")
+    return merged.select("image_id", *TENANT, "split", *columns, "source")
 
 
 def merge_feedback(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     """Next training set: feedback labels replace an image's base labels; new images are split."""
     t = Tables(spark, root)
-    images = t.image_catalog
-    # Feedback labels feed both the anti-join and the union; parse and remap them once.
-    fb = materialize(feedback_labels(spark, root))
-    fb_images = fb.select("image_id").distinct()
-    base = t.gt_boxes.join(images.filter(F.col("split").isNotNull()).select("image_id"), "image_id", "left_semi").join(
-        fb_images, "image_id", "left_anti"
-    ).select("image_id", "label_idx", "cls", "xc", "yc", "w", "h", F.lit("base").alias("source"))
-    merged = base.unionByName(fb.withColumn("source", F.lit("feedback")))
-    assigned = dataset.split_dataset(images.filter(F.col("split").isNull()), t.gt_boxes, seed=seed).withColumnRenamed("split", "_new")
-    splits = images.select("image_id", *TENANT, "split").join(assigned, "image_id", "left").select(
-        "image_id", *TENANT, F.coalesce("split", "_new").alias("split")
-    )
-    return merged.join(splits, "image_id").select("image_id", *TENANT, "split", "label_idx", "cls", "xc", "yc", "w", "h", "source")
+    # Corrections are read by three branches; remap their files once.
+    corrections = materialize(corrected_label_files(t.label_files, t.usecase_classes, t.image_catalog))
+    return merged_labels(t.image_catalog, t.gt_boxes, corrections, seed)
 
 
-def training_set_build(spark: SparkSession, root: str, shards: int = 8, seed: int = 0) -> DataFrame:
-    """Merged, filtered (valid classes, deduplicated) and sharded training rows per tenant."""
-    t = Tables(spark, root)
-    merged = merge_feedback(spark, root, seed)
-    nc = dataset.registered_counts(t.usecase_classes)
+def training_rows(merged: DataFrame, usecase_classes: DataFrame, shards: int = 8, seed: int = 0) -> DataFrame:
+    """Valid labels, each once under its lowest label_idx, and images without labels, in ``shards`` parts."""
+    nc = dataset.registered_counts(usecase_classes)
     valid = merged.join(nc, TENANT, "left").filter(
-        (F.col("cls") >= 0) & (F.col("cls") < F.greatest(F.coalesce("nc", F.lit(0)), F.lit(1)))
+        F.col("label_idx").isNull()
+        | (F.col("cls") >= 0) & (F.col("cls") < F.greatest(F.coalesce("nc", F.lit(0)), F.lit(1)))
         & F.col("xc").between(0, 1) & F.col("yc").between(0, 1) & F.col("w").between(0, 1) & F.col("h").between(0, 1)
     )
-    deduped = valid.dropDuplicates(["image_id", "cls", "xc", "yc", "w", "h"])
-    u = dataset.uniform(seed, F.col("image_id"), "shard")
-    return deduped.select(
-        *TENANT, "split", F.floor(u * shards).cast("int").alias("shard"), "image_id", "label_idx", "cls", "xc", "yc", "w", "h", "source"
-    )
+    label = ["image_id", "cls", "xc", "yc", "w", "h"]
+    rows = valid.groupBy(*TENANT, "split", *label, "source").agg(F.min("label_idx").alias("label_idx"))
+    shard = F.floor(dataset.uniform(seed, F.col("image_id"), "shard") * shards).cast("int")
+    return rows.select(*TENANT, "split", shard.alias("shard"), "image_id", "label_idx", *label[1:], "source")
+
+
+def training_set_build(spark: SparkSession, root: str, shards: int = 8, seed: int = 0) -> DataFrame:
+    """Merged, filtered (valid classes, deduplicated) and sharded training rows per tenant."""
+    return training_rows(merge_feedback(spark, root, seed), Tables(spark, root).usecase_classes, shards, seed)
 
 
 def dataset_snapshot(spark: SparkSession, root: str) -> DataFrame:

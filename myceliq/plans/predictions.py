@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myceliq.operators import crops, geometry, overlays, predict
+from myceliq.operators.catalog import TENANT
 from myceliq.sources.tables import Tables
 
 
@@ -98,7 +99,7 @@ def prediction_records(spark: SparkSession, root: str) -> DataFrame:
 TOP_CLASSES_SQL = """
 WITH d AS (
   SELECT image_id, cand_idx, scores, row_number() OVER () AS row_id
-  FROM (SELECT DISTINCT image_id, cand_idx, scores FROM candidates)
+  FROM (SELECT DISTINCT * FROM candidates)
 ), e AS (
   SELECT image_id, cand_idx, row_id, scores,
          list_sum(list_transform(scores, lambda s: exp(CAST(s AS DOUBLE)))) AS total,
@@ -160,9 +161,8 @@ def write_labels(spark: SparkSession, root: str, with_conf: bool = True) -> Data
 def export_coco(spark: SparkSession, root: str) -> DataFrame:
     """Evaluation detections as COCO result records."""
     t = Tables(spark, root)
-    dets = predict.eval_detections(t.candidates)
-    tenants = predict.image_tenants(t.candidates.select("image_id", "client", "usecase"))
-    return predict.coco_results(dets, tenants, t.usecase_classes).select("image_id", "det_idx", "category_id", "bbox", "score")
+    dets = predict.eval_detections(t.candidates, carried=TENANT)
+    return predict.coco_results(dets, t.usecase_classes).select("image_id", "det_idx", "category_id", "bbox", "score")
 
 
 def restore_coordinates(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,9 @@ RAWS = [
     json.dumps("hello"),  # a string that is not JSON
     json.dumps(payload()),  # replay of the first event
     json.dumps(payload(client=" c1", image_name="a.jpg")),  # client with a leading space: another tenant
+    "\n\t" + json.dumps(payload()) + "\r\n",  # white space around the object
+    json.dumps(payload()) + " and more",  # text after the object
+    json.dumps(payload()).replace('"', "'"),  # single quotes
     json.dumps(payload(image_name="a.jpg", version="4", class_count=[])),  # second update of the duplicated key
 ]
 
