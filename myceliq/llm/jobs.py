@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from myceliq.llm import bpe, decontaminate, fingerprints, importance, language_id, line_dedup, pii, quality_rules, token_counts, warc
+from myceliq.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    fingerprints,
+    importance,
+    language_id,
+    line_dedup,
+    merkle,
+    pii,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    warc,
+)
 
 #: At most about so many labelled documents are read to describe target text.
 LABELLED_DOCUMENTS = 20_000
@@ -112,3 +126,26 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """The benchmark items that documents hold, with the place and similarity of the best match."""
     return decontaminate.contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many lie in passages of an earlier document, and a digest of the text without these."""
+    cut = substring_dedup.remove_repeats(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "repeats")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the Merkle tree of the table, checked by a trial: each seventh gets a wrong length and must not verify."""
+    docs = _table(spark, root, "documents")
+    tried = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaf, changed = (merkle.row_digest([F.col(c) for c in ("doc_id", "source", "lang")] + [n, F.col("text")]) for n in (F.col("n_chars"), F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tried, changed).alias("changed"))
+    proven = merkle.manifest(leaves, "lang", ["doc_id"])
+    proof = F.sha2(merkle.siblings(F.col("witness")), 256).alias("proof_sha256")
+    result = proven.select("doc_id", "leaf", "subroot", "root", proof, merkle.folded(F.coalesce("changed", "leaf"), F.col("witness")).alias("folded_root"))
+    return result.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))

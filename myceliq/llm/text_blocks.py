@@ -58,18 +58,36 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], (offsets - offsets[0]).astype(np.int64)
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every run of bytes other than ASCII white space; runs end with their row."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes other than those ``between`` words, ASCII white space by default; runs end with their row."""
     space = np.ones(len(data) + 2, bool)
-    space[1:-1] = SPACE[data]
+    space[1:-1] = between[data]
     starts = ~space[1:-1] & space[:-2]
     ends = ~space[1:-1] & space[2:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
-    starts[inner] |= ~SPACE[data[inner]]
-    ends[inner - 1] |= ~SPACE[data[inner - 1]]
+    starts[inner] |= ~between[data[inner]]
+    ends[inner - 1] |= ~between[data[inner - 1]]
     return np.flatnonzero(starts), np.flatnonzero(ends) + 1
 
 
+def spaced_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words one after another with a space behind each, and where each starts, with the end of all."""
+    sizes = ends - starts
+    places = np.r_[0, np.cumsum(sizes + 1)]
+    spaced = np.full(places[-1], 32, np.uint8)
+    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    spaced[within + np.repeat(places[:-1], sizes)] = data[within + np.repeat(starts, sizes)]
+    return spaced, places
+
+
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A string column of data[start:end] for each span."""
+    sizes = ends - starts
+    offsets = np.r_[0, np.cumsum(sizes)]
+    taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    return pa.Array.from_buffers(pa.large_string(), len(sizes), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)]).cast(pa.string())
+
+
 @lru_cache(maxsize=4)
 def _powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     random = np.random.default_rng(seed)
