@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from myceliq.functions.lineage import materialize
 from myceliq.llm.text_blocks import joined_blocks, mixed, row_blocks, slices, spaced_words, span_hashes, text_bytes, word_spans
 
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 2 << 20
 ANCHOR_WORDS = 5
 #: An anchor with more than about this share of all surroundings is split, so few more than 1 / HOT_SHARE of them are.
 HOT_SHARE = 1 / 2000
