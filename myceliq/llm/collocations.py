@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from myceliq.functions.lineage import materialize
 from myceliq.llm.text_blocks import joined_blocks, mixed, slices, spaced_words, span_hashes, text_bytes, word_spans
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 LONGEST = 5
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(10, 14)]] = True
@@ -60,7 +60,6 @@ def stripes(docs: DataFrame, lengths: range, shorter: np.ndarray | None = None,
             names, name_offsets = text_bytes(langs.dictionary)
             seeds = span_hashes(names, name_offsets[:-1], name_offsets[1:], seed=1)
             words = mixed(span_hashes(data, starts, ends) + seeds[lang])
-            spaced, places = spaced_words(data, starts, ends)
             if 1 in lengths:
                 total = np.bincount(lang, minlength=len(langs.dictionary))
                 yield rows(langs.dictionary, pa.array([""] * len(total)), 0, seeds, total)
@@ -72,7 +71,9 @@ def stripes(docs: DataFrame, lengths: range, shorter: np.ndarray | None = None,
                         first = first[passes[first + step]]
                 marks, index, count = np.unique(span_hashes(words, first, first + size), return_index=True, return_counts=True)
                 first = first[index]
-                yield rows(langs.dictionary.take(pa.array(lang[first])), slices(spaced, places[first], places[first + size] - 1), size, marks, count)
+                each = (first[:, None] + np.arange(size)).ravel()
+                spaced, places = spaced_words(data, starts[each], ends[each])
+                yield rows(langs.dictionary.take(pa.array(lang[first])), slices(spaced, places[:-1:size], places[size::size] - 1), size, marks, count)
 
     def rows(lang: pa.Array, phrase: pa.Array, size: int, marks: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         columns = [lang, phrase, pa.array(np.full(len(count), size, np.int32)), pa.array(marks.view(np.int64)), pa.array(count.astype(np.int64))]

@@ -30,7 +30,8 @@ HOT_SHARE = 1 / 2000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes of a window's hash that are sent along with its anchor's.
 HASH_BYTES = 5
-SEED_FIELDS = "key long, doc_id long, tag int, start int, count int, windows binary"
+#: ``at`` holds the tag in its upper half and the first word in its lower one; ``count`` is null where ``windows`` tells it.
+SEED_FIELDS = "key long, doc_id long, at long, count int, windows binary"
 REPEAT_FIELDS = "doc_id long, tag int, start int, count int"
 
 
@@ -131,9 +132,11 @@ def seeds(texts: DataFrame, window: int, split: np.ndarray) -> DataFrame:
         return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(short)])
 
     def rows(key: np.ndarray, found: Surroundings, chosen: np.ndarray, step: np.ndarray | int, counts: np.ndarray, windows: pa.Array | None) -> pa.RecordBatch:
-        columns = [key.view(np.int64), found.doc[chosen], found.tag[chosen], (found.start[chosen] + step).astype(np.int32), counts.astype(np.int32)]
-        windows = pa.nulls(len(chosen), pa.binary()) if windows is None else windows
-        return pa.RecordBatch.from_arrays([*map(pa.array, columns), windows], ["key", "doc_id", "tag", "start", "count", "windows"])
+        at = (found.tag[chosen].astype(np.int64) << 32) | (found.start[chosen] + step)
+        known = windows is None
+        windows = pa.nulls(len(chosen), pa.binary()) if known else windows
+        counts = pa.array(counts.astype(np.int32)) if known else pa.nulls(len(chosen), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(found.doc[chosen]), pa.array(at), counts, windows], ["key", "doc_id", "at", "count", "windows"])
 
     return texts.mapInArrow(seeded, SEED_FIELDS)
 
@@ -145,7 +148,7 @@ def extended(seeded: DataFrame) -> DataFrame:
         for group in whole_keys(batches):
             known = group.filter(pc.is_null(group.column("windows")))
             if known.num_rows:
-                yield known.select(["doc_id", "tag", "start", "count"])
+                yield rows(known.column("doc_id").to_numpy(), known.column("at").to_numpy(), 0, known.column("count").to_numpy())
             key = group.column("key").to_numpy()
             heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             met = np.repeat(np.diff(np.r_[heads, len(key)]) > 1, np.diff(np.r_[heads, len(key)]))
@@ -168,9 +171,12 @@ def extended(seeded: DataFrame) -> DataFrame:
                 continue
             heads = np.flatnonzero(np.r_[True, (place[1:] != place[:-1] + 1) | (row[place][1:] != row[place][:-1])])
             first = place[heads]
-            start = group.column("start").to_numpy()[row[first]] + first - (offsets // HASH_BYTES)[row[first]]
-            columns = [doc[first], group.column("tag").to_numpy()[row[first]], start.astype(np.int32), np.diff(np.r_[heads, len(place)]).astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "start", "count"])
+            step = first - (offsets // HASH_BYTES)[row[first]]
+            yield rows(doc[first], group.column("at").to_numpy()[row[first]], step, np.diff(np.r_[heads, len(place)]).astype(np.int32))
+
+    def rows(doc: np.ndarray, at: np.ndarray, step: np.ndarray | int, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [doc, (at >> 32).astype(np.int32), ((at & 0xFFFFFFFF) + step).astype(np.int32), counts]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "tag", "start", "count"])
 
     return seeded.repartition("key").sortWithinPartitions("key").mapInArrow(repeats, REPEAT_FIELDS)
 
