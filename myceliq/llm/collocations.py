@@ -6,9 +6,9 @@ extensions of a phrase, the totals of its parts, and the largest count among its
 which tells whether a longer phrase absorbs it. A stripe is stored by entry, a row for each prefix with
 its next word, so that the stripe of a very frequent word is spread over many tasks.
 
-Stripes grow by a word at a time. A phrase can only be frequent if all shorter phrases in it are,
-so longer ones are counted only where a bit filter of the frequent shorter ones lets them through. The filter
-has a fixed size. It passes some phrases too many when it fills up, which costs time, not correctness.
+A phrase can only be frequent if all pairs of neighbouring words in it are. Pairs are counted first, by their hashes, and
+stripes hold only phrases that a bit filter of the frequent pairs lets through. The filter has a
+fixed size. It passes some phrases too many when it fills up, which costs time, not correctness.
 """
 
 from __future__ import annotations
@@ -35,64 +35,77 @@ LOWER[65:91] += 32
 BITMAP = 1 << 15
 
 
-def stripes(docs: DataFrame, lengths: range, shorter: np.ndarray | None = None, part: int = 0) -> DataFrame:
-    """(lang, phrase, size, mark, a): how often each phrase of ``lengths`` words occurs within the pieces of the texts.
+class Pieces:
+    """The words of a block of texts, with a hash of each that depends on its language, and how many follow it in its piece."""
 
-    ``docs`` has lang and text. ``shorter`` is a bit filter of frequent phrases of ``part`` words; a phrase
-    is counted only if all of its parts of that length pass. With phrases of one word comes the stripe of the
-    empty prefix: a phrase of size 0 for each language, with the number of all its words. The mark is a hash.
+    def __init__(self, block: pa.RecordBatch) -> None:
+        data, offsets = text_bytes(block.column("text"))
+        self.data = LOWER[data]
+        self.starts, self.ends = word_spans(self.data, offsets, BETWEEN)
+        row = np.searchsorted(offsets, self.starts, "right") - 1
+        piece = np.cumsum(BREAK[self.data], dtype=np.int32)[self.starts]
+        last = np.flatnonzero(np.r_[(row[1:] != row[:-1]) | (piece[1:] != piece[:-1]), np.ones(min(1, len(row)), bool)])
+        self.left = np.repeat(last, np.diff(np.r_[-1, last])) - np.arange(len(row)) + 1
+        langs = block.column("lang").dictionary_encode()
+        self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[row]
+        names, offsets = text_bytes(self.langs)
+        seeds = span_hashes(names, offsets[:-1], offsets[1:], seed=1)
+        self.words = mixed(span_hashes(self.data, self.starts, self.ends) + seeds[self.lang])
+
+    def marks(self, first: np.ndarray, size: int) -> np.ndarray:
+        """A hash of the phrase of ``size`` words from each of the words ``first`` on."""
+        return span_hashes(self.words, first, first + size)
+
+
+def frequent_pairs(docs: DataFrame, least: int) -> DataFrame:
+    """The marks of all pairs of neighbouring words that occur ``least`` times, and of few others, if any."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in joined_blocks(batches, "text", BLOCK_BYTES):
+            pieces = Pieces(block)
+            marks, count = np.unique(pieces.marks(np.flatnonzero(pieces.left > 1), 2), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(count)], ["mark", "a"])
+
+    return docs.mapInArrow(counted, "mark long, a long").groupBy("mark").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+
+
+def stripes(docs: DataFrame, pairs: np.ndarray) -> DataFrame:
+    """(lang, phrase, size, a): how often each phrase of up to LONGEST words occurs within the pieces of the texts.
+
+    A phrase is counted only if all pairs of neighbouring words in it pass the bit filter ``pairs``. The stripe of the
+    empty prefix comes first: a phrase of size 0 for each language, with the number of all its words.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in joined_blocks(batches, "text", BLOCK_BYTES):
-            data, offsets = text_bytes(block.column("text"))
-            data = LOWER[data]
-            starts, ends = word_spans(data, offsets, BETWEEN)
-            if not len(starts):
-                continue
-            row = np.searchsorted(offsets, starts, "right") - 1
-            piece = np.cumsum(BREAK[data], dtype=np.int32)[starts]
-            # Words that follow each other within a piece: for each word, how many from it on.
-            last = np.flatnonzero(np.r_[(row[1:] != row[:-1]) | (piece[1:] != piece[:-1]), True])
-            left = np.repeat(last, np.diff(np.r_[-1, last])) - np.arange(len(row)) + 1
-            langs = block.column("lang").dictionary_encode()
-            lang = langs.indices.to_numpy()[row]
-            names, name_offsets = text_bytes(langs.dictionary)
-            seeds = span_hashes(names, name_offsets[:-1], name_offsets[1:], seed=1)
-            words = mixed(span_hashes(data, starts, ends) + seeds[lang])
-            if 1 in lengths:
-                total = np.bincount(lang, minlength=len(langs.dictionary))
-                yield rows(langs.dictionary, pa.array([""] * len(total)), 0, seeds, total)
-            passes = None if shorter is None else has(shorter, phrase_marks(words, part))
-            for size in lengths:
-                first = np.flatnonzero(left >= size)
-                if passes is not None:
-                    for step in range(size - part + 1):
-                        first = first[passes[first + step]]
-                marks, index, count = np.unique(span_hashes(words, first, first + size), return_index=True, return_counts=True)
-                first = first[index]
-                each = (first[:, None] + np.arange(size)).ravel()
-                spaced, places = spaced_words(data, starts[each], ends[each])
-                yield rows(langs.dictionary.take(pa.array(lang[first])), slices(spaced, places[:-1:size], places[size::size] - 1), size, marks, count)
-
-    def rows(lang: pa.Array, phrase: pa.Array, size: int, marks: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        columns = [lang, phrase, pa.array(np.full(len(count), size, np.int32)), pa.array(marks.view(np.int64)), pa.array(count.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "mark", "a"])
-
-    entries = docs.select("lang", "text").mapInArrow(counted, "lang string, phrase string, size int, mark long, a long")
-    return entries.groupBy("lang", "phrase", "size").agg(F.max("mark").alias("mark"), F.sum("a").alias("a"))
-
-
-def phrase_marks(words: np.ndarray, size: int) -> np.ndarray:
-    """The mark of the phrase of ``size`` words from each word on; the last few words start none and get that of a shorter one."""
-    first = np.arange(len(words))
-    return span_hashes(words, first, np.minimum(first + size, len(words)))
-
-
-def bit_filter(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A filter of 2**bits bits in which every mark of ``phrases`` sets one. The driver gets its 2**bits / 8 bytes at most."""
+            pieces = Pieces(block)
+            total = np.bincount(pieces.lang, minlength=len(pieces.langs))
+            yield rows(pieces.langs, pa.array([""] * len(total), pa.string()), 0, total)
+            first = np.flatnonzero(pieces.left > 1)
+            passes = np.zeros(len(pieces.words), bool)
+            passes[first] = has(pairs, pieces.marks(first, 2))
+            first = np.arange(len(passes))
+            for size in range(1, LONGEST + 1):
+                if size > 1:
+                    first = first[(pieces.left[first] >= size)]
+                    first = first[passes[first + size - 2]]
+                _, index, count = np.unique(pieces.marks(first, size), return_index=True, return_counts=True)
+                chosen = first[index]
+                each = (chosen[:, None] + np.arange(size)).ravel()
+                spaced, places = spaced_words(pieces.data, pieces.starts[each], pieces.ends[each])
+                yield rows(pieces.langs.take(pa.array(pieces.lang[chosen])), slices(spaced, places[:-1:size], places[size::size] - 1), size, count)
+
+    def rows(lang: pa.Array, phrase: pa.Array, size: int, count: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(count), size, np.int32)), pa.array(count.astype(np.int64))], ["lang", "phrase", "size", "a"])
+
+    entries = docs.mapInArrow(counted, "lang string, phrase string, size int, a long")
+    return entries.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a"))
+
+
+def bit_filter(marks: DataFrame, bits: int) -> np.ndarray:
+    """A filter of 2**bits bits in which every mark sets one. The driver gets its 2**bits / 8 bytes at most."""
     cell = F.shiftrightunsigned("mark", 64 - bits)
-    filled = phrases.groupBy((cell / BITMAP).cast("long").alias("bucket")).agg(F.bitmap_construct_agg(cell % BITMAP).alias("bitmap"))
+    filled = marks.groupBy((cell / BITMAP).cast("long").alias("bucket")).agg(F.bitmap_construct_agg(cell % BITMAP).alias("bitmap"))
     cells = np.zeros((max(1, (1 << bits) // BITMAP), BITMAP // 8), np.uint8)
     for bucket, bitmap in filled.toLocalIterator():
         cells[bucket] = np.frombuffer(bitmap, np.uint8)
@@ -107,13 +120,9 @@ def has(cells: np.ndarray, marks: np.ndarray) -> np.ndarray:
 
 def frequent_phrases(docs: DataFrame, least: int, filter_bits: int = 26) -> DataFrame:
     """(lang, phrase, size, a) of all phrases of up to LONGEST words that occur ``least`` times, and of the empty one."""
-    found: list[DataFrame] = []
-    shorter, part = None, 0
-    for lengths in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        level = materialize(stripes(docs, lengths, shorter, part).where((F.col("a") >= least) | (F.col("size") == 0)))
-        found.append(level.select("lang", "phrase", "size", "a"))
-        shorter, part = bit_filter(level.where("size > 0"), filter_bits), lengths.stop - 1
-    return found[0].unionAll(found[1]).unionAll(found[2])
+    docs = docs.select("lang", "text")
+    pairs = bit_filter(frequent_pairs(docs, least), filter_bits)
+    return materialize(stripes(docs, pairs).where((F.col("a") >= least) | (F.col("size") == 0)))
 
 
 def collocations(docs: DataFrame, least: int = 100, absorbed_percent: int = 100, top: int = 2000, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
