@@ -82,6 +82,15 @@ def update_models(usecases: DataFrame, production: DataFrame) -> DataFrame:
     )
 
 
+def promoted_usecases(usecases: DataFrame, production: DataFrame, finished: DataFrame) -> DataFrame:
+    """All tenants with every column; those ``finished`` get the version and date of their Production model."""
+    done = finished.distinct().withColumn("_done", F.lit(True))
+    new = update_models(usecases, production).select("idusecases", F.col("model_version").alias("_version"), F.col("model_date").alias("_date"))
+    both = usecases.join(done, TENANT, "left").join(new, "idusecases", "left")
+    changed = {"model_version": "_version", "model_date": "_date"}
+    return both.select(*[F.when(F.col("_done"), F.col(changed[c])).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in usecases.columns])
+
+
 def model_history_rows(usecases: DataFrame, production: DataFrame) -> DataFrame:
     """The (tenant, version, date) pairs that ``update_models`` replaces, for the history table."""
     upd = production.select(F.col("experiment").alias("_exp"), F.col("model_version").alias("_ver"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from myceliq.functions.feedback import DECODED_FEEDBACK_SQL
 from myceliq.operators import catalog as cat
+from myceliq.sources.commits import opened
 from myceliq.sources.tables import Tables
 
 
@@ -48,10 +50,19 @@ WHERE NOT EXISTS (
 """
 
 
-def catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Next image catalog after applying every accepted correction in arrival order."""
+def catalog_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Next image catalog after applying every accepted correction in arrival order.
+
+    It is committed to ``folder`` as a new version that later calls go on from. Without new events nothing is written.
+    """
     t = Tables(spark, root)
-    return cat.upsert_images(t.image_catalog, cat.accepted_feedback(t.feedback_events))
+    store = opened(spark, folder, "catalog")
+    events = t.feedback_events.agg(F.count("event_id"), F.max("event_id")).first()
+    step = f"apply {events[0]} events up to {events[1]}"
+    if not store.done(step):
+        catalog = cat.upsert_images(store.read("image_catalog", t.image_catalog), cat.accepted_feedback(t.feedback_events))
+        store.commit(step, replaced={"image_catalog": catalog})
+    return store.read("image_catalog")
 
 
 # Reference SQL (DuckDB) stating what feedback_file_routes returns, over the tables as views.

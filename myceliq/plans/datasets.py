@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myceliq.functions.lineage import materialize
-from myceliq.operators import anchors, augment, crops, dataset, geometry, standardize
+from myceliq.operators import anchors, augment, crops, dataset, geometry, standardize, versions
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import TENANT
+from myceliq.sources.commits import Commits, opened
 from myceliq.sources.tables import Tables
 
+FIRST_VERSION = dt.datetime(2026, 4, 1)
+
 
 # Reference SQL (DuckDB) stating what dataset_audit returns, over the tables as views.
 DATASET_AUDIT_SQL = """
@@ -577,20 +582,37 @@ def training_set_build(spark: SparkSession, root: str, shards: int = 8, seed: in
     return training_rows(merge_feedback(spark, root, seed), Tables(spark, root).usecase_classes, shards, seed)
 
 
-def dataset_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Each tenant's current dataset manifest under the tag '<client>_<usecase>_V-<version>'.
+def stored_datasets(spark: SparkSession, root: str, folder: str | None = None, before: dt.datetime = FIRST_VERSION) -> Commits:
+    """Store two versions of every tenant's dataset: V-1 as catalogued ``before`` a date, then V-2 with all images."""
+    t = Tables(spark, root)
+    store = opened(spark, folder, "datasets")
+    versions.store_versions(store, versions.dataset_parts(t.image_catalog.where(F.col("date_time") < F.lit(before)), t.gt_boxes, "1"))
+    versions.store_versions(store, versions.dataset_parts(t.image_catalog, t.gt_boxes, "2"))
+    return store
 
-    The version is the tenant's newest model version in the catalog (leading integer), so a
-    snapshot names the data the serving model was trained on.
-    """
-    images = Tables(spark, root).image_catalog
-    newest = cat.model_history(images).filter(F.col("rank") == 1).select(*TENANT, F.col("number").alias("_v"))
-    files = images.filter(F.col("split").isNotNull()).join(newest, TENANT, "left")
-    tag = F.concat(F.col("client"), F.lit("_"), F.col("usecase"), F.lit("_V-"), F.coalesce(F.col("_v"), F.lit(0)).cast("string"))
-    return files.select(
-        tag.alias("tag"), *TENANT, "image_id", "path", "labelfile", "split",
-        F.sha2(F.concat_ws("\u0001", "path", "labelfile", "version", F.to_json("class_count")), 256).alias("signature"),
-    )
+
+def dataset_snapshot(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store each tenant's dataset as tagged versions and plan how a copy of the first becomes the second."""
+    return versions.mirror_plan(stored_datasets(spark, root, folder), "1", "2")
+
+
+# Reference SQL (DuckDB) stating what restore_dataset returns, over the tables as views.
+RESTORE_DATASET_SQL = """
+SELECT client || '_' || usecase || '_V-1' AS tag, image_id, path, split,
+       (SELECT count(*) FROM gt_boxes g WHERE g.image_id = c.image_id) AS labels
+FROM image_catalog c WHERE date_time < TIMESTAMP '2026-04-01 00:00:00'
+"""
+
+
+def restore_dataset(spark: SparkSession, root: str, tags: list[str] | None = None, folder: str | None = None) -> DataFrame:
+    """The images of tagged versions as they were stored, by default the first version of every tenant, with their label counts."""
+    store = stored_datasets(spark, root, folder)
+    if tags is None:
+        wanted = store.read("members").where(F.col("tag").endswith("_V-1")).select("tag")
+    else:
+        wanted = spark.createDataFrame([(tag,) for tag in tags], "tag string")
+    images = versions.restore_versions(store, wanted)
+    return images.select("tag", "image_id", "image.path", "image.split", F.coalesce(F.size("labels"), F.lit(0)).cast("long").alias("labels"))
 
 
 def manifest_diff(spark: SparkSession, root: str) -> DataFrame:

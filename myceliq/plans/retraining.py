@@ -9,8 +9,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from myceliq.operators import active, catalog as cat
+from myceliq.functions.lineage import materialize
+from myceliq.operators import active, catalog as cat, runs
+from myceliq.sources.commits import opened
 from myceliq.sources.tables import Tables
 
 
@@ -199,20 +202,36 @@ FROM d
 """
 
 
-def retrain_decisions(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
+def decide(t: Tables, batches: DataFrame, now: dt.datetime) -> DataFrame:
     """For every tenant at ``now``: queue position, feedback count and the retrain decision."""
-    t = Tables(spark, root)
     images = t.image_catalog
     return active.retrain_decision(
         t.usecases,
         cat.feedback_per_tenant(images),
-        active.retrain_queue(images, t.usecases, t.al_batches, now),
+        active.retrain_queue(images, t.usecases, batches, now),
         active.priority_classes(active.latest_class_metrics(t.training_runs, t.run_metrics)),
         active.feedback_classes(images, t.usecase_classes),
         active.readiness_gates(images, t.usecases, t.usecase_classes),
     )
 
 
+def retrain_decisions(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW, folder: str | None = None) -> DataFrame:
+    """Decide for every tenant at ``now`` whether to retrain, and log a Pending batch for the next one in the queue if it should.
+
+    Decisions and batch log are committed together to ``folder``. Asked again for the same time, it
+    returns what was decided then.
+    """
+    t = Tables(spark, root)
+    store = opened(spark, folder, "retraining")
+    step = f"decide {now.isoformat()}"
+    if not store.done(step):
+        batches = store.read("al_batches", t.al_batches)
+        decisions = materialize(decide(t, batches, now))
+        pending = active.pending_batch_rows(decisions, t.usecases, batches, now)
+        store.commit(step, added={"decisions": decisions.withColumn("step", F.lit(step))}, replaced={"al_batches": batches.unionByName(pending)})
+    return store.read("decisions").where(F.col("step") == step).drop("step")
+
+
 # Reference SQL (DuckDB) stating what retrain_pending_batch returns at the default clock, over the tables as views.
 RETRAIN_PENDING_BATCH_SQL = f"""
 WITH d AS ({DAILY_RETRAIN_DECISION_SQL})
@@ -226,7 +245,7 @@ WHERE d.rank = 1 AND d.decision = 'Train'
 def retrain_pending_batch(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
     """The Pending al_batches row to append for the next tenant when it should train."""
     t = Tables(spark, root)
-    return active.pending_batch_rows(retrain_decisions(spark, root, now), t.usecases, t.al_batches, now)
+    return active.pending_batch_rows(decide(t, t.al_batches, now), t.usecases, t.al_batches, now)
 
 
 # Reference SQL (DuckDB) stating what batch_close returns with its default outcomes, over the tables as views.
@@ -239,9 +258,28 @@ FROM o
 """
 
 
-def batch_close(spark: SparkSession, root: str, outcomes: DataFrame | None = None, now: dt.datetime = active.DEFAULT_NOW) -> DataFrame:
-    """Close batches (by default every Pending one, Finished and promoted); report per outcome."""
+def batch_close(
+    spark: SparkSession, root: str, outcomes: DataFrame | None = None, now: dt.datetime = active.DEFAULT_NOW, folder: str | None = None
+) -> DataFrame:
+    """Close batches (by default every Pending one, Finished and promoted); report per outcome.
+
+    The image catalog, the batch log and the tenants' model versions are committed to ``folder`` as one new
+    version, which later calls go on from. Batches closed before at the same time with the same outcomes are only reported.
+    """
     t = Tables(spark, root)
-    outcomes = active.default_outcomes(t.al_batches) if outcomes is None else outcomes
-    report, _, _ = active.close_batches(t.image_catalog, t.al_batches, t.usecases, outcomes, now)
-    return report
+    store = opened(spark, folder, "retraining")
+    images, batches, usecases = (store.read(name, getattr(t, name)) for name in ("image_catalog", "al_batches", "usecases"))
+    outcomes = active.default_outcomes(batches) if outcomes is None else outcomes
+    closed = outcomes.agg(F.count(F.lit(1)), F.sum(F.xxhash64("client", "usecase", "status", "promoted").cast("decimal(38)"))).first()
+    step = f"close {now.isoformat()} {closed[0]} {closed[1]}"
+    if not store.done(step):
+        report, appended, catalog = active.close_batches(images, batches, usecases, outcomes, now)
+        report = materialize(report)
+        finished = report.where("logged_status = 'Finished'").select("client", "usecase")
+        tenants = runs.promoted_usecases(usecases, runs.production_runs(t.training_runs), finished)
+        store.commit(
+            step,
+            added={"closed_batches": report.withColumn("step", F.lit(step))},
+            replaced={"image_catalog": catalog, "al_batches": batches.unionByName(appended), "usecases": tenants},
+        )
+    return store.read("closed_batches").where(F.col("step") == step).drop("step")
