@@ -62,14 +62,29 @@ def merge_augmented(cands: DataFrame, layers: int = 3) -> DataFrame:
         .when(F.col("view") == F.col("_last"), F.col("cand_idx") >= unit * (4 ** (layers - 1)))
         .otherwise(F.lit(True))
     )
-    df = df.filter(keep)
+    return pooled_views(df.filter(keep), ["cand_idx"])
+
+
+def merge_views(cells: DataFrame, views: int = 3, layers: int = 3) -> DataFrame:
+    """Candidates of all views of an image in the original frame, from the cells that found something.
+
+    ``cells`` has the columns of ``merge_augmented`` with layer (0 finest), anchor, gy and gx instead of cand_idx.
+    The full-size view (0) loses its coarsest layer and the last, the smallest, its finest. A repeated cell counts once.
+    """
+    place = ["view", "layer", "anchor", "gy", "gx"]
+    edge = (F.col("view") == 0) & (F.col("layer") == layers - 1) | (F.col("view") == views - 1) & (F.col("layer") == 0)
+    return pooled_views(cells.filter(~edge).dropDuplicates(["image_id", *place]), place[1:])
+
+
+def pooled_views(df: DataFrame, order: list[str]) -> DataFrame:
+    """Map the candidates of all views back to the original frame and number them view after view in ``order``."""
     x = F.col("xc") / F.col("scale")
     y = F.col("yc") / F.col("scale")
     df = df.select(
-        "image_id", "view", "cand_idx",
+        "image_id", "view", *order,
         F.when(F.col("flip") == "lr", F.col("in_w") - x).otherwise(x).alias("xc"),
         F.when(F.col("flip") == "ud", F.col("in_h") - y).otherwise(y).alias("yc"),
         (F.col("w") / F.col("scale")).alias("w"), (F.col("h") / F.col("scale")).alias("h"), "obj", "scores",
     )
-    order = Window.partitionBy("image_id").orderBy("view", "cand_idx")
-    return df.withColumn("cand_idx", (F.row_number().over(order) - 1).cast("int")).drop("view")
+    nth = F.row_number().over(Window.partitionBy("image_id").orderBy("view", *order))
+    return df.select("image_id", (nth - 1).cast("int").alias("cand_idx"), "xc", "yc", "w", "h", "obj", "scores")

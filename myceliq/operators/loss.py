@@ -34,18 +34,19 @@ def _sig(v: Column) -> Column:
 
 
 def detection_loss(
-    head: DataFrame, labels: DataFrame, nc: int, anchors=DEFAULT_ANCHORS, strides=STRIDES, size: int = SIZE,
+    head: DataFrame, labels: DataFrame, nc: int | None = None, anchors=DEFAULT_ANCHORS, strides=STRIDES, size: int = SIZE,
     thr: float = THR, gains: dict | None = None, balance=BALANCE,
 ) -> DataFrame:
     """Box, objectness and class loss per image (image_id, box_loss, obj_loss, cls_loss, loss).
 
     ``head``: one row per image, layer, anchor and cell (gy, gx) with ``raw`` = (tx, ty, tw,
-    th, objectness, class logits...). ``labels``: image_id, label_idx, cls and the normalized
+    th, objectness, class logits...). Without ``nc`` an image has as many classes as its rows have logits. ``labels``: image_id, label_idx, cls and the normalized
     centre box (xc, yc, w, h). The class gain is scaled by nc / 80 and the objectness gain by
     (size / 640)^2, as a training run does. A cell assigned to several labels takes the
     largest IoU as its objectness target.
     """
     g = {**GAINS, **(gains or {})}
+    classes = F.size("raw") - 5 if nc is None else F.lit(nc)
     per_layer = len(anchors) // len(strides)
     boxes = labels.dropna(subset=["xc", "yc", "w", "h"]).select("image_id", "label_idx", "cls", "xc", "yc", "w", "h")
     targets = assign_targets(boxes, anchors, strides, size, thr).join(boxes, ["image_id", "label_idx"])
@@ -70,13 +71,13 @@ def detection_loss(
             "t_x2": F.col("_tx") + F.col("_tw") / 2, "t_y2": F.col("_ty") + F.col("_th") / 2,
         }
     ).withColumn("_ciou", overlap_metrics("p_", "t_")["ciou"])
-    logits = F.slice("raw", 6, nc)
+    logits = F.slice("raw", F.lit(6), classes)
     cls_sum = F.aggregate(
         F.transform(logits, lambda v, i: bce_with_logits(v.cast("double"), F.when(i == F.col("cls"), 1.0).otherwise(0.0))),
         F.lit(0.0), lambda acc, v: acc + v,
     )
     per_layer_terms = m.groupBy("image_id", "layer").agg(
-        F.avg(1 - F.col("_ciou")).alias("_box"), (F.sum(cls_sum) / (F.count(F.lit(1)) * nc)).alias("_cls"),
+        F.avg(1 - F.col("_ciou")).alias("_box"), (F.sum(cls_sum / classes) / F.count(F.lit(1))).alias("_cls"), F.max(classes).alias("_nc"),
     )
     tobj = m.groupBy(*CELL).agg(F.max(F.greatest(F.col("_ciou"), F.lit(0.0))).alias("_tobj"))
     weight = F.element_at(F.array(*[F.lit(float(b)) for b in balance]), F.col("layer") + 1)
@@ -86,6 +87,6 @@ def detection_loss(
     per_image = obj.join(per_layer_terms, ["image_id", "layer"], "left").groupBy("image_id").agg(
         (F.coalesce(F.sum("_box"), F.lit(0.0)) * g["box"]).alias("box_loss"),
         (F.sum("_obj") * g["obj"] * (size / 640) ** 2).alias("obj_loss"),
-        (F.coalesce(F.sum("_cls"), F.lit(0.0)) * (g["cls"] * nc / 80 if nc > 1 else 0.0)).alias("cls_loss"),
+        F.coalesce(F.sum(F.when(F.col("_nc") > 1, F.col("_cls") * F.col("_nc") / 80)) * g["cls"], F.lit(0.0)).alias("cls_loss"),
     )
     return per_image.withColumn("loss", F.col("box_loss") + F.col("obj_loss") + F.col("cls_loss"))

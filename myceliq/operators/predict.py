@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from myceliq.functions.boxes import corners
 from myceliq.operators.catalog import TENANT
-from myceliq.operators.suppress import COMMAND_LINE, SERVING, VALIDATION, Preset, suppress
+from myceliq.operators.suppress import COMMAND_LINE, POOLED, SERVING, VALIDATION, Preset, suppress
 
 RAW_COLUMNS = ["image_id", "cand_idx", "client", "usecase", "model_version", "xc", "yc", "w", "h", "obj", "scores"]
 
@@ -129,26 +129,18 @@ def autolabel(candidates: DataFrame, label_boxes: DataFrame, preset: Preset = CO
     return suppress(selected.unionByName(labels), preset).select("image_id", "cand_idx", "cls", "conf", "x1", "y1", "x2", "y2")
 
 
-def ensemble(candidates: DataFrame, preset: Preset = COMMAND_LINE, model_col: str = "model_version") -> DataFrame:
-    """Pool the candidates of every model that scored an image, then suppress once.
+def ensemble(candidates: DataFrame, preset: Preset = POOLED, model_col: str = "model_version") -> DataFrame:
+    """Pool all candidates of every model that scored an image, then suppress once.
 
-    Each image's models (distinct ``model_col`` values) are numbered per image, and a pooled
-    candidate is identified by (model, cand_idx); the output carries both.
+    Each image's models (distinct ``model_col`` values) are numbered in ``model``; a null one counts as ''.
     """
-    shift = 1 << 20
     candidates = candidates.withColumn(model_col, F.coalesce(F.col(model_col), F.lit("")))
-    models = candidates.select("image_id", F.col(model_col).alias("_model")).distinct().withColumn(
-        "model", F.dense_rank().over(Window.partitionBy("image_id").orderBy(F.col("_model").asc_nulls_first())) - 1
+    models = candidates.select("image_id", model_col).distinct().withColumn(
+        "model", F.dense_rank().over(Window.partitionBy("image_id").orderBy(model_col)) - 1
     )
-    sel = select_candidates(candidates.withColumnRenamed(model_col, "_model"), preset.conf, preset.multi_label, keep=["_model"])
-    pooled = sel.join(models, ["image_id", "_model"], "inner").withColumn(
-        "cand_idx", (F.col("model") * F.lit(shift) + F.col("cand_idx")).cast("int")
-    )
-    kept = suppress(pooled, preset)
-    return kept.select(
-        "image_id", "det_idx", (F.col("cand_idx") / shift).cast("int").alias("model"),
-        (F.col("cand_idx") % shift).cast("int").alias("cand_idx"), "cls", "conf", "x1", "y1", "x2", "y2",
-    ).join(models.withColumnRenamed("_model", model_col), ["image_id", "model"], "left")
+    selected = select_candidates(candidates, preset.conf, preset.multi_label, keep=[model_col])
+    kept = suppress(selected, preset, carried=[model_col]).join(models, ["image_id", model_col])
+    return kept.select("image_id", "det_idx", "model", "cand_idx", "cls", "conf", "x1", "y1", "x2", "y2", model_col)
 
 
 def route_requests(candidates: DataFrame, usecases: DataFrame) -> DataFrame:
@@ -162,6 +154,27 @@ def route_requests(candidates: DataFrame, usecases: DataFrame) -> DataFrame:
     )
 
 
+def counting_error(images: DataFrame, candidates: DataFrame, usecases: DataFrame, usecase_classes: DataFrame) -> DataFrame:
+    """Detected against corrected object counts per tenant and registered class, over images whose counts users corrected.
+
+    Only images that the tenant's own model scored are compared. A class without entry or detection counts 0 there.
+    """
+    keys = ["image_id", *TENANT]
+    routed = route_requests(candidates, usecases).where("status = 'routed'").select(*keys)
+    corrected = images.where("is_feedback = 1 and class_count is not null").join(routed, keys, "left_semi").select(*keys, "class_count")
+    found = serving_detections(candidates.join(corrected, keys, "left_semi"), usecases, usecase_classes)
+    found = found.groupBy(*keys, F.col("cls").alias("order_class")).agg(F.count(F.lit(1)).alias("_detected"))
+    classes = usecase_classes.select(*TENANT, "id_class", "order_class", "class_name").distinct()
+    entries = F.filter("class_count", lambda entry: entry["class"] == F.col("id_class"))
+    total = F.aggregate(entries, F.lit(0).cast("long"), lambda sum_, entry: sum_ + F.coalesce(entry["count"], F.lit(0)))
+    both = corrected.join(classes, TENANT).withColumn("_corrected", total).join(found, [*keys, "order_class"], "left")
+    detected = F.coalesce("_detected", F.lit(0))
+    return both.groupBy(*TENANT, "id_class", "class_name").agg(
+        F.count(F.lit(1)).alias("images"), F.sum("_corrected").alias("corrected"), F.sum(detected).alias("detected"),
+        F.avg(F.abs(detected - F.col("_corrected"))).alias("mean_abs_error"),
+    )
+
+
 def count_objects(dets: DataFrame) -> DataFrame:
     """Per image with detections: total and a map of class name (or decimal cls) to count."""
     key = F.coalesce(F.col("name"), F.col("cls").cast("string"))

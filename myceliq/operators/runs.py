@@ -51,14 +51,11 @@ def early_stop(run_metrics: DataFrame, patience: int = 100) -> DataFrame:
 
 
 def running_loss(run_metrics: DataFrame) -> DataFrame:
-    """Per run and epoch: the running mean of each training loss so far and their sum."""
-    vals = latest_metric_values(run_metrics.filter(F.col("key").startswith("train/") & F.col("key").endswith("_loss")))
-    w = Window.partitionBy("run_id", "key").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    df = vals.withColumn("mean", F.avg("value").over(w))
-    wide = df.groupBy("run_id", "step").pivot("key", ["train/box_loss", "train/obj_loss", "train/cls_loss"]).agg(F.first("mean"))
-    wide = wide.withColumnsRenamed({"train/box_loss": "box_loss", "train/obj_loss": "obj_loss", "train/cls_loss": "cls_loss"})
-    total = F.coalesce("box_loss", F.lit(0.0)) + F.coalesce("obj_loss", F.lit(0.0)) + F.coalesce("cls_loss", F.lit(0.0))
-    return wide.select("run_id", F.col("step").alias("epoch"), "box_loss", "obj_loss", "cls_loss", total.alias("loss"))
+    """Per run and epoch: the mean of all values logged for each training loss within the epoch, and their sum."""
+    parts = {f"{part}_loss": F.avg(F.when(F.col("key") == f"train/{part}_loss", F.col("value"))) for part in ("box", "obj", "cls")}
+    logged = run_metrics.filter(F.col("key").isin([f"train/{part}" for part in parts]))
+    means = logged.groupBy("run_id", F.col("step").alias("epoch")).agg(*[mean.alias(part) for part, mean in parts.items()])
+    return means.withColumn("loss", sum((F.coalesce(part, F.lit(0.0)) for part in parts), F.lit(0.0)))
 
 
 def production_runs(training_runs: DataFrame) -> DataFrame:
@@ -82,6 +79,39 @@ def update_models(usecases: DataFrame, production: DataFrame) -> DataFrame:
     )
 
 
+def training_footprint(readings: DataFrame, training_runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """Energy, carbon and time of every run with readings, late and repeated ones included, next to its best fitness."""
+    spent = readings.where("run_id is not null").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("duration").alias("duration"), F.sum("emissions").alias("emissions"), F.sum("energy_consumed").alias("energy")
+    )
+    known = training_runs.select("run_id", "experiment", "status")
+    return spent.join(known, "run_id", "left").join(best_epochs(run_metrics).select("run_id", "fitness"), "run_id", "left").select(
+        "run_id", "experiment", "status", "readings", "duration", "emissions", "energy", "fitness"
+    )
+
+
+def promotions(training_runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
+    """Per experiment, its newest finished run against its Production run, and whether the new one is fitter and takes over."""
+    newest = F.max_by("run_id", F.struct("start_time", "run_id")).alias("challenger")
+    both = training_runs.where("status = 'FINISHED'").groupBy("experiment").agg(newest)
+    both = both.join(production_runs(training_runs).select("experiment", F.col("run_id").alias("production")), "experiment", "left")
+    for run in ("challenger", "production"):
+        best = best_epochs(run_metrics).select(F.col("run_id").alias(run), F.col("fitness").alias(f"{run}_fitness"))
+        both = both.join(best, run, "left")
+    fitter = F.col("production_fitness").isNull() | (F.col("challenger_fitness") > F.col("production_fitness"))
+    promote = ~F.col("challenger").eqNullSafe(F.col("production")) & F.col("challenger_fitness").isNotNull() & fitter
+    return both.select("experiment", "challenger", "production", "challenger_fitness", "production_fitness", promote.alias("promote"))
+
+
+def promoted_registry(training_runs: DataFrame, decided: DataFrame) -> DataFrame:
+    """All training runs; those promoted are in Production under a version above all others of their experiment."""
+    version = training_runs.groupBy("experiment").agg((F.coalesce(F.max("model_version"), F.lit(0)) + 1).alias("_version"))
+    new = decided.where("promote").select("experiment", F.col("challenger").alias("run_id")).join(version, "experiment").drop("experiment")
+    changed = {"stage": F.lit("Production"), "model_version": F.col("_version"), "model_name": F.coalesce("model_name", "experiment")}
+    both = training_runs.join(new, "run_id", "left")
+    return both.select(*[F.when(F.col("_version").isNotNull(), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in training_runs.columns])
+
+
 def promoted_usecases(usecases: DataFrame, production: DataFrame, finished: DataFrame) -> DataFrame:
     """All tenants with every column; those ``finished`` get the version and date of their Production model."""
     done = finished.distinct().withColumn("_done", F.lit(True))
@@ -149,8 +179,10 @@ def search_leaders(training_runs: DataFrame, fitness: DataFrame, k: int = 5) ->
     return leaders.join(mean, "experiment", "left")
 
 
-def compare_variants(training_runs: DataFrame, fitness: DataFrame, run_metrics: DataFrame, floor: float = 0.0) -> DataFrame:
-    """Accuracy and seconds per epoch per experiment and variant (weights file and input size).
+def compare_variants(training_runs: DataFrame, fitness: DataFrame, run_metrics: DataFrame, images: DataFrame, floor: float = 0.0) -> DataFrame:
+    """Accuracy and seconds per image per experiment and variant (weights file and input size).
+
+    Each epoch of a run goes through all training and validation ``images`` of its tenant.
 
     passes is true when every non-null best mAP50-95 of the variant's runs exceeds ``floor``.
     """
@@ -163,11 +195,13 @@ def compare_variants(training_runs: DataFrame, fitness: DataFrame, run_metrics:
         (F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))).alias("_us"),
     )
     epochs = maps.groupBy("run_id").agg(F.count(F.lit(1)).alias("_epochs"))
-    df = runs.join(best_map, "run_id", "left").join(epochs, "run_id", "left")
+    passed = images.where("split in ('train', 'val')").groupBy(tenant_name(F.col("client"), F.col("usecase")).alias("experiment"))
+    passed = passed.agg(F.count(F.lit(1)).alias("_images"))
+    df = runs.join(best_map, "run_id", "left").join(epochs, "run_id", "left").join(passed, "experiment", "left")
     return df.groupBy("experiment", "weights", "imgsz").agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg("map50_95").alias("map50_95"),
-        F.avg(F.col("_us") / 1e6 / F.col("_epochs")).alias("seconds_per_epoch"),
+        F.avg(F.col("_us") / 1e6 / F.col("_epochs") / F.col("_images")).alias("seconds_per_image"),
         F.coalesce(F.bool_and(F.when(F.col("map50_95").isNotNull(), F.col("map50_95") > floor)), F.lit(True)).alias("passes"),
     )
 

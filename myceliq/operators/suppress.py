@@ -11,7 +11,7 @@ table, and candidates are shuffled once, by image_id.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,8 @@ class Preset:
 # The three presets of the service: serving API, command line, and validation.
 SERVING = Preset(conf=0.45, iou=0.25, agnostic=True, max_det=10000, max_candidates=None)
 COMMAND_LINE = Preset(conf=0.25, iou=0.45, agnostic=False, max_det=1000)
+# Candidates of several models together: as many as they are.
+POOLED = replace(COMMAND_LINE, max_det=2**31 - 1, max_candidates=None)
 VALIDATION = Preset(conf=0.001, iou=0.6, agnostic=False, max_det=300, multi_label=True)
 
 BOX_COLS = ["x1", "y1", "x2", "y2"]

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from myceliq.functions.lineage import materialize
 from myceliq.operators import runs
+from myceliq.sources.commits import opened
 from myceliq.sources.tables import Tables
 
 
@@ -126,9 +129,9 @@ def search_leaders(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def compare_variants(spark: SparkSession, root: str, floor: float = 0.0) -> DataFrame:
-    """Accuracy and seconds per epoch per weights file and input size."""
+    """Accuracy and seconds per image per weights file and input size."""
     t = Tables(spark, root)
-    return runs.compare_variants(t.training_runs, runs.best_fitness_steps(t.run_metrics), t.run_metrics, floor)
+    return runs.compare_variants(t.training_runs, runs.best_fitness_steps(t.run_metrics), t.run_metrics, t.image_catalog, floor)
 
 
 # Reference SQL (DuckDB) stating what emission_daily_report returns, over the tables as views.
@@ -142,3 +145,45 @@ FROM emission_log GROUP BY ALL
 def emission_daily_report(spark: SparkSession, root: str) -> DataFrame:
     """Readings, duration, carbon and energy per source and calendar day."""
     return runs.daily_emissions(Tables(spark, root).emission_log)
+
+
+# Reference SQL (DuckDB) stating what training_footprint returns, over the tables as views.
+TRAINING_FOOTPRINT_SQL = f"""
+WITH b AS ({BEST_EPOCHS_SQL}), e AS (
+  SELECT run_id, count(*) AS readings, sum(duration) AS duration, sum(emissions) AS emissions, sum(energy_consumed) AS energy
+  FROM emission_log WHERE run_id IS NOT NULL GROUP BY run_id
+)
+SELECT e.run_id, r.experiment, r.status, e.readings, e.duration, e.emissions, e.energy, b.fitness
+FROM e LEFT JOIN training_runs r USING (run_id) LEFT JOIN b USING (run_id)
+"""
+
+
+def training_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Energy, carbon and best accuracy of every metered training run."""
+    t = Tables(spark, root)
+    return runs.training_footprint(t.emission_log, t.training_runs, t.run_metrics)
+
+
+# Reference SQL (DuckDB) stating what promote_models returns, over the tables as views.
+PROMOTE_MODELS_SQL = f"""
+WITH b AS ({BEST_EPOCHS_SQL}), p AS ({PRODUCTION_RUNS_SQL}), c AS (
+  SELECT experiment, arg_max(run_id, (start_time, run_id)) AS challenger FROM training_runs WHERE status = 'FINISHED' GROUP BY experiment
+)
+SELECT c.experiment, c.challenger, p.run_id AS production, bc.fitness AS challenger_fitness, bp.fitness AS production_fitness,
+       c.challenger IS DISTINCT FROM p.run_id AND bc.fitness IS NOT NULL AND coalesce(bp.fitness < bc.fitness, true) AS promote
+FROM c LEFT JOIN p USING (experiment) LEFT JOIN b bc ON bc.run_id = c.challenger LEFT JOIN b bp ON bp.run_id = p.run_id
+"""
+
+
+def promote_models(spark: SparkSession, root: str, step: str = "promote", folder: str | None = None) -> DataFrame:
+    """Decide per experiment whether its newest model replaces the one in Production, and commit the next registry to ``folder``.
+
+    A ``step`` that was committed before only reports what it decided then.
+    """
+    t = Tables(spark, root)
+    store = opened(spark, folder, "registry")
+    if not store.done(step):
+        registry = store.read("training_runs", t.training_runs)
+        decided = materialize(runs.promotions(registry, t.run_metrics))
+        store.commit(step, added={"promotions": decided.withColumn("step", F.lit(step))}, replaced={"training_runs": runs.promoted_registry(registry, decided)})
+    return store.read("promotions").where(F.col("step") == step).drop("step")

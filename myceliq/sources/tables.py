@@ -159,6 +159,63 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("cloud_region", T.StringType()),
         ]
     ),
+    "crop_scores": T.StructType(
+        [
+            T.StructField("crop_id", T.LongType()),
+            T.StructField("classifier", T.StringType()),
+            T.StructField("image_id", T.LongType()),
+            T.StructField("cand_idx", T.IntegerType()),
+            T.StructField("cls", T.IntegerType()),
+            T.StructField("logits", T.ArrayType(T.FloatType())),
+        ]
+    ),
+    "detector_outputs": T.StructType(
+        [
+            T.StructField("image_id", T.LongType()),
+            T.StructField("stage", T.StringType()),
+            T.StructField("view", T.IntegerType()),
+            T.StructField("layer", T.IntegerType()),
+            T.StructField("anchor", T.IntegerType()),
+            T.StructField("gy", T.IntegerType()),
+            T.StructField("gx", T.IntegerType()),
+            T.StructField("scale", T.DoubleType()),
+            T.StructField("flip", T.StringType()),
+            T.StructField("input_width", T.IntegerType()),
+            T.StructField("input_height", T.IntegerType()),
+            T.StructField("xc", T.DoubleType()),
+            T.StructField("yc", T.DoubleType()),
+            T.StructField("w", T.DoubleType()),
+            T.StructField("h", T.DoubleType()),
+            T.StructField("obj", T.FloatType()),
+            T.StructField("scores", T.ArrayType(T.FloatType())),
+        ]
+    ),
+    "mask_outputs": T.StructType(
+        [
+            T.StructField("image_id", T.LongType()),
+            T.StructField("part", T.StringType()),
+            T.StructField("idx", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("cls", T.IntegerType()),
+            T.StructField("conf", T.DoubleType()),
+            T.StructField("x1", T.DoubleType()),
+            T.StructField("y1", T.DoubleType()),
+            T.StructField("x2", T.DoubleType()),
+            T.StructField("y2", T.DoubleType()),
+            T.StructField("data", T.ArrayType(T.FloatType())),
+        ]
+    ),
+    "stored_files": T.StructType(
+        [
+            T.StructField("path", T.StringType()),
+            T.StructField("format", T.StringType()),
+            T.StructField("orientation", T.IntegerType()),
+            T.StructField("width", T.IntegerType()),
+            T.StructField("height", T.IntegerType()),
+            T.StructField("content", T.BinaryType()),
+        ]
+    ),
 }
 
 

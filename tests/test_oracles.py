@@ -68,6 +68,9 @@ CASES = {
     "feedback_backlog_stream": (feedback.feedback_backlog_stream, feedback.FEEDBACK_BACKLOG_STREAM_SQL),
     "clip_boxes": (predictions.clip_boxes, predictions.CLIP_BOXES_SQL),
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
+    "restore_dataset": (datasets.restore_dataset, datasets.RESTORE_DATASET_SQL),
+    "training_footprint": (runs.training_footprint, runs.TRAINING_FOOTPRINT_SQL),
+    "promote_models": (runs.promote_models, runs.PROMOTE_MODELS_SQL),
 }
 
 

@@ -52,7 +52,7 @@ def test_overlay_plan(spark, images):
     assert (plain[0].x1, plain[0].y1, plain[0].x2, plain[0].y2) == (10, 20, 30, 40)
     assert (plain[0].colour, plain[0].line_width, plain[0].label) == ("FF0000", 1, "spore 0.88")
     assert (plain[2].x1, plain[2].label) == (-1, "25 0.50")
-    turned = {r.image_id: r for r in overlays.overlay_plan(dets, images, rotate=True, by_class=True).collect()}
+    turned = {r.image_id: r for r in overlays.overlay_plan(dets, images, rotate=True, class_colours=["00FF00", "0000FF", "FFFF00"]).collect()}
     assert (turned[0].x1, turned[0].y1, turned[0].x2, turned[0].y2) == (4031 - 30, 3023 - 40, 4031 - 10, 3023 - 20)
-    assert turned[0].colour == overlays.PALETTE[3] and turned[2].colour == overlays.PALETTE[5]
+    assert (turned[0].colour, turned[2].colour) == ("00FF00", "0000FF")
     assert turned[0].line_width == max(round((4032 + 3024 + 3) / 2 * 0.003), 2) and turned[2].line_width == 2
