@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from myceliq.functions.lineage import materialize
 from myceliq.llm.text_blocks import joined_blocks, mixed, slices, spaced_words, span_hashes, text_bytes, word_spans
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 LONGEST = 5
 BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(10, 14)]] = True
