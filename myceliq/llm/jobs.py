@@ -105,7 +105,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     folder = warc.archive_folder(spark)
     archives = warc.write_archives(_table(spark, root, "pages"), f"{folder}/streams")
     records = warc.read_records(warc.normalise_archives(archives, f"{folder}/members"))
-    page = [F.substring_index(c, ":", -1).cast("long").alias(name) for c, name in (("record_id", "page_id"), ("refers_to", "refers_to"))]
+    page = [F.substring_index(c, ":", -1).try_cast("long").alias(name) for c, name in (("record_id", "page_id"), ("refers_to", "refers_to"))]
     return records.select(page[0], "payload_bytes", "payload_digest", "record_type", page[1])
 
 

@@ -17,7 +17,8 @@ ROUNDS = 8
 EDGE = r"(?<![\p{L}\p{N}])"
 END = r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-EMAIL = r"[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Starts only where a name can, and never goes back into it, so that long runs without spaces take linear time.
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 SECRET = r"(?<=[\"'=: ])[0-9a-fA-F]{32,64}(?=[\"'\s]|$)"
 ADDRESS = rf"{EDGE}(?<!\.){OCTET}(?:\.{OCTET}){{3}}{END}(?!\.\d)"
 DATE = rf"{EDGE}(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{2}}[./]\d{{2}}[./]\d{{4}}){END}"

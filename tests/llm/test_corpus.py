@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
-from myceliq.llm import collocations, jobs, merkle, substring_dedup
+from myceliq.llm import collocations, jobs, merkle, pii, substring_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PIECES = ["ash", "birch", "cedar", "elm", "fir", "oak", "pine", "yew", "Été", "日本"]
@@ -177,3 +178,20 @@ def test_collocation_job(spark, tables):
     folder, rows = tables
     assert sorted(map(tuple, jobs.document_collocations(spark, folder).collect())) == sorted(phrase_scores([(r[1], r[2]) for r in rows], 100, 100, 2000))
     assert jobs.document_collocations(spark, f"{folder}/none").count() == 0
+
+
+def test_long_runs_without_spaces_are_pseudonymised_in_time(spark):
+    # Made-up text that looks like encoded data, and a made-up address behind it.
+    runs = ["x@" + "a." * 50_000, "A" * 1_000_000, "7" * 1_000_000, "a1.b-" * 200_000]
+    docs = spark.createDataFrame([(i, f"{run} me@example.org") for i, run in enumerate(runs)], "doc_id long, text string")
+    started = time.monotonic()
+    for row in pii.pseudonymised(docs, "key").collect():
+        assert row.text.startswith(runs[row.doc_id][:1000]) and "me@example.org" not in row.text
+    assert time.monotonic() - started < 60
+
+
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    rows = [(1, "u", "<p>a</p>"), (None, "u", "<p>b</p>"), (3, "u", "<p>a</p>"), (4, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    assert got == {(1, "revisit", 3, 8), (3, "response", None, 8), (None, "response", None, 8), (4, "response", None, 0)}
