@@ -95,14 +95,16 @@ def deduplicated_labels(labels: DataFrame) -> DataFrame:
     )
 
 
+def expected_label(path: Column) -> Column:
+    """Label path of an image: its last '/images/' turned into '/labels/' and its suffix into 'txt'; null without such a folder."""
+    swapped = F.regexp_replace(path, r"^(.*)/images/(.*)$", "$1/labels/$2")
+    with_txt = F.when(swapped.rlike(r"\.[^./]*$"), F.regexp_replace(swapped, r"\.[^./]*$", ".txt")).otherwise(F.concat(swapped, F.lit(".txt")))
+    return F.when(F.instr(path, "/images/") > 0, with_txt)
+
+
 def pair_label_files(images: DataFrame) -> DataFrame:
     """Expected label path of each image, whether the recorded one matches, and unsplit images."""
-    m = F.regexp_extract(F.col("path"), r"^(.*)/images/(.*)$", 1)
-    rest = F.regexp_extract(F.col("path"), r"^(.*)/images/(.*)$", 2)
-    swapped = F.concat(m, F.lit("/labels/"), rest)
-    with_txt = F.when(swapped.rlike(r"\.[^./]*$"), F.regexp_replace(swapped, r"\.[^./]*$", ".txt")).otherwise(F.concat(swapped, F.lit(".txt")))
-    expected = F.when(F.instr(F.col("path"), "/images/") > 0, with_txt)
-    df = images.withColumn("expected", expected)
+    df = images.withColumn("expected", expected_label(F.col("path")))
     return df.select(
         "image_id", "expected",
         F.coalesce(slashes(F.col("labelfile")) == F.col("expected"), F.lit(False)).alias("matches"),

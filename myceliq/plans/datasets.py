@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from myceliq.functions.lineage import materialize
+from myceliq.functions.lineage import ensure_checkpoint_dir, materialize
 from myceliq.operators import anchors, augment, crops, dataset, geometry, standardize, versions
 from myceliq.operators import catalog as cat
 from myceliq.operators.catalog import TENANT
+from myceliq.sources import manifests
 from myceliq.sources.commits import Commits, opened
 from myceliq.sources.tables import Tables
 
@@ -640,6 +642,33 @@ def manifest_diff(spark: SparkSession, root: str) -> DataFrame:
     return df.select("target", "source", "current", action.alias("action")).filter(F.col("action") != "keep")
 
 
+# Reference SQL (DuckDB) stating what load_dataset returns, over the tables as views.
+LOAD_DATASET_SQL = """
+WITH c AS (SELECT client, usecase, count(DISTINCT order_class) AS classes FROM usecase_classes GROUP BY ALL),
+i AS (SELECT DISTINCT client, usecase, split, path FROM image_catalog WHERE split IN ('train', 'val') AND path IS NOT NULL),
+ok AS (SELECT client, usecase FROM i GROUP BY ALL HAVING count(DISTINCT split) = 2)
+SELECT client, usecase, split, path,
+       CASE WHEN contains(path, '/images/') THEN
+         CASE WHEN regexp_matches(path, '\\.[^./]*$') THEN regexp_replace(regexp_replace(path, '^(.*)/images/', '\\1/labels/'), '\\.[^./]*$', '.txt')
+              ELSE regexp_replace(path, '^(.*)/images/', '\\1/labels/') || '.txt' END END AS label_path,
+       CAST(classes AS INTEGER) AS classes
+FROM i JOIN ok USING (client, usecase) JOIN c USING (client, usecase)
+WHERE regexp_matches(lower(path), '\\.(bmp|dng|jpeg|jpg|mpo|png|tif|tiff|webp|pfm)$')
+"""
+
+
+def load_dataset(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write every tenant's dataset as a manifest with list files, then load all manifests from storage.
+
+    Gives each image with its split, expected label path and the dataset's number of classes. ``folder`` must be new; by default it lies in the
+    checkpoint folder. ``sources.manifests.load_manifests`` also says why a manifest was rejected.
+    """
+    t = Tables(spark, root)
+    folder = folder or f"{ensure_checkpoint_dir(spark).rstrip('/')}/manifests-{uuid.uuid4().hex}"
+    images, _ = manifests.load_manifests(spark, manifests.write_manifests(t.image_catalog, t.usecase_classes, folder))
+    return images.select("client", "usecase", "split", "path", dataset.expected_label(F.col("path")).alias("label_path"), "classes")
+
+
 # Reference SQL (DuckDB) stating what extract_crops returns, over the tables as views.
 EXTRACT_CROPS_SQL = """
 WITH b AS (

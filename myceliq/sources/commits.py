@@ -46,6 +46,10 @@ class Commits:
         """Whether ``step`` was committed."""
         return any(name.endswith(f"-{_digest(step)}.json") for name in self._files())
 
+    def has(self, table: str) -> bool:
+        """Whether the newest commit has ``table``."""
+        return table in self._tables()
+
     def read(self, table: str, otherwise: DataFrame | None = None) -> DataFrame:
         """The table as of the newest commit; ``otherwise`` where no commit has it yet."""
         entry = self._tables().get(table)
