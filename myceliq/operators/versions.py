@@ -26,10 +26,10 @@ def dataset_parts(images: DataFrame, labels: DataFrame, version: str) -> DataFra
     return parts.select(tag.alias("tag"), "image_id", F.sha2(F.to_json(F.struct("image", "labels")), 256).alias("signature"), "image", "labels")
 
 
-def store_versions(store: Commits, parts: DataFrame) -> None:
-    """Store the versions in ``parts``. Tags that are stored already must have the same content, and nothing is written for them.
+def new_versions(store: Commits, parts: DataFrame) -> dict[str, DataFrame]:
+    """The rows that ``store`` lacks of the versions in ``parts``, by table, to be added in one commit; none if all are stored.
 
-    All new versions and their parts appear in one commit.
+    Tags that are stored already must have the same content.
     """
     parts = materialize(parts)
     members = parts.select(*MEMBER)
@@ -41,11 +41,17 @@ def store_versions(store: Commits, parts: DataFrame) -> None:
         raise ValueError(f"stored before with other content: {', '.join(sorted(row['tag'] for row in changed))}")
     new = materialize(members.join(tags, "tag", "left_anti"))
     if new.isEmpty():
-        return
+        return {}
     content = parts.join(tags, "tag", "left_anti").select("signature", "image", "labels").dropDuplicates(["signature"])
-    content = content.join(store.read("parts", content.limit(0)).select("signature"), "signature", "left_anti")
-    names = new.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*MEMBER))).first()
-    store.commit(f"store versions {names[0]} {names[1]}", added={"members": new, "parts": content})
+    return {"members": new, "parts": content.join(store.read("parts", content.limit(0)).select("signature"), "signature", "left_anti")}
+
+
+def store_versions(store: Commits, parts: DataFrame) -> None:
+    """Store the versions in ``parts``, all in one commit. Nothing is written for tags that are stored already."""
+    new = new_versions(store, parts)
+    if new:
+        names = new["members"].agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*MEMBER))).first()
+        store.commit(f"store versions {names[0]} {names[1]}", added=new)
 
 
 def restore_versions(store: Commits, tags: DataFrame | None = None) -> DataFrame:

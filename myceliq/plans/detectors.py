@@ -20,6 +20,22 @@ def merge_augmented(spark: SparkSession, root: str) -> DataFrame:
     return heads.merge_views(cells.withColumnsRenamed({"input_width": "in_w", "input_height": "in_h"}))
 
 
+def augmentation_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per tenant from the full-size view alone ('single') and from all test-time views ('merged')."""
+    t = Tables(spark, root)
+    cells = t.detector_outputs.where("stage = 'decoded'").withColumnsRenamed({"input_width": "in_w", "input_height": "in_h"})
+    sizes = cells.groupBy("image_id").agg(F.max("in_w").alias("width"), F.max("in_h").alias("height"))
+    images = materialize(t.image_catalog.drop("width", "height", "split").join(sizes, "image_id").withColumn("split", F.lit("val")))
+    labels = materialize(ev.val_labels(t.gt_boxes, images))
+    place = ["layer", "anchor", "gy", "gx"]
+    single = heads.pooled_views(cells.where("view = 0").dropDuplicates(["image_id", *place]), place)
+    scores = []
+    for method, candidates in (("single", single), ("merged", heads.merge_views(cells))):
+        dets = materialize(predict.eval_detections(candidates.join(images.select("image_id", "client", "usecase"), "image_id")))
+        scores.append(ev.mean_precision(dets, labels, images).withColumn("method", F.lit(method)))
+    return scores[0].unionByName(scores[1]).select("client", "usecase", "method", "images", "labels", "map50", "map50_95")
+
+
 def detection_loss(spark: SparkSession, root: str) -> DataFrame:
     """Box, objectness and class loss of every image with raw detector outputs."""
     t = Tables(spark, root)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from myceliq.functions.lineage import materialize
-from myceliq.operators import active, catalog as cat, runs
+from myceliq.operators import active, catalog as cat, runs, versions
+from myceliq.plans.catalog import CATALOG_UPSERT_SQL
 from myceliq.sources.commits import opened
 from myceliq.sources.tables import Tables
 
@@ -202,9 +203,9 @@ FROM d
 """
 
 
-def decide(t: Tables, batches: DataFrame, now: dt.datetime) -> DataFrame:
-    """For every tenant at ``now``: queue position, feedback count and the retrain decision."""
-    images = t.image_catalog
+def decide(t: Tables, batches: DataFrame, now: dt.datetime, images: DataFrame | None = None) -> DataFrame:
+    """For every tenant at ``now``: queue position, feedback count and the retrain decision, from the catalog or other ``images``."""
+    images = t.image_catalog if images is None else images
     return active.retrain_decision(
         t.usecases,
         cat.feedback_per_tenant(images),
@@ -283,3 +284,54 @@ def batch_close(
             replaced={"image_catalog": catalog, "al_batches": batches.unionByName(appended), "usecases": tenants},
         )
     return store.read("closed_batches").where(F.col("step") == step).drop("step")
+
+
+# Reference SQL (DuckDB) stating what nightly_retraining returns at the default clock, over the tables as views.
+NIGHTLY_RETRAINING_SQL = f"""
+WITH image_catalog AS ({CATALOG_UPSERT_SQL.replace("image_catalog", "main.image_catalog")}), d AS ({DAILY_RETRAIN_DECISION_SQL}),
+f AS (SELECT client, usecase, count(*) AS feedback, count(*) FILTER (is_trained = 0) AS untrained FROM image_catalog WHERE is_feedback = 1 GROUP BY ALL)
+SELECT client, usecase, rank, TIMESTAMP '2026-07-01 00:00:00' + to_days(rank - 1) AS night, decision, reason,
+       CASE WHEN decision = 'Train' THEN 'Finished' ELSE 'Skipped' END AS logged_status,
+       CASE WHEN decision = 'Train' THEN untrained ELSE 0 END AS marked,
+       f.feedback - CASE WHEN decision = 'Train' THEN untrained ELSE 0 END AS feedback_left
+FROM d JOIN f USING (client, usecase) WHERE queued
+"""
+
+
+def nightly_retraining(spark: SparkSession, root: str, now: dt.datetime = active.DEFAULT_NOW, folder: str | None = None) -> DataFrame:
+    """Apply all feedback, then give every tenant in the retraining queue one night from ``now`` on, in the order of the queue.
+
+    A tenant that should train counts as trained with a promoted model: its feedback becomes training data, and its dataset is stored as version
+    V-<now>. The others are skipped. Catalog, batch log, model versions and datasets are committed to ``folder`` together.
+    Asked again for the same time, the job only returns what it did then.
+    """
+    t = Tables(spark, root)
+    store = opened(spark, folder, "retraining")
+    step = f"nights from {now.isoformat()}"
+    if not store.done(step):
+        catalog, batches, usecases = (store.read(name, getattr(t, name)) for name in ("image_catalog", "al_batches", "usecases"))
+        catalog = materialize(cat.upsert_images(catalog, cat.accepted_feedback(t.feedback_events)))
+        queued = materialize(decide(t, batches, now, catalog).where("queued").select(*cat.TENANT, "rank", "decision", "reason"))
+        trained = F.col("decision") == "Train"
+        outcomes = queued.select(*cat.TENANT, F.when(trained, "Finished").otherwise("Skipped").alias("status"), trained.alias("promoted"))
+        # Every tenant has one night and closing it changes the tenant's own rows only, so all nights are closed at once.
+        report, _, closed = active.close_batches(catalog, batches, usecases, outcomes, now)
+        closed = materialize(closed)
+        left = closed.groupBy(*cat.TENANT).agg(F.count_if(F.col("is_feedback") == 1).alias("feedback_left"))
+        night = (F.lit(now).cast("timestamp_ntz") + F.make_dt_interval(days=F.col("rank") - 1)).alias("night")
+        nights = materialize(queued.join(report, cat.TENANT).join(left, cat.TENANT).select(*cat.TENANT, "rank", night, "decision", "reason", "logged_status", "marked", "feedback_left"))
+        last = batches.agg(F.coalesce(F.max("id_batch"), F.lit(0))).first()[0]
+        rows = nights.join(usecases.select(*cat.TENANT, F.col("idusecases").alias("id_usecase")), cat.TENANT)
+        rows = rows.withColumnsRenamed({"night": "execution_date", "logged_status": "status"}).withColumn("id_batch", F.col("rank") + F.lit(last).cast("long"))
+        finished = nights.where("logged_status = 'Finished'").select(*cat.TENANT)
+        datasets = versions.dataset_parts(closed.join(finished, cat.TENANT, "left_semi"), t.gt_boxes, f"{now:%Y%m%dT%H%M%S}")
+        store.commit(
+            step,
+            added={"nights": nights.withColumn("step", F.lit(step)), **versions.new_versions(store, datasets)},
+            replaced={
+                "image_catalog": closed,
+                "al_batches": batches.unionByName(rows.select(batches.columns)),
+                "usecases": runs.promoted_usecases(usecases, runs.production_runs(t.training_runs), finished),
+            },
+        )
+    return store.read("nights").where(F.col("step") == step).drop("step")

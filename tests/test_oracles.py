@@ -70,6 +70,7 @@ CASES = {
     "route_requests": (predictions.route_requests, predictions.ROUTE_REQUESTS_SQL),
     "restore_dataset": (datasets.restore_dataset, datasets.RESTORE_DATASET_SQL),
     "training_footprint": (runs.training_footprint, runs.TRAINING_FOOTPRINT_SQL),
+    "nightly_retraining": (retraining.nightly_retraining, retraining.NIGHTLY_RETRAINING_SQL),
     "promote_models": (runs.promote_models, runs.PROMOTE_MODELS_SQL),
 }
 
