@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from myceliq.functions.lineage import materialize
 from myceliq.functions.prefix import running_sums
 from myceliq.functions.text import basename, file_stem, file_suffix, slashes
 from myceliq.operators.catalog import TENANT
@@ -228,32 +229,33 @@ def image_weights(labels: DataFrame, images: DataFrame, weights: DataFrame, summ
     return train.join(per, "image_id", "left").select("image_id", F.coalesce(F.col("_sum"), F.lit(0.0)).alias("weight"))
 
 
-def weighted_resample(weights: DataFrame, images: DataFrame, draws: int | None = None, seed: int = 0, buckets: int = 4096) -> DataFrame:
+def weighted_resample(weights: DataFrame, images: DataFrame, draws: int | None = None, seed: int = 0) -> DataFrame:
     """Per tenant, draws with replacement in proportion to image weight (default: one per image).
 
-    Cumulative intervals come from bucketed running sums (image order is arbitrary but fixed);
-    draws are matched to intervals by an equi-join on a bucket of the [0, total) axis.
+    Weights are counted in millionths of the tenant's mean weight, so that the images' intervals lie end to end and every draw hits exactly one.
+    The line of intervals is cut into as many equal pieces as the tenant has images, and draws meet the intervals of their piece. With one
+    draw per image that is about one draw for each piece, so the work grows in proportion to the images, however uneven the weights are.
     """
     df = weights.join(images.select("image_id", *TENANT), "image_id").filter(F.col("weight") > 0)
-    hb = F.pmod(F.xxhash64(F.col("image_id")), F.lit(256))
-    df = running_sums(df, TENANT, hb, [hb, F.col("image_id")], {"_cum": F.col("weight")})
-    totals = df.groupBy(*TENANT).agg(F.sum("weight").alias("_total"), F.count(F.lit(1)).alias("_images"))
-    df = df.join(totals, TENANT).withColumn("_lo", F.col("_cum") - F.col("weight"))
-    width = F.col("_total") / buckets
-    b_lo = F.floor(F.col("_lo") / width).cast("int")
-    b_hi = F.least(F.floor(F.col("_cum") / width).cast("int"), F.lit(buckets - 1))
-    spans = df.select("image_id", *TENANT, "_lo", "_cum", F.explode(F.sequence(b_lo, F.greatest(b_lo, b_hi))).alias("_b"))
+    mean = df.groupBy(*TENANT).agg(F.avg("weight").alias("_mean"))
+    df = df.join(mean, TENANT).select("image_id", *TENANT, F.greatest(F.round(F.col("weight") / F.col("_mean") * 1_000_000).cast("long"), F.lit(1)).alias("_w"))
+    df = materialize(running_sums(df, TENANT, F.shiftright("image_id", 10), [F.col("image_id")], {"_end": F.col("_w")}))
+    totals = df.groupBy(*TENANT).agg(F.sum("_w").alias("_total"), F.count(F.lit(1)).alias("_images"))
+    totals = totals.withColumn("_piece", F.expr("(_total - 1) div _images + 1"))
+    pieces = F.explode(F.expr("sequence((_end - _w) div _piece, (_end - 1) div _piece)")).alias("_b")
+    spans = df.join(totals, TENANT).select("image_id", *TENANT, (F.col("_end") - F.col("_w")).alias("_start"), "_end", pieces)
     n = F.lit(draws) if draws is not None else F.col("_images")
     chunk = 100_000
-    picks = totals.select(*TENANT, "_total", n.alias("_n")).select(
+    picks = totals.select(*TENANT, "_total", "_piece", n.alias("_n")).filter("_n > 0").select(
         "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / chunk).cast("int"))).alias("_c")
     ).repartition(*TENANT, "_c")
     picks = picks.select(
-        *TENANT, "_total",
-        F.explode(F.sequence(F.col("_c") * chunk, F.least((F.col("_c") + 1) * chunk, F.col("_n")) - 1)).alias("draw"),
-    ).withColumn("_u", uniform(seed, F.concat_ws("\u0001", *[F.col(c) for c in TENANT], F.col("draw").cast("string")), "resample") * F.col("_total"))
-    picks = picks.withColumn("_b", F.least(F.floor(F.col("_u") / (F.col("_total") / buckets)).cast("int"), F.lit(buckets - 1)))
-    hit = picks.join(spans, [*TENANT, "_b"]).filter((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_cum")))
+        *TENANT, "_total", "_piece",
+        F.explode(F.sequence(F.col("_c").cast("long") * chunk, F.least((F.col("_c").cast("long") + 1) * chunk, F.col("_n")) - 1)).alias("draw"),
+    )
+    u = uniform(seed, F.concat_ws("\u0001", *[F.col(c) for c in TENANT], F.col("draw").cast("string")), "resample")
+    picks = picks.withColumn("_at", F.least(F.floor(u * F.col("_total")), F.col("_total") - 1)).withColumn("_b", F.expr("_at div _piece"))
+    hit = picks.join(spans, [*TENANT, "_b"]).filter("_at >= _start and _at < _end")
     return hit.select(*TENANT, F.col("draw").cast("bigint"), "image_id")
 
 
