@@ -343,3 +343,29 @@ def copy_plan(listing: DataFrame, src: str, dst: str, path_col: str = "path") ->
     """(source, target) of every listed object under prefix ``src``, rewritten to prefix ``dst``."""
     under = listing.filter(F.col(path_col).startswith(src))
     return under.select(F.col(path_col).alias("source"), F.concat(F.lit(dst), F.substring(F.col(path_col), len(src) + 1, 1 << 30)).alias("target"))
+
+
+def _used_files(catalog: DataFrame) -> DataFrame:
+    """(target) of every image and label file that catalog rows name, as a key without the store's address."""
+    files = catalog.select(F.explode(F.array(F.col("path"), slashes(F.col("labelfile")))).alias("file")).where("file is not null")
+    return files.select(_store_key("file").alias("target")).distinct()
+
+
+def _store_key(column: str):
+    return F.regexp_replace(column, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/", "")
+
+
+def mirror_changes(routes: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """(target, source, action) of the files that differ once ``routes`` are copied and catalog ``before`` has become ``after``.
+
+    A target that exists is replaced unless it is its own source; the latest event decides on the source. A file of a
+    feedback folder is removed if neither a route nor a row of ``after`` needs it.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.col(f"{kind}_dst").alias("target"), F.col(f"{kind}_src").alias("source")) for kind in ("image", "label")]))
+    wanted = routes.select("event_id", pairs.alias("file")).select("event_id", "file.*").where("target is not null and source is not null")
+    wanted = wanted.groupBy("target").agg(F.max_by("source", F.struct("event_id", "source")).alias("source"))
+    listed = _used_files(before)
+    copied = wanted.where(F.col("target") != _store_key("source")).join(listed.withColumn("_there", F.lit(True)), "target", "left")
+    copied = copied.select("target", "source", F.when(F.col("_there"), "replace").otherwise("add").alias("action"))
+    unused = listed.where(F.col("target").contains("/feedback/")).join(_used_files(after), "target", "left_anti").join(wanted, "target", "left_anti")
+    return copied.unionAll(unused.select("target", F.lit(None).cast("string"), F.lit("remove")))

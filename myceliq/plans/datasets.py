@@ -618,28 +618,13 @@ def restore_dataset(spark: SparkSession, root: str, tags: list[str] | None = Non
 
 
 def manifest_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Mirror plan from the catalog's feedback files to the accepted copy plan: add, replace, remove."""
+    """What copying all accepted corrections changes in the store: (target, source, action) of files to add, replace and remove.
+
+    Only files in feedback folders that no image uses any more, once the corrections are applied, are to be removed.
+    """
     t = Tables(spark, root)
-    routes = cat.feedback_file_routes(cat.accepted_feedback(t.feedback_events))
-    desired = routes.select(F.col("image_dst").alias("target"), F.col("image_src").alias("source"), "event_id").unionByName(
-        routes.select(F.col("label_dst").alias("target"), F.col("label_src").alias("source"), "event_id")
-    ).groupBy("target").agg(F.max_by("source", "event_id").alias("source"))
-    current = t.image_catalog.filter(F.col("is_feedback") == 1).select(
-        F.regexp_replace("path", r"^[a-z0-9]+://[^/]+/", "").alias("target"), F.col("path").alias("current")
-    ).unionByName(
-        t.image_catalog.filter((F.col("is_feedback") == 1) & F.col("labelfile").isNotNull()).select(
-            F.regexp_replace(F.translate("labelfile", "\\", "/"), r"^[a-z0-9]+://[^/]+/", "").alias("target"),
-            F.translate("labelfile", "\\", "/").alias("current"),
-        )
-    ).groupBy("target").agg(F.min("current").alias("current"))
-    df = desired.join(current, "target", "full")
-    action = (
-        F.when(F.col("current").isNull(), "add")
-        .when(F.col("source").isNull(), "remove")
-        .when(F.col("current") != F.col("source"), "replace")
-        .otherwise("keep")
-    )
-    return df.select("target", "source", "current", action.alias("action")).filter(F.col("action") != "keep")
+    accepted = materialize(cat.accepted_feedback(t.feedback_events))
+    return cat.mirror_changes(cat.feedback_file_routes(accepted), t.image_catalog, cat.upsert_images(t.image_catalog, accepted))
 
 
 # Reference SQL (DuckDB) stating what load_dataset returns, over the tables as views.
