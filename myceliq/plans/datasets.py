@@ -343,10 +343,10 @@ def fit_anchors(spark: SparkSession, root: str) -> DataFrame:
     return anchors.fit_anchors(t.gt_boxes, t.image_catalog)
 
 
-def refine_anchors(spark: SparkSession, root: str) -> DataFrame:
-    """Mutated anchor sets scored per tenant; the best is adopted if it raises recall."""
+def refine_anchors(spark: SparkSession, root: str, generations: int = 1000) -> DataFrame:
+    """Anchor sets evolved per tenant; the best is adopted if it raises recall."""
     t = Tables(spark, root)
-    return anchors.refine_anchors(t.gt_boxes, t.image_catalog)
+    return anchors.refine_anchors(t.gt_boxes, t.image_catalog, generations=generations)
 
 
 # Reference SQL (DuckDB) stating what assign_targets returns, over the tables as views; the
