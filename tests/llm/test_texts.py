@@ -211,6 +211,12 @@ def test_line_numbers_hold_after_texts_without_a_last_line(spark):
     assert got == {i: t.split("\n")[1] if i and i % 2 == 0 else t for i, t in enumerate(docs)}
 
 
+def test_words_are_ranked_by_their_number_in_all_texts(spark):
+    texts = ["common rare"] + ["common"] * 31
+    ranks = line_dedup.word_ranks(frame(spark, texts))
+    assert sorted(ranks[ranks > 0]) == [50] and len(ranks) == 1 << line_dedup.COUNTED_BITS
+
+
 def test_short_lines_go_if_repeated_exactly(spark):
     texts = ["All rights reserved\nthe", "the\nall rights reserved.", "all rights kept\nAll Rights Reserved"]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
