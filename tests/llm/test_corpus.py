@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from myceliq.llm import collocations, jobs, merkle, pii, substring_dedup
+import corpus_pipeline
+from myceliq.llm import collocations, jobs, line_dedup, merkle, pii, substring_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PIECES = ["ash", "birch", "cedar", "elm", "fir", "oak", "pine", "yew", "Été", "日本"]
@@ -195,3 +196,14 @@ def test_pages_without_an_id_are_archived(spark, tmp_path):
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
     assert got == {(1, "revisit", 3, 8), (3, "response", None, 8), (None, "response", None, 8), (4, "response", None, 0)}
+
+
+def test_line_stage_ranks_words_by_all_documents(spark, monkeypatch):
+    seen = []
+    count = line_dedup.word_ranks
+    monkeypatch.setattr(line_dedup, "word_ranks", lambda docs: seen.append(count(docs)) or seen[0])
+    line = "ash birch cedar elm fir oak pine yew"
+    docs = spark.createDataFrame([(i, f"{line}\nown{'x' * i}", "en", None, None) for i in range(16)], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.without_repeated_lines(spark, docs, "").collect()}
+    assert got == {i: (text, len(text)) for i in range(16) for text in [f"own{'x' * i}" if i else f"{line}\nown"]}
+    assert sorted(seen[0][seen[0] > 0]) == [40] * 8
