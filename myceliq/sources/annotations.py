@@ -118,14 +118,23 @@ def corner_csv_images(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.csv(paths, schema=CORNER_CSV_SCHEMA).select(F.concat(F.lit("./images/"), "image").alias("path")).distinct()
 
 
-def import_drone_txt(spark: SparkSession, paths: str | list[str], sizes: DataFrame, image_from: str = "stem") -> DataFrame:
+def import_drone_txt(spark: SparkSession, files: str | list[str] | DataFrame, sizes: DataFrame, image_from: str = "stem") -> DataFrame:
     """Drone text annotations ('x,y,w,h,score,class,...' per line, one file per image).
 
     Rows whose fifth field is '0' (ignored regions) are dropped; class is the sixth field
     minus one; the box is normalized by the image size from ``sizes`` (image, width, height),
     six decimals. ``image`` is the file stem, or the folder name with ``image_from='folder'``.
+
+    ``files`` are paths, or a table of files (path, content). A folder with one small file per image takes
+    longer to list and open than to read, so large sets are better kept as a table.
     """
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("_path"), F.split(F.trim("value"), ",").alias("f"))
+    if isinstance(files, DataFrame):
+        # Paths read from storage come URL-encoded, those of a table as they are.
+        path = F.replace(F.url_encode("path"), F.lit("%2F"), F.lit("/"))
+        lines = files.select(path.alias("_path"), F.explode(F.split("content", "\r\n|\r|\n")).alias("value"))
+    else:
+        lines = spark.read.text(files).select(F.col("_metadata.file_path").alias("_path"), "value")
+    lines = lines.select("_path", F.split(F.trim("value"), ",").alias("f"))
     lines = lines.filter((F.size("f") >= 6) & (F.trim(F.col("f")[4]) != "0"))
     if image_from == "folder":
         image = F.try_url_decode(F.regexp_extract("_path", r"([^/=]+)/[^/]+$", 1))

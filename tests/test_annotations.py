@@ -80,6 +80,13 @@ def test_drone_txt(spark, folder):
     approx_rows(rows(A.import_drone_txt(spark, f"{folder}/drone", sizes)), [("img1", 3, 0.25, 0.2, 0.3, 0.2)])
 
 
+def test_drone_txt_from_a_table_of_files(spark):
+    # Made-up drone annotations, with a file name that looks URL-encoded.
+    files = spark.createDataFrame([("a/img 1%20+.txt", "10,20,30,40,1,4,0,0\r\n0,0,5,5,0,1,0,0\n1,2,3\n"), ("img2.txt", None)], "path string, content string")
+    sizes = spark.createDataFrame([("img 1%20+", 100, 200), ("img2", 100, 200)], "image string, width int, height int")
+    approx_rows(rows(A.import_drone_txt(spark, files, sizes)), [("img 1%20+", 3, 0.25, 0.2, 0.3, 0.2)])
+
+
 def test_geojson(spark, folder):
     # Made-up features: good, empty bounds, malformed bounds, unmapped type, image absent.
     feats = [
