@@ -10,19 +10,24 @@ truncated to integers. An edge counts for the rows whose centre line lies in
 ``[min(y0, y1), max(y0, y1))``, so a vertex shared by two edges is never counted twice and
 horizontal edges never count.
 
-Polygons are hash-partitioned by image once. Every later step (crossings per row, the
-numbering of an image's objects, the painting of shared pixels, the join of two masks of one
-image) is keyed by image first and reuses that partitioning without another shuffle.
+Polygons are hash-partitioned by image once. Later steps (crossings per row, the numbering of an
+image's objects, the join of two masks of one image) are keyed by image first and reuse that
+partitioning without another shuffle. Only the painting of shared pixels deals out single image rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from myceliq.functions.groups import whole_groups
+
 RUN_KEYS = ["image_id", "label_idx"]
 
 RESOLVED = T.StructType(
@@ -115,62 +120,55 @@ def number_by_area(runs: DataFrame) -> DataFrame:
     return areas.withColumn("obj", F.row_number().over(order).cast("int"))
 
 
-def _paint_image(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Visible runs of one image: a shared pixel goes to the highest object number."""
-    out = []
-    for y, row in pdf.groupby("y", sort=True):
-        starts = row["x_start"].to_numpy()
-        ends = row["x_end"].to_numpy()
-        objs = row["obj"].to_numpy()
-        labels = row["label_idx"].to_numpy()
-        areas = row["area"].to_numpy()
-        cuts = np.unique(np.concatenate([starts, ends]))
-        owner = np.zeros(len(cuts) - 1, dtype=np.int64)
-        owner_label = np.full(len(cuts) - 1, -1, dtype=np.int64)
-        owner_area = np.zeros(len(cuts) - 1, dtype=np.int64)
-        for i in np.argsort(objs, kind="stable"):
-            lo = np.searchsorted(cuts, starts[i])
-            hi = np.searchsorted(cuts, ends[i])
-            owner[lo:hi] = objs[i]
-            owner_label[lo:hi] = labels[i]
-            owner_area[lo:hi] = areas[i]
-        seg = np.flatnonzero(owner > 0)
-        if not len(seg):
-            continue
+def _highest(lo: np.ndarray, hi: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` places, the last span [lo, hi) that covers it, or -1.
+
+    A span is the union of two blocks whose length is a power of two. Blocks are passed on to their halves,
+    longest first, so the work doesn't depend on how many spans lie on each other.
+    """
+    last = np.full(n, -1)
+    spans = np.arange(len(lo))
+    level = np.frexp(hi - lo)[1] - 1
+    for power in range(level.max(initial=0), -1, -1):
+        of = level == power
+        np.maximum.at(last, lo[of], spans[of])
+        np.maximum.at(last, hi[of] - (1 << power), spans[of])
+        if power:
+            half = 1 << power - 1
+            last[half:] = np.maximum(last[half:], last[:-half])
+    return last
+
+
+def _paint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Visible runs of rows sorted by image, y and object: a shared pixel goes to the highest object number."""
+    for batch in whole_groups(batches, ["image_id", "y"]):
+        image, y, starts, ends, objs = (batch.column(c).to_numpy() for c in ("image_id", "y", "x_start", "x_end", "obj"))
+        # All image rows are laid one behind the other on one line, with a gap between them.
+        line = np.cumsum(np.r_[0, (image[1:] != image[:-1]) | (y[1:] != y[:-1])]) * (int(ends.max()) + 1)
+        cuts = np.unique(np.r_[line + starts, line + ends])
+        owner = _highest(np.searchsorted(cuts, line + starts), np.searchsorted(cuts, line + ends), len(cuts))
+        seg = np.flatnonzero(owner >= 0)
+        owner = owner[seg]
         # Join neighbouring segments with the same owner into one run.
-        new_run = np.ones(len(seg), dtype=bool)
-        new_run[1:] = (seg[1:] != seg[:-1] + 1) | (owner[seg[1:]] != owner[seg[:-1]])
-        heads = seg[new_run]
-        tails = np.append(seg[np.flatnonzero(new_run)[1:] - 1], seg[-1])
-        out.append(
-            pd.DataFrame(
-                {
-                    "y": y,
-                    "x_start": cuts[heads],
-                    "x_end": cuts[tails + 1],
-                    "obj": owner[heads],
-                    "label_idx": owner_label[heads],
-                    "area": owner_area[heads],
-                }
-            )
-        )
-    if not out:
-        return pd.DataFrame({f.name: pd.Series(dtype="int64") for f in RESOLVED.fields})
-    res = pd.concat(out, ignore_index=True)
-    res.insert(0, "image_id", pdf["image_id"].iloc[0])
-    return res
+        new_run = np.r_[True, (seg[1:] != seg[:-1] + 1) | (objs[owner[1:]] != objs[owner[:-1]])]
+        heads = np.flatnonzero(new_run)
+        tails = np.r_[heads[1:], len(seg)] - 1
+        owner = owner[heads]
+        spans = {"x_start": cuts[seg[heads]] - line[owner], "x_end": cuts[seg[tails] + 1] - line[owner]}
+        shown = batch.take(pa.array(owner))
+        columns = [pa.array(spans[c].astype(np.int32)) if c in spans else shown.column(c) for c in RESOLVED.fieldNames()]
+        yield pa.RecordBatch.from_arrays(columns, RESOLVED.fieldNames())
 
 
 def resolve_overlaps(runs: DataFrame) -> DataFrame:
     """One overlap mask per image: objects numbered by descending area, smaller on top.
 
-    Returns the visible runs (image_id, y, x_start, x_end, obj, label_idx, area). The painting is
-    sequential per image row, so it runs per image in pandas; its input is the runs of one
-    image, which the job's partitioning by image already co-locates.
+    Returns the visible runs (image_id, y, x_start, x_end, obj, label_idx, area). Pixels are shared within an
+    image row only, so the rows are dealt out one by one, and each Python call paints many at once.
     """
     numbered = runs.join(number_by_area(runs).select("image_id", "label_idx", "obj", "area"), RUN_KEYS)
-    slim = numbered.select("image_id", "y", "x_start", "x_end", "obj", "label_idx", "area")
-    return slim.groupBy("image_id").applyInPandas(_paint_image, RESOLVED)
+    slim = numbered.select(*(F.col(f.name).cast(f.dataType) for f in RESOLVED.fields))
+    return slim.repartition("image_id", "y").sortWithinPartitions("image_id", "y", "obj").mapInArrow(_paint, RESOLVED)
 
 
 def mask_overlap_join(a: DataFrame, b: DataFrame, tile: int = 64, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -108,6 +108,35 @@ def test_resolve_overlaps_smaller_wins(tables):
     assert (have == want).all()
 
 
+def test_overlaps_are_painted_many_image_rows_at_once(spark):
+    rng = np.random.default_rng(4)
+    runs = [(i % 3, i % 40, y, int(x), int(x + w)) for i in range(120) for y in range(3) for x, w in [rng.integers(1, 30, 2)]]
+    runs = list({r[:3]: r for r in runs}.values())
+    areas = {}
+    for image, label, _, x0, x1 in runs:
+        areas[image, label] = areas.get((image, label), 0) + x1 - x0
+    want = {}
+    for image, label, y, x0, x1 in sorted(runs, key=lambda r: (-areas[r[:2]], r[1])):
+        want |= {(image, y, x): label for x in range(x0, x1)}
+    frame = spark.createDataFrame(runs, "image_id long, label_idx int, y int, x_start int, x_end int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        shown = masks.resolve_overlaps(frame).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pixels = [((r.image_id, r.y, x), r.label_idx) for r in shown for x in range(r.x_start, r.x_end)]
+    assert len(pixels) == len(want) and dict(pixels) == want
+    ends = {(r.image_id, r.y, r.x_end, r.obj) for r in shown}
+    assert not any((r.image_id, r.y, r.x_start, r.obj) in ends for r in shown)
+
+
+def test_spans_on_each_other_take_no_work_per_pair():
+    # 200,000 spans around one place have 40 billion pairs.
+    n = 200_000
+    last = masks._highest(np.arange(n), 2 * n - np.arange(n), 2 * n)
+    assert (last == np.r_[np.arange(n), np.arange(n)[::-1]]).all()
+
+
 def test_pixel_iou_matches_brute_force(tables):
     labels, images = tables
     runs = masks.rasterize(masks.pixel_polygons(labels, images)).filter("image_id = 1")
