@@ -3,10 +3,11 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from myceliq.operators import dataset, evaluate, geometry, predict, runs
+from myceliq.operators import dataset, evaluate, geometry, predict, runs, suppress
 from tests.test_review import BOX, IMAGES, overlap
 
 CANDIDATES = "image_id long, cand_idx int, client string, usecase string, model_version string, xc double, yc double, w double, h double, obj float, scores array<float>"
@@ -75,6 +76,24 @@ def test_merged_boxes_are_means_of_their_voters(spark):
     assert all(got[k] == pytest.approx(want[k]) for k in want)
 
 
+@pytest.mark.parametrize("block", [1, 300, 1 << 16])
+def test_suppression_in_blocks_matches_plain_loops(monkeypatch, block):
+    monkeypatch.setattr(suppress, "BLOCK_PAIRS", block)
+    rng = np.random.default_rng(block)
+    corners = rng.uniform(0, 30, (90, 2))
+    boxes, groups = np.c_[corners, corners + 15], rng.integers(0, 2, 90)
+    boxes[5, 2:] = boxes[5, :2]  # no area
+    near = [[j for j in range(90) if groups[i] == groups[j] and (i == j or overlap(boxes[i], boxes[j]) > 0.4)] for i in range(90)]
+    want = []
+    for i in range(90):
+        if not set(near[i]) & set(want):
+            want.append(i)
+    for most in (10, 90):
+        voters = []
+        assert suppress.greedy_keep(boxes, groups, 0.4, most, voters).tolist() == want[:most]
+        assert [v.tolist() for v in voters] == [near[i] for i in want[:most]]
+
+
 def test_detections_as_label_lines_and_coco_records(spark):
     images = catalog(spark, 2)
     dets = spark.createDataFrame(
