@@ -3,6 +3,8 @@
 import hashlib
 import os
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from myceliq.functions import lineage
 from myceliq.llm import bpe, components, decontaminate, fingerprints, importance, language_id, line_dedup, pii, quality_rules, token_counts, warc
 
 SCHEMA = "doc_id long, text string"
@@ -211,6 +214,15 @@ def test_line_numbers_hold_after_texts_without_a_last_line(spark):
     assert got == {i: t.split("\n")[1] if i and i % 2 == 0 else t for i, t in enumerate(docs)}
 
 
+def test_line_search_leaves_its_result_only(spark):
+    folder = Path(urlparse(lineage.ensure_checkpoint_dir(spark)).path) / "tables"
+    kept = lineage.materialize(frame(spark, [prose(1), prose(1), prose(2)]))
+    before = set(folder.iterdir())
+    found = line_dedup.repeated_lines(kept)
+    assert len(set(folder.iterdir()) - before) == 1 and before <= set(folder.iterdir())
+    assert [tuple(r) for r in found.collect()] == [(1, 0)]
+
+
 def test_words_are_ranked_by_their_number_in_all_texts(spark):
     texts = ["common rare"] + ["common"] * 31
     ranks = line_dedup.word_ranks(frame(spark, texts))
