@@ -7,6 +7,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -194,6 +195,7 @@ def changed_lines(words, sizes, copies, seed=5):
 SIMILAR_LINES = {
     "few changed words": changed_lines(WORDS, [*range(10, 40)], 4),
     "words in very many lines": changed_lines(WORDS[:12], [12] * 80, 2),
+    "many copies of two lines": changed_lines(WORDS, [30, 24], 120),
     "one long word": [f"boilerplate {line}" for line in changed_lines([a + b for a in "bdfgk" for b in "aeiou"], [12] * 50, 2)],
 }
 
@@ -207,6 +209,19 @@ def test_similar_lines_match_brute_force(spark, lines):
     assert got == {i for i in first if first[i] != i}
 
 
+def test_lines_of_one_word_meet_those_of_fitting_length_only():
+    sizes = np.repeat(np.arange(10, 1010, 10), 5)
+    places = np.tile(np.arange(5), 100) * sizes // 20
+    zero = np.zeros(len(sizes), np.int64)
+    columns = {"key": zero.astype(np.int32), "hash": np.arange(len(sizes)), "extent": (sizes << line_dedup.PLACE_BITS | places).astype(np.int32), "s0": zero, "s1": zero}
+    members = line_dedup.Members(pa.table(columns), 0.8)
+    rows = np.arange(len(sizes))
+    size, place = members.words, members.place
+    met = {(a, b) for one, other, _ in members.pairs(rows, rows + 1, members.after(rows)) for a, b in zip(one.tolist(), other.tolist())}
+    assert met == {(a, b) for a in rows for b in range(a + 1, len(rows)) if 5 * min(size[a] - place[a], size[b] - place[b]) >= 2 * (size[a] + size[b])}
+    assert np.maximum(0, members.after(rows) - rows - 1).sum() < len(rows) ** 2 / 8
+
+
 def test_line_numbers_hold_after_texts_without_a_last_line(spark):
     line = prose(13, 30)
     docs = [line, *(t for i, before in enumerate(("", None, "x\n", "\n\n")) for t in (before, f"{line}\n{prose(40 + i, 30)}"))]
