@@ -222,6 +222,25 @@ def test_lines_of_one_word_meet_those_of_fitting_length_only():
     assert np.maximum(0, members.after(rows) - rows - 1).sum() < len(rows) ** 2 / 8
 
 
+def met_pairs(spark, lines):
+    met = line_dedup.met_lines(line_dedup.keyed_lines(frame(spark, lines), 8, 0.8), 0.8)
+    return {tuple(sorted((r.hash, r.partner))) for r in met.where("partner is not null").collect()}
+
+
+def test_unlike_long_lines_are_told_apart_without_their_texts(spark):
+    rng, words = random.Random(30), [a + b for a in WORDS[:60] for b in WORDS[:60]]
+    lines = [" ".join(rng.choices(words, k=300)) for _ in range(100)]
+    assert len(met_pairs(spark, lines)) < 5
+    near = lines[0].replace(lines[0].split()[150], "changed")
+    assert len(met_pairs(spark, [lines[0], near])) == 1
+
+
+def test_near_copies_meet_the_same_partners_under_all_words(spark):
+    words = prose(31, 60).split()
+    copies = [" ".join([*words[:at], first + second, *words[at + 1 :]]) for at in range(40, 60) for first, second in zip(WORDS[:30], WORDS[30:])]
+    assert 0 < len(met_pairs(spark, copies)) < 32 * len(copies)
+
+
 def test_line_numbers_hold_after_texts_without_a_last_line(spark):
     line = prose(13, 30)
     docs = [line, *(t for i, before in enumerate(("", None, "x\n", "\n\n")) for t in (before, f"{line}\n{prose(40 + i, 30)}"))]
