@@ -263,6 +263,12 @@ def test_words_are_ranked_by_their_number_in_all_texts(spark):
     assert sorted(ranks[ranks > 0]) == [50] and len(ranks) == 1 << line_dedup.COUNTED_BITS
 
 
+def test_word_counts_take_few_rows(spark):
+    text = " ".join(a + b + c for a in WORDS[:25] for b in WORDS[:25] for c in WORDS[:25])
+    counts = line_dedup.line_hashes(frame(spark, [text]).coalesce(1), 2).where("line is null")
+    assert 0 < counts.count() <= 256
+
+
 def test_short_lines_go_if_repeated_exactly(spark):
     texts = ["All rights reserved\nthe", "the\nall rights reserved.", "all rights kept\nAll Rights Reserved"]
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).collect()}
