Size the box grid by an image's boxes in box_overlap_join

Symptom: box_overlap_join shuffled several times its input, most of it copies of boxes.
Evidence: every image had 32 cells along its longer side, so 2.1 million candidates became 8.9 million rows before the join; on 0.09 GB, 591 MB of shuffle were written and 592 read.
Fix: an image gets cells for about four of its labels each, up to the old 32 a side. The number of labels per image is written once as a small table, which also leaves out candidates of images without labels. Matching and confusion counts use the same join.
Effect: at 1 GB of input CPU 692 -> 446 s, shuffle 6.43 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.77 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2107 -> 2444 s, shuffle 41.89 -> 22.29 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.54 GB, longest task 15 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 615 -> 554 s, shuffle 6.39 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -85,14 +85,17 @@ def resample_polygons(labels: DataFrame, n: int = 1000) -> DataFrame:
     )
 
 
-def box_overlap_join(label_boxes: DataFrame, cand_boxes: DataFrame, images: DataFrame, min_iou: float = 0.5) -> DataFrame:
+def box_overlap_join(
+    label_boxes: DataFrame, cand_boxes: DataFrame, images: DataFrame, min_iou: float = 0.5, counted: DataFrame | None = None
+) -> DataFrame:
     """Label/candidate pairs of the same image with IoU, GIoU, DIoU and CIoU; IoU >= ``min_iou``.
 
-    Pairs come from the grid join of ``functions.spatial``, never from all pairs of an image.
+    Pairs come from the grid join of ``functions.spatial``, never from all pairs of an image. ``counted`` is the
+    table that ``label_boxes`` were worked out from, if there is one: its rows are cheaper to count.
     """
     a = label_boxes.select("image_id", "label_idx", *[F.col(c).alias(f"a_{c}") for c in ["x1", "y1", "x2", "y2"]])
     b = cand_boxes.select("image_id", "cand_idx", *[F.col(c).alias(f"b_{c}") for c in ["x1", "y1", "x2", "y2"]])
-    pairs = overlapping_pairs(a, b, image_sizes(images))
+    pairs = overlapping_pairs(a, b, image_sizes(images), counted=counted)
     m = overlap_metrics("a_", "b_")
     out = pairs.select("image_id", "label_idx", "cand_idx", *[m[k].alias(k) for k in ["iou", "giou", "diou", "ciou"]])
     return out.filter(F.col("iou") >= F.lit(min_iou))

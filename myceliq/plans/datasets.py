@@ -492,7 +492,7 @@ def box_overlap_join(spark: SparkSession, root: str, min_iou: float = 0.5) -> Da
     t = Tables(spark, root)
     labels = geometry.label_corners(t.gt_boxes, t.image_catalog).dropna()
     cands = predict.candidate_corners(t.candidates.dropDuplicates(predict.RAW_COLUMNS)).select("image_id", "cand_idx", "x1", "y1", "x2", "y2")
-    return geometry.box_overlap_join(labels, cands, t.image_catalog, min_iou)
+    return geometry.box_overlap_join(labels, cands, t.image_catalog, min_iou, counted=t.gt_boxes)
 
 
 # Reference SQL (DuckDB) stating what letterbox_plan returns, over the tables as views.
