Look for signs of personal data first in op1_pseudonyms

Symptom: op1_pseudonyms spent nearly all its CPU time on searching texts, most of which hold no personal data.
Evidence: the pattern of all seven kinds of values tests the letters before a value at every character of a text. On 0.10 GB (the profiler, quick run) the JVM used 530 CPU seconds a GB.
Fix: a simpler pattern that every such value contains is looked for first, and only texts that have it are searched in full. The full pattern looks for a digit or plus sign before it tests what stands in front.
Effect: at 0.6 GB of input CPU 542 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3886 -> 1472 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 93 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 266 -> 183 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-EDGE = r"(?<![\p{L}\p{N}])"
+# Looks for the digit first: what stands before it is costly to test at every character of a text.
+EDGE = r"(?=\d)(?<![\p{L}\p{N}])"
 END = r"(?![\p{L}\p{N}])"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 # Starts only where a name can, and never goes back into it, so that long runs without spaces take linear time.
@@ -22,7 +23,7 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.
 SECRET = r"(?<=[\"'=: ])[0-9a-fA-F]{32,64}(?=[\"'\s]|$)"
 ADDRESS = rf"{EDGE}(?<!\.){OCTET}(?:\.{OCTET}){{3}}{END}(?!\.\d)"
 DATE = rf"{EDGE}(?:\d{{4}}-\d{{2}}-\d{{2}}|\d{{2}}[./]\d{{2}}[./]\d{{4}}){END}"
-PHONE = r"(?<!\d)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+PHONE = r"(?=\+)(?<!\d)\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 SOCIAL = rf"{EDGE}\d{{3}}-\d{{2}}-\d{{4}}{END}"
 CARD = rf"{EDGE}\d(?:[ -]?\d){{12,18}}{END}"
 #: Days that are permuted among each other, a product of both halves of the network.
@@ -141,6 +142,8 @@ def _secret(value: Column, key: str, back: bool) -> Column:
 #: Tried in this order at each place of a text.
 KINDS = {EMAIL: _email, SECRET: _secret, ADDRESS: _address, DATE: _date, PHONE: _phone, SOCIAL: lambda v, key, back: _refilled(v, permuted_digits(_digits(v), key, back)), CARD: _card}
 ANY = "|".join(f"(?:{kind})" for kind in KINDS)
+#: Found in every text that holds any of them, and much faster to look for.
+HINT = r"(?=[@+\d\"'=: ])(?:@|\+\d|\d[-./]\d|\d(?:[ -]?\d){12}|[\"'=: ][0-9a-fA-F]{32})"
 
 
 def _whole(kind: str) -> str:
@@ -163,7 +166,7 @@ def pseudonymise(text: Column, key: str, back: bool = False) -> Column:
 
     values = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), other)
     pieces = F.zip_with(F.split(text, ANY, -1), values, lambda piece, value: F.concat(piece, F.coalesce(value, F.lit(""))))
-    return F.when(text.rlike(ANY), F.array_join(pieces, "")).otherwise(text)
+    return F.when(text.rlike(HINT) & text.rlike(ANY), F.array_join(pieces, "")).otherwise(text)
 
 
 def pseudonymised(docs: DataFrame, key: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

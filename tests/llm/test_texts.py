@@ -309,6 +309,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert {r.doc_id: r.text for r in back if r.doc_id != 5} == {i: t for i, t in enumerate(texts) if i != 5}
 
 
+def test_every_value_has_its_hint(spark):
+    # Random pieces that form made-up addresses, dates, numbers and credentials, whole or broken.
+    pieces = ["1", "22", "2024", "4111", "-", ".", "/", " ", "+", "@", "a", "F" * 16, "0a" * 16, ":", "\u00e9", "\u0661", "x.org", "10.0.0.1", "987-65-4321", "+49 30 1234", "2024-01-31", "31.01.2024", "4111 1111 1111 1111", "=", "\n"]
+    rng = random.Random(1)
+    docs = frame(spark, ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(20_000)] + ["", None])
+    kinds = [F.count_if(F.col("text").rlike(kind)) for kind in pii.KINDS]
+    assert min(docs.select(*kinds).first()) > 100
+    assert docs.where(F.col("text").rlike(pii.ANY) & ~F.col("text").rlike(pii.HINT)).count() == 0
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = frame(spark, [prose(1), prose(1), None]).withColumns({c: F.lit("x") for c in ("fingerprint", "key", "hash", "n_removed_lines", "ids", "a")})
     none = docs.limit(0)
